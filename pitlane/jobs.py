@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators.quality import null_profile as _null_profile
-from pitlane.plans import standings
+from pitlane.plans import analytics, audit, standings
 from pitlane.plans.model import StarModel
 from pitlane.sources.readers import LandingTables
 
@@ -148,3 +148,158 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         out = prof if out is None else out.unionByName(prof)
     return out
 
+
+
+# -- analytics -------------------------------------------------------------
+
+def _driver_table(m: StarModel) -> DataFrame:
+    return standings.driver_standings(m.fact, m.dim_drivers)
+
+
+def career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Career span, starts, wins, podiums, points and titles per driver."""
+    return analytics.career_summary(_driver_table(model(spark, data_dir)))
+
+
+def champions_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver and constructor champions of every season."""
+    m = model(spark, data_dir)
+    return analytics.champions_by_season(
+        _driver_table(m), standings.constructor_standings(m.fact, m.dim_constructors))
+
+
+def standings_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running points and wins per driver, session by session."""
+    m = model(spark, data_dir)
+    return analytics.standings_progression(m.fact, m.dim_drivers)
+
+
+def points_share_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season points as a share of the leader's, comparable across scales."""
+    return analytics.points_share_by_season(_driver_table(model(spark, data_dir)))
+
+
+def greatness_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Era-neutral career score and rank of drivers with 10+ race starts."""
+    m = model(spark, data_dir)
+    return analytics.greatness_score(m.fact, _driver_table(m), m.dim_drivers)
+
+
+def circuit_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most successful driver(s) at each circuit."""
+    m = model(spark, data_dir)
+    return analytics.circuit_winners(m.race_fact, m.races, m.circuits, m.dim_drivers)
+
+
+def grid_to_finish_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places gained from grid to finish per season and driver."""
+    return analytics.grid_to_finish_gain(model(spark, data_dir).race_fact)
+
+
+def constructor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of unclassified race entries per season and constructor."""
+    m = model(spark, data_dir)
+    return analytics.constructor_reliability(m.race_fact, m.dim_constructors)
+
+
+def region_decade_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race wins by the winner's region per decade."""
+    m = model(spark, data_dir)
+    return analytics.region_decade_wins(m.race_fact, m.dim_drivers)
+
+
+def age_at_first_win(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each winner's first race win and age that day."""
+    m = model(spark, data_dir)
+    return analytics.age_at_first_win(m.race_fact, m.dim_drivers)
+
+
+def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest run of consecutive race wins per driver."""
+    return analytics.win_streaks(model(spark, data_dir).race_fact)
+
+
+def top_drivers_by_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time top ten race winners (ties at tenth included)."""
+    m = model(spark, data_dir)
+    return analytics.top_drivers_by_wins(m.race_fact, m.dim_drivers)
+
+
+def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Races, sprints, entries, drivers, constructors, winners per season."""
+    return analytics.season_summary(model(spark, data_dir).fact)
+
+
+def sprint_vs_race_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season points split between races and sprints."""
+    return analytics.sprint_vs_race_points(model(spark, data_dir).fact)
+
+
+def team_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leading constructor's share of each season's race wins."""
+    m = model(spark, data_dir)
+    return analytics.team_dominance(m.race_fact, m.dim_constructors)
+
+
+def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Head-to-head finishing record of team-mates."""
+    return analytics.teammate_head_to_head(model(spark, data_dir).race_fact)
+
+
+def session_results_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per session result for dashboards."""
+    m = model(spark, data_dir)
+    return analytics.session_results_wide(m.fact, m.dim_races, m.dim_drivers,
+                                          m.dim_constructors)
+
+
+def approx_drivers_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimates of distinct drivers and constructors per season."""
+    return analytics.approx_drivers_per_season(
+        LandingTables(spark, data_dir).read("race_results"))
+
+
+def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of classified points per decade."""
+    return analytics.approx_points_quantiles(model(spark, data_dir).race_fact)
+
+
+def title_decider_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session after which each season's driver title was settled."""
+    m = model(spark, data_dir)
+    return analytics.title_decider_round(m.fact, m.dim_drivers)
+
+
+# -- audits ----------------------------------------------------------------
+
+def duplicate_result_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result keys landing more than once, with batches and versions."""
+    return audit.duplicate_result_keys(LandingTables(spark, data_dir).read("race_results"))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result rows per batch that arrived after their race's batch."""
+    return audit.late_arrivals(LandingTables(spark, data_dir).read("race_results"))
+
+
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result keys corrected in a later batch, first and final values."""
+    return audit.correction_audit(LandingTables(spark, data_dir).read("race_results"))
+
+
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, new keys and repeated keys per landing batch."""
+    return audit.load_history(LandingTables(spark, data_dir).read("race_results"))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References to entities that do not exist."""
+    m = model(spark, data_dir)
+    return audit.orphan_references(m.fact, m.drivers, m.constructors, m.races,
+                                   m.circuits)
+
+
+def unmapped_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nationalities the region lookup does not cover."""
+    m = model(spark, data_dir)
+    return audit.unmapped_nationalities(m.dim_drivers, m.dim_constructors, m.lookup)

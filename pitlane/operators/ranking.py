@@ -34,3 +34,29 @@ def standing_order() -> list[Column]:
     """Points descending (NULL totals last), then wins descending."""
     return [F.col("total_points").desc_nulls_last(),
             F.col("number_of_wins").desc_nulls_last()]
+
+
+def global_rank(df: DataFrame, score: str, name: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Competition rank of every row by ``score`` descending (NULLs last).
+
+    A window without a partition would pull every row into one task.
+    Instead rows are range-partitioned on the score (equal scores land in
+    the same range), ranked locally within each range, and shifted by the
+    number of rows in all higher ranges, which a tiny per-range count gives.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, F.col(score).desc_nulls_last())
+                .withColumn("_range", F.spark_partition_id()))
+    local = ranged.withColumn(
+        "_local", F.rank().over(Window.partitionBy("_range")
+                                .orderBy(F.col(score).desc_nulls_last())))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)))
+    # One row per range: a bounded, tiny side of the join.
+    return (local.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
+                 .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+                 .drop("_range", "_local", "_offset"))
