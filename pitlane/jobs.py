@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators.quality import null_profile as _null_profile
-from pitlane.plans import analytics, audit, standings
+from pitlane.plans import analytics, audit, gold, ledger, setup, standings
+from pitlane.plans import silver as silver_plan
+from pitlane.plans.entities import ENTITIES, SILVER_COLUMNS
+from pitlane.plans.loads import Pipeline
 from pitlane.plans.model import StarModel
+from pitlane.session import fresh_folder
+from pitlane.sources.lakehouse import Lakehouse
 from pitlane.sources.readers import LandingTables
 
 LANDING_ENTITIES = ("circuits", "races", "constructors", "drivers",
@@ -303,3 +308,259 @@ def unmapped_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nationalities the region lookup does not cover."""
     m = model(spark, data_dir)
     return audit.unmapped_nationalities(m.dim_drivers, m.dim_constructors, m.lookup)
+
+
+# -- stored loads ------------------------------------------------------------
+
+def _lakehouse(spark: SparkSession, purpose: str) -> Lakehouse:
+    return Lakehouse(spark, fresh_folder(spark, purpose))
+
+
+def _pipeline(spark: SparkSession, data_dir: str, purpose: str,
+              **kwargs) -> Pipeline:
+    return Pipeline(spark, LandingTables(spark, data_dir),
+                    _lakehouse(spark, purpose), **kwargs)
+
+
+def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all bronze, silver and gold tables; return the session fact."""
+    return _pipeline(spark, data_dir, "full-refresh").full_refresh()
+
+
+def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every pending batch in order from empty tables; return the fact."""
+    pipe = _pipeline(spark, data_dir, "incremental")
+    pipe.run_pending()
+    return pipe.fact()
+
+
+def incremental_resume_after_crash(spark: SparkSession, data_dir: str,
+                                   batch_id: str = "2025-08") -> DataFrame:
+    """Adopt the stored ledger, resume the batch a crash left in progress,
+    load what is pending, and report the ledger per batch."""
+    pipe = _pipeline(spark, data_dir, "resume")
+    pipe.ledger.adopt(LandingTables(spark, data_dir).read("batch_control"))
+    pipe.resume(batch_id)
+    return ledger.ledger_summary(pipe.ledger.read())
+
+
+def reload_named_batch(spark: SparkSession, data_dir: str,
+                       batch_id: str = "2025-03") -> DataFrame:
+    """Load all result batches, reload one, return silver results."""
+    pipe = _pipeline(spark, data_dir, "reload", entities=["race_results"],
+                     build_gold=False)
+    pipe.run_pending()
+    pipe.load_batch(batch_id)
+    return pipe.lh.read("silver", "results").select(*SILVER_COLUMNS["race_results"])
+
+
+def silver_upsert_any_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert result batches newest first; the guard makes order irrelevant."""
+    pipe = _pipeline(spark, data_dir, "any-order", entities=["race_results"],
+                     build_gold=False)
+    results = LandingTables(spark, data_dir).read("race_results")
+    batches = sorted((r[0] for r in results.select("batch_id").distinct().collect()),
+                     reverse=True)
+    entity = ENTITIES["race_results"]
+    for batch in batches:
+        pipe.merge_silver(entity, results.where(F.col("batch_id") == batch),
+                          pipe._now())
+    return pipe.lh.read("silver", "results").select(
+        *SILVER_COLUMNS["race_results"], "created_timestamp", "updated_timestamp")
+
+
+def restore_to_batch(spark: SparkSession, data_dir: str,
+                     batch_id: str = "2025-06") -> DataFrame:
+    """Reset silver results (and their fact rows) to the state after a batch."""
+    pipe = _pipeline(spark, data_dir, "restore",
+                     entities=["race_results", "sprint_results"])
+    pipe.full_refresh()
+    return pipe.restore_to_batch("race_results", batch_id).select(
+        *SILVER_COLUMNS["race_results"])
+
+
+def state_as_of_batch(spark: SparkSession, data_dir: str,
+                      batch_id: str = "2025-04") -> DataFrame:
+    """Driver state as it stood right after a batch, from retained rows."""
+    rows = LandingTables(spark, data_dir).read("drivers")
+    return silver_plan.clean("drivers", rows.where(F.col("batch_id") <= batch_id))
+
+
+def dim_races_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race dimension maintained batch by batch."""
+    pipe = _pipeline(spark, data_dir, "dim-races", entities=["circuits", "races"])
+    pipe.run_pending()
+    return pipe.lh.read("gold", "dim_races").select(
+        "season", "round", "race_name", "race_date", "circuit_name", "locality",
+        "country")
+
+
+def incremental_vs_full_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session-fact rows that differ between an incremental and a full load."""
+    results = ["race_results", "sprint_results"]
+    full = _pipeline(spark, data_dir, "diff-full", entities=results).full_refresh()
+    pipe = _pipeline(spark, data_dir, "diff-incremental", entities=results)
+    pipe.run_pending()
+    return fact_differences(full, pipe.fact())
+
+
+def fact_differences(full: DataFrame, incremental: DataFrame) -> DataFrame:
+    """Keys present on one side only or with differing non-key values."""
+    keys = gold.FACT_KEYS
+    others = [c for c in gold.FACT_COLUMNS if c not in keys]
+    a = full.select(*keys, F.struct(*others).alias("a"), F.lit(True).alias("in_a"))
+    b = incremental.select(*[F.col(k).alias(f"b_{k}") for k in keys],
+                           F.struct(*others).alias("b"), F.lit(True).alias("in_b"))
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"b_{k}"))
+    joined = a.join(b, cond, "full_outer")
+    side = (F.when(F.col("in_b").isNull(), "full_only")
+             .when(F.col("in_a").isNull(), "incremental_only")
+             .otherwise("both_differ"))
+    differs = (F.col("in_a").isNull() | F.col("in_b").isNull()
+               | ~F.col("a").eqNullSafe(F.col("b")))
+    return joined.where(differs).select(
+        *[F.coalesce(F.col(k), F.col(f"b_{k}")).alias(k) for k in keys],
+        side.alias("side"))
+
+
+# -- bronze --------------------------------------------------------------------
+
+BRONZE_COLUMNS = ["ingestion_timestamp", "data_source"]
+
+
+def bronze_ingest(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """Load one landing entity into bronze with lineage; every row kept."""
+    pipe = _pipeline(spark, data_dir, f"bronze-{entity}", entities=[entity],
+                     build_gold=False)
+    now = pipe._now()
+    rows = pipe.landing.read_with_lineage(entity, now=now)
+    pipe.lh.write(rows, "bronze", entity, partition_by=["batch_id"])
+    landing_cols = ENTITIES[entity].landing_columns
+    return pipe.bronze(entity).select(*landing_cols, "batch_id", *BRONZE_COLUMNS)
+
+
+def bronze_ingest_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circuits into bronze, lineage added, nothing filtered."""
+    return bronze_ingest(spark, data_dir, "circuits")
+
+
+def bronze_ingest_races(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Races into bronze, lineage added, nothing filtered."""
+    return bronze_ingest(spark, data_dir, "races")
+
+
+def bronze_ingest_constructors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Constructors into bronze, lineage added, nothing filtered."""
+    return bronze_ingest(spark, data_dir, "constructors")
+
+
+def bronze_ingest_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers (nested name kept) into bronze, lineage added."""
+    return bronze_ingest(spark, data_dir, "drivers")
+
+
+def bronze_ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race results into bronze, lineage added, every row kept."""
+    return bronze_ingest(spark, data_dir, "race_results")
+
+
+def bronze_ingest_sprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sprint results into bronze, lineage added, every row kept."""
+    return bronze_ingest(spark, data_dir, "sprint_results")
+
+
+def bronze_replace_batch(spark: SparkSession, data_dir: str,
+                         batch_id: str = "2025-05",
+                         emptied: str = "2025-12") -> DataFrame:
+    """Replace one bronze batch twice and empty another; other batches stay."""
+    pipe = _pipeline(spark, data_dir, "bronze-replace", entities=["race_results"],
+                     build_gold=False)
+    now = pipe._now()
+    landing = pipe.landing
+    pipe.lh.write(landing.read_with_lineage("race_results", now=now), "bronze",
+                  "race_results", partition_by=["batch_id"])
+    for _ in range(2):
+        pipe.lh.replace_partition(
+            landing.read_with_lineage("race_results", batch_id, now=now),
+            "bronze", "race_results", "batch_id", batch_id)
+    nothing = landing.read_with_lineage("race_results", emptied, now=now).limit(0)
+    pipe.lh.replace_partition(nothing, "bronze", "race_results", "batch_id", emptied)
+    return pipe.bronze("race_results").select(
+        *ENTITIES["race_results"].landing_columns, "batch_id")
+
+
+# -- ledger --------------------------------------------------------------------
+
+def next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next landing batch to load, from the listing and the ledger."""
+    landing = LandingTables(spark, data_dir)
+    return ledger.next_batch(landing.listing(), landing.read("batch_control"))
+
+
+def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, bytes, flag and readiness of each landing batch folder."""
+    return ledger.landing_manifest(LandingTables(spark, data_dir).listing())
+
+
+def stuck_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches left in progress, or opened more than once."""
+    return ledger.stuck_batches(LandingTables(spark, data_dir).read("batch_control"))
+
+
+def _stored_ledger(spark: SparkSession, data_dir: str, purpose: str) -> ledger.Ledger:
+    book = ledger.Ledger(_lakehouse(spark, purpose))
+    book.adopt(LandingTables(spark, data_dir).read("batch_control"))
+    return book
+
+
+def begin_batch(spark: SparkSession, data_dir: str,
+                batch_id: str = "2025-09") -> DataFrame:
+    """Open a batch in the stored ledger (idempotent); return the ledger."""
+    book = _stored_ledger(spark, data_dir, "begin-batch")
+    book.begin(batch_id)
+    book.begin(batch_id)
+    return book.read()
+
+
+def complete_batch(spark: SparkSession, data_dir: str,
+                   batch_id: str = "2025-08") -> DataFrame:
+    """Close a batch's in-progress rows in the stored ledger."""
+    book = _stored_ledger(spark, data_dir, "complete-batch")
+    book.complete(batch_id)
+    return book.read()
+
+
+def reset_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty the stored ledger on request, keeping its schema."""
+    book = _stored_ledger(spark, data_dir, "reset-ledger")
+    book.reset()
+    return book.read()
+
+
+def log_batch_event(spark: SparkSession, data_dir: str,
+                    batch_id: str = "2025-09") -> DataFrame:
+    """Append a load event for a batch to the stored event log."""
+    book = ledger.Ledger(_lakehouse(spark, "event-log"))
+    book.adopt_events(LandingTables(spark, data_dir).read("batch_events"))
+    book.log_event(batch_id)
+    return book.events()
+
+
+def environment_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create layers, ledger, event log and typed empty tables if missing.
+
+    Returns one row per table: layer, name, whether this run created it and
+    its row count.  Existing tables are left untouched.
+    """
+    lh = _lakehouse(spark, "environment")
+    created = setup.ensure_environment(lh)
+    rows = [(layer, name, made) for (layer, name), made in created.items()]
+    listing = spark.createDataFrame(rows, "layer string, table_name string, created boolean")
+    counts = None
+    for layer, name, _ in rows:
+        c = lh.read(layer, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+        counts = c if counts is None else counts.unionByName(c)
+    return listing.join(counts, ["layer", "table_name"])

@@ -33,6 +33,17 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Schema of every table written through this object; reads pass it so
+        # partition values keep their declared types ('2025-01' stays text).
+        self.schemas: dict[tuple[str, str], T.StructType] = {}
+        self.partitions: dict[tuple[str, str], list[str]] = {}
+
+    def _remember(self, layer: str, name: str, schema: T.StructType,
+                  partition_by: Sequence[str] = ()) -> None:
+        data = [f for f in schema.fields if f.name not in partition_by]
+        parts = [schema[c] for c in partition_by]
+        self.schemas[(layer, name)] = T.StructType(data + parts)
+        self.partitions[(layer, name)] = list(partition_by)
 
     # -- paths and file system -------------------------------------------
     def path(self, layer: str, name: str) -> str:
@@ -57,10 +68,14 @@ class Lakehouse:
     # -- reads ---------------------------------------------------------------
     def read(self, layer: str, name: str,
              schema: T.StructType | None = None) -> DataFrame:
+        schema = schema or self.schemas.get((layer, name))
         reader = self.spark.read
         if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(layer, name))
+            return reader.schema(schema).parquet(self.path(layer, name))
+        df = reader.parquet(self.path(layer, name))
+        if "season" in df.columns and dict(df.dtypes)["season"] != "int":
+            df = df.withColumn("season", F.col("season").cast("int"))
+        return df
 
     def read_or_none(self, layer: str, name: str,
                      schema: T.StructType | None = None) -> DataFrame | None:
@@ -75,6 +90,7 @@ class Lakehouse:
     def write(self, df: DataFrame, layer: str, name: str,
               partition_by: Sequence[str] = (), staged: bool = False) -> None:
         """Create or wholly replace a table."""
+        self._remember(layer, name, df.schema, partition_by)
         if staged:
             df = self._stage(df, layer, name)
         try:
@@ -89,6 +105,7 @@ class Lakehouse:
     def overwrite_partitions(self, df: DataFrame, layer: str, name: str,
                              partition_by: Sequence[str]) -> None:
         """Replace only the partitions present in ``df`` (staged)."""
+        self._remember(layer, name, df.schema, partition_by)
         staged = self._stage(df, layer, name)
         try:
             (staged.write.mode("overwrite")
@@ -105,11 +122,15 @@ class Lakehouse:
         Writing to the partition's own folder leaves every other partition
         untouched, and a rerun replaces instead of duplicating.
         """
+        if (layer, name) not in self.schemas:
+            self._remember(layer, name, df.schema, [column])
         target = f"{self.path(layer, name)}/{column}={value}"
         df.drop(column).write.mode("overwrite").parquet(target)
 
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: Sequence[str] = ()) -> None:
+        if (layer, name) not in self.schemas:
+            self._remember(layer, name, df.schema, partition_by)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -135,17 +156,26 @@ class Lakehouse:
         """Expose the layers as session-catalog namespaces and tables.
 
         ``tables`` maps ``layer`` to table names; each existing table is
-        registered as ``<layer>.<name>`` over its folder.
+        registered as ``<layer>.<name>`` over its folder with its declared
+        columns and partitioning, so SQL users can query it.
         """
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} "
                            f"LOCATION '{self.root}/{layer}'")
         for layer, names in (tables or {}).items():
             for name in names:
-                if self.exists(layer, name):
-                    self.spark.sql(
-                        f"CREATE TABLE IF NOT EXISTS {layer}.{name} USING parquet "
-                        f"LOCATION '{self.path(layer, name)}'")
+                schema = self.schemas.get((layer, name))
+                if schema is None or not self.exists(layer, name):
+                    continue
+                parts = self.partitions.get((layer, name), [])
+                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                                 for f in schema.fields)
+                spec = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({cols}) "
+                    f"USING parquet{spec} LOCATION '{self.path(layer, name)}'")
+                if parts:
+                    self.spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
 
 
 def season_slice(target: DataFrame, source: DataFrame,
