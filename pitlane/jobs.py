@@ -19,7 +19,8 @@ from pitlane.plans.loads import Pipeline
 from pitlane.plans.model import StarModel
 from pitlane.session import fresh_folder
 from pitlane.sources.lakehouse import Lakehouse
-from pitlane.sources.readers import LandingTables
+from pitlane.sources.readers import LANDING_SCHEMAS, LandingTables
+from pitlane.streaming import live, triggers
 
 LANDING_ENTITIES = ("circuits", "races", "constructors", "drivers",
                     "race_results", "sprint_results")
@@ -564,3 +565,44 @@ def environment_setup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return listing.join(counts, ["layer", "table_name"])
+
+
+# -- streaming -------------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return triggers.table_stream(spark, data_dir, f"{name}.parquet",
+                                 LANDING_SCHEMAS[name])
+
+
+def stream_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the landing listing; load each batch once its flag arrives."""
+    pipe = _pipeline(spark, data_dir, "file-arrivals")
+    return triggers.watch_landing(
+        _stream_of(spark, data_dir, "landing_files"), pipe.lh,
+        f"{pipe.lh.root}/_checkpoints/landing", pipe.load_batch)
+
+
+def stream_table_appends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process appended event-log rows; one load per event."""
+    pipe = _pipeline(spark, data_dir, "table-appends")
+    return triggers.watch_events(
+        _stream_of(spark, data_dir, "batch_events"), pipe.lh,
+        f"{pipe.lh.root}/_checkpoints/events", pipe.load_batch)
+
+
+def streaming_results_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep silver race results current from a result stream."""
+    store = _lakehouse(spark, "live-silver")
+    return live.stream_results_to_silver(
+        spark, _stream_of(spark, data_dir, "race_results"), store,
+        f"{store.root}/_checkpoints/results")
+
+
+def streaming_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep driver standings current while results and sprints stream in."""
+    store = _lakehouse(spark, "live-standings")
+    drivers = model(spark, data_dir).dim_drivers
+    return live.stream_standings(
+        spark, _stream_of(spark, data_dir, "race_results"),
+        _stream_of(spark, data_dir, "sprint_results"), drivers, store,
+        f"{store.root}/_checkpoints/standings")

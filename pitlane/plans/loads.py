@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators.sets import null_safe_on
-from pitlane.operators.upsert import (add_audit_stamps, assert_unique_keys,
+from pitlane.operators.upsert import (DuplicateSourceKeys, add_audit_stamps,
                                       upsert)
 from pitlane.plans import gold, silver
 from pitlane.plans.entities import ENTITIES, SILVER_COLUMNS, Entity
@@ -65,6 +65,7 @@ class Pipeline:
         self.clock = clock or (lambda: dt.datetime.now(dt.timezone.utc))
         self.ledger = Ledger(lakehouse, self.clock)
         self._names = {e.name for e in self.entities}
+        self._lookup_written = False
 
     def _now(self):
         return F.lit(self.clock()).cast("timestamp")
@@ -157,20 +158,24 @@ class Pipeline:
     def merge_silver(self, entity: Entity, rows: DataFrame, now) -> list | None:
         """Clean ``rows`` and upsert them into the entity's silver table.
 
-        Returns the seasons touched for partitioned tables (None otherwise).
+        Returns the seasons touched (``[]`` when the batch holds no rows of
+        the entity; None for unpartitioned tables with rows).
         """
         src = silver.clean(entity, rows)
         keys = entity.silver_keys
-        assert_unique_keys(src, keys)
+        stats = self._source_stats(src, keys, bool(entity.partition))
+        if stats["rows"] == 0:
+            return []
+        if stats["max_per_key"] > 1:
+            raise DuplicateSourceKeys(
+                f"{entity.name}: the incoming rows hold two rows for one key")
         target = self.silver_table(entity)
+        seasons = stats["seasons"]
         if target is None:
             self.lh.write(add_audit_stamps(src, now), "silver", entity.silver,
                           partition_by=entity.partition)
-            return self._seasons(src) if entity.partition else None
+            return seasons if entity.partition else None
         if entity.partition:
-            seasons = self._seasons(src)
-            if not seasons:
-                return []
             slice_ = target.where(F.col("season").isin(seasons))
             merged = upsert(slice_, src, keys, version="batch_id", now=now)
             self.lh.overwrite_partitions(merged, "silver", entity.silver,
@@ -181,20 +186,40 @@ class Pipeline:
         return None
 
     @staticmethod
-    def _seasons(df: DataFrame) -> list[int]:
-        """Distinct seasons of a batch: a bounded list (one per season)."""
-        return sorted(r[0] for r in df.select("season").distinct().collect()
-                      if r[0] is not None)
+    def _source_stats(src: DataFrame, keys: list[str], seasons: bool) -> dict:
+        """Rows, largest key group and touched seasons of a batch, in one job.
+
+        The season list is bounded by the number of seasons.
+        """
+        per_key = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                         *( [F.first("season").alias("season")]
+                                            if seasons and "season" not in keys else []))
+        aggs = [F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                F.coalesce(F.max("n"), F.lit(0)).alias("max_per_key")]
+        if seasons:
+            aggs.append(F.collect_set("season").alias("seasons"))
+        row = per_key.agg(*aggs).first()
+        return {"rows": row["rows"], "max_per_key": row["max_per_key"],
+                "seasons": sorted(row["seasons"]) if seasons else None}
 
     def merge_gold(self, batch_id: str, touched: dict, now) -> None:
-        lookup = gold.nationality_region_lookup(self.landing.read("nationality_regions"))
-        self.lh.write(lookup, GOLD, "ref_nationality_region")
+        if not self._lookup_written:
+            # The lookup is rewritten once per run, before the dimensions.
+            lookup = gold.nationality_region_lookup(
+                self.landing.read("nationality_regions"))
+            self.lh.write(lookup, GOLD, "ref_nationality_region")
+            self._lookup_written = True
         lookup = self.lh.read(GOLD, "ref_nationality_region")
         changed = {e.name: self.lh.read("silver", e.silver)
                    .where(F.col("batch_id") == batch_id) for e in self.entities
-                   if not e.partition}
-        if {"races", "circuits"} <= self._names:
-            self._merge_dim_races(changed["races"], changed["circuits"], now)
+                   if not e.partition and touched.get(e.name) != []}
+        if {"races", "circuits"} <= self._names and (
+                "races" in changed or "circuits" in changed):
+            none = self.lh.read("silver", "races").limit(0)
+            self._merge_dim_races(
+                changed.get("races", none),
+                changed.get("circuits", self.lh.read("silver", "circuits").limit(0)),
+                now)
         if "constructors" in changed:
             self._upsert_gold(gold.dim_constructors(changed["constructors"], lookup),
                               "dim_constructors", ["constructor_id"], now)
