@@ -57,14 +57,14 @@ _RESULT_RENAMES = {"constructorId": "constructor_id", "driverId": "driver_id",
 _RESULT_KEYS = ("driverId", "constructorId", "season", "round")
 
 CIRCUITS = Entity(
-    "circuits", "circuits", schemas.CIRCUITS, "csv", "circuits*.csv",
+    "circuits", "circuits", schemas.CIRCUITS, "csv", "{circuits*.csv,circuits/*.csv}",
     keys=("circuitId",), required=("circuitId",),
     renames={"circuitId": "circuit_id", "circuitName": "circuit_name",
              "lat": "latitude", "long": "longitude"},
     title_cased=("circuit_name", "locality"))
 
 RACES = Entity(
-    "races", "races", schemas.RACES, "csv", "races*.csv",
+    "races", "races", schemas.RACES, "csv", "{races*.csv,races/*.csv}",
     keys=("season", "round"),
     renames={"raceName": "race_name", "date": "race_date",
              "circuitId": "circuit_id"},
@@ -72,24 +72,25 @@ RACES = Entity(
 
 CONSTRUCTORS = Entity(
     "constructors", "constructors", schemas.CONSTRUCTORS, "jsonl",
-    "constructors*.json", keys=("constructorId",),
+    "{constructors*.json,constructors/*.json}", keys=("constructorId",),
     renames={"constructorId": "constructor_id", "name": "constructor_name"},
     title_cased=("nationality",))
 
 DRIVERS = Entity(
-    "drivers", "drivers", schemas.DRIVERS, "jsonl", "drivers*.json",
+    "drivers", "drivers", schemas.DRIVERS, "jsonl",
+    "{drivers*.json,drivers/*.json}",
     keys=("driverId",),
     renames={"driverId": "driver_id", "dateOfBirth": "date_of_birth"},
     title_cased=("driver_name", "nationality"))
 
 RESULTS = Entity(
-    "race_results", "results", schemas.RESULTS, "jsonl", "results/*.json",
+    "race_results", "results", schemas.RESULTS, "jsonl", "results/*",
     keys=_RESULT_KEYS, required=("season", "round"), renames=_RESULT_RENAMES,
     title_cased=("race_name",), partition=("season",))
 
 SPRINTS = Entity(
     "sprint_results", "sprints", schemas.SPRINTS, "json_multiline",
-    "sprints/*.json", keys=_RESULT_KEYS, required=("season", "round"),
+    "sprints/*", keys=_RESULT_KEYS, required=("season", "round"),
     renames=_RESULT_RENAMES, title_cased=("race_name",),
     prefer_late=("date",), partition=("season",))
 

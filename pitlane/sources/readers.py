@@ -7,6 +7,7 @@ column is actually read (every load here reads every column).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,7 +142,13 @@ class LandingFiles:
         from pitlane.plans.entities import ENTITIES
         entity = ENTITIES[name]
         folder = batch_id if batch_id is not None else "*"
-        df = self._scan(entity, f"{self.root}/{folder}/{entity.files}")
+        pattern = f"{self.root}/{folder}/{entity.files}"
+        try:
+            df = self._scan(entity, pattern)
+        except AnalysisException:
+            # No file of this feed in the batch: an empty batch, not an error.
+            df = self.spark.createDataFrame([], entity.schema)
+            return df.withColumn("batch_id", F.lit(batch_id).cast("string"))
         batch = F.regexp_extract(F.col("_metadata.file_path"),
                                  r"/(\d{4}-\d{2})/", 1)
         return df.withColumn("batch_id", batch)
