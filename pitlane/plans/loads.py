@@ -79,6 +79,10 @@ class Pipeline:
 
     def fact(self) -> DataFrame:
         """The stored session fact, business columns only."""
+        if not self.lh.exists(GOLD, "fact_session_result"):
+            from pitlane.plans.setup import table_schemas
+            schema, parts = table_schemas(self.spark)[(GOLD, "fact_session_result")]
+            self.lh.ensure(GOLD, "fact_session_result", schema, parts)
         return self.lh.read(GOLD, "fact_session_result").select(*gold.FACT_COLUMNS)
 
     # -- full refresh ----------------------------------------------------------
@@ -165,6 +169,10 @@ class Pipeline:
         keys = entity.silver_keys
         stats = self._source_stats(src, keys, bool(entity.partition))
         if stats["rows"] == 0:
+            if not self.lh.exists("silver", entity.silver):
+                # A typed empty table, so later layers can always read it.
+                self.lh.write(add_audit_stamps(src, now), "silver", entity.silver,
+                              partition_by=entity.partition)
             return []
         if stats["max_per_key"] > 1:
             raise DuplicateSourceKeys(
