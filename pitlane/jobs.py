@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators.quality import null_profile as _null_profile
-from pitlane.plans import analytics, audit, gold, ledger, setup, standings
+from pitlane.plans import analytics, audit, gold, ledger, models, setup, standings
 from pitlane.plans import silver as silver_plan
 from pitlane.plans.entities import ENTITIES, SILVER_COLUMNS
 from pitlane.plans.loads import Pipeline
@@ -606,3 +606,16 @@ def streaming_standings(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _stream_of(spark, data_dir, "race_results"),
         _stream_of(spark, data_dir, "sprint_results"), drivers, store,
         f"{store.root}/_checkpoints/standings")
+
+
+# -- ratings and models ------------------------------------------------------------
+
+def elo_driver_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequential pairwise rating of drivers, race by race."""
+    return models.elo_driver_rating(model(spark, data_dir).race_fact,
+                                    _lakehouse(spark, "elo"))
+
+
+def podium_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Podium probability of held-out entries from grid, team and driver form."""
+    return models.podium_probability_model(model(spark, data_dir).race_fact)
