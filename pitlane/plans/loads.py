@@ -145,10 +145,12 @@ class Pipeline:
         self.ledger.begin(batch_id)
         now = self._now()
         self.replace_bronze(batch_id, now)
-        touched = {}
-        for e in self.entities:
-            touched[e.name] = self.merge_silver(
-                e, self.bronze(e.name).where(F.col("batch_id") == batch_id), now)
+        sources = {e.name: silver.clean(e, self.bronze(e.name)
+                                         .where(F.col("batch_id") == batch_id))
+                   for e in self.entities}
+        stats = self._batch_stats(sources)
+        touched = {e.name: self._merge_clean(e, sources[e.name], stats[e.name], now)
+                   for e in self.entities}
         if self.build_gold:
             self.merge_gold(batch_id, touched, now)
         self.ledger.complete(batch_id)
@@ -162,12 +164,16 @@ class Pipeline:
     def merge_silver(self, entity: Entity, rows: DataFrame, now) -> list | None:
         """Clean ``rows`` and upsert them into the entity's silver table.
 
-        Returns the seasons touched (``[]`` when the batch holds no rows of
+        Returns the seasons touched (``[]`` when the rows hold nothing for
         the entity; None for unpartitioned tables with rows).
         """
         src = silver.clean(entity, rows)
+        stats = self._batch_stats({entity.name: src})[entity.name]
+        return self._merge_clean(entity, src, stats, now)
+
+    def _merge_clean(self, entity: Entity, src: DataFrame, stats: dict,
+                     now) -> list | None:
         keys = entity.silver_keys
-        stats = self._source_stats(src, keys, bool(entity.partition))
         if stats["rows"] == 0:
             if not self.lh.exists("silver", entity.silver):
                 # A typed empty table, so later layers can always read it.
@@ -193,22 +199,43 @@ class Pipeline:
         self.lh.write(merged, "silver", entity.silver, staged=True)
         return None
 
-    @staticmethod
-    def _source_stats(src: DataFrame, keys: list[str], seasons: bool) -> dict:
-        """Rows, largest key group and touched seasons of a batch, in one job.
+    def _batch_stats(self, sources: dict[str, DataFrame]) -> dict[str, dict]:
+        """Rows, largest key group and touched seasons of each entity's
+        incoming rows, for all entities in one Spark job.
 
-        The season list is bounded by the number of seasons.
+        The result has one row per entity and season: bounded by the number
+        of seasons.
         """
-        per_key = src.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                         *( [F.first("season").alias("season")]
-                                            if seasons and "season" not in keys else []))
-        aggs = [F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-                F.coalesce(F.max("n"), F.lit(0)).alias("max_per_key")]
-        if seasons:
-            aggs.append(F.collect_set("season").alias("seasons"))
-        row = per_key.agg(*aggs).first()
-        return {"rows": row["rows"], "max_per_key": row["max_per_key"],
-                "seasons": sorted(row["seasons"]) if seasons else None}
+        parts = []
+        for name, src in sources.items():
+            e = ENTITIES[name]
+            season = (F.col("season") if e.partition else F.lit(None)).cast("int")
+            per_key = src.groupBy(*e.silver_keys).agg(
+                F.count(F.lit(1)).alias("n"),
+                F.first(season).alias("season") if "season" not in e.silver_keys
+                else F.lit(None).cast("int").alias("_unused"))
+            if "season" in e.silver_keys:
+                per_key = per_key.drop("_unused")
+            parts.append(per_key.groupBy(F.col("season").cast("int").alias("season"))
+                                .agg(F.sum("n").alias("rows"), F.max("n").alias("top"))
+                                .select(F.lit(name).alias("entity"), "season",
+                                        "rows", "top"))
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        stats = {name: {"rows": 0, "max_per_key": 0,
+                        "seasons": [] if ENTITIES[name].partition else None}
+                 for name in sources}
+        for row in union.collect():
+            s = stats[row["entity"]]
+            s["rows"] += row["rows"]
+            s["max_per_key"] = max(s["max_per_key"], row["top"])
+            if s["seasons"] is not None and row["season"] is not None:
+                s["seasons"].append(row["season"])
+        for s in stats.values():
+            if s["seasons"] is not None:
+                s["seasons"].sort()
+        return stats
 
     def merge_gold(self, batch_id: str, touched: dict, now) -> None:
         if not self._lookup_written:

@@ -6,12 +6,13 @@ tables are partitioned (bronze by ``batch_id``, results and the fact by
 ``season``) so a batch or a set of seasons can be rewritten without touching
 the rest.
 
-Spark refuses to overwrite a table a query is reading, and an upsert reads
-its target.  Such writes go through a staging copy in the same shared root:
-the new rows are written to ``_staging/…`` first, then copied over the
-target, and the staging folder (made by this run) is removed.  The copy is
-single-writer and not atomic: a failed overwrite is repaired by rerunning the
-batch, which every load here allows.
+Spark refuses to overwrite a whole table a query is reading, and an upsert
+reads its target.  Whole-table rewrites of such tables go through a staging
+copy in the same shared root: the new rows are written to ``_staging/…``
+first, then copied over the target, and the staging folder (made by this
+run) is removed.  Partition rewrites use Spark's dynamic partition overwrite,
+which stages by itself.  The store is single-writer and not atomic: a failed
+overwrite is repaired by rerunning the batch, which every load here allows.
 """
 
 from __future__ import annotations
@@ -104,16 +105,17 @@ class Lakehouse:
 
     def overwrite_partitions(self, df: DataFrame, layer: str, name: str,
                              partition_by: Sequence[str]) -> None:
-        """Replace only the partitions present in ``df`` (staged)."""
+        """Replace only the partitions present in ``df``.
+
+        Dynamic partition overwrite writes the job's files to a staging
+        folder and swaps the touched partitions in at commit, after every
+        task has finished reading, so ``df`` may read the table it replaces.
+        """
         self._remember(layer, name, df.schema, partition_by)
-        staged = self._stage(df, layer, name)
-        try:
-            (staged.write.mode("overwrite")
-                   .option("partitionOverwriteMode", "dynamic")
-                   .partitionBy(*partition_by)
-                   .parquet(self.path(layer, name)))
-        finally:
-            self._remove_own(self._last_stage)
+        (df.write.mode("overwrite")
+           .option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*partition_by)
+           .parquet(self.path(layer, name)))
 
     def replace_partition(self, df: DataFrame, layer: str, name: str,
                           column: str, value: str) -> None:
