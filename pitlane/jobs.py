@@ -30,63 +30,86 @@ def model(spark: SparkSession, data_dir: str) -> StarModel:
     return StarModel(LandingTables(spark, data_dir))
 
 
-# -- silver ----------------------------------------------------------------
+# -- silver and gold tables ---------------------------------------------------
+#
+# These jobs run the full refresh of the entities they need, so every table
+# is written (and the cleaning report stored) before it is returned.
+
+def _stored_silver(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    pipe = _pipeline(spark, data_dir, f"silver-{entity}", entities=[entity],
+                     build_gold=False, report=True)
+    pipe.full_refresh()
+    return pipe.lh.read("silver", ENTITIES[entity].silver).select(*SILVER_COLUMNS[entity])
+
 
 def silver_circuits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per circuit id, business names, title-cased text."""
-    return model(spark, data_dir).circuits
+    return _stored_silver(spark, data_dir, "circuits")
 
 
 def silver_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per (season, round) with a title-cased race name."""
-    return model(spark, data_dir).races
+    return _stored_silver(spark, data_dir, "races")
 
 
 def silver_constructors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per constructor id, title-cased nationality."""
-    return model(spark, data_dir).constructors
+    return _stored_silver(spark, data_dir, "constructors")
 
 
 def silver_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per driver id with a flattened, title-cased name."""
-    return model(spark, data_dir).drivers
+    return _stored_silver(spark, data_dir, "drivers")
 
 
 def silver_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per (driver, constructor, season, round)."""
-    return model(spark, data_dir).results
+    return _stored_silver(spark, data_dir, "race_results")
 
 
 def silver_sprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sprint results by key, latest batch then latest date winning."""
-    return model(spark, data_dir).sprints
+    return _stored_silver(spark, data_dir, "sprint_results")
 
 
-# -- gold ------------------------------------------------------------------
+def _stored_gold(spark: SparkSession, data_dir: str, entities: list[str],
+                 table: str, columns: list[str]) -> DataFrame:
+    pipe = _pipeline(spark, data_dir, f"gold-{table}", entities=entities)
+    pipe.full_refresh()
+    return pipe.lh.read("gold", table).select(*columns)
+
 
 def nationality_region_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nationality → region with title-cased keys."""
-    return model(spark, data_dir).lookup
+    """Nationality → region with title-cased keys, rewritten every run."""
+    return _stored_gold(spark, data_dir, [], "ref_nationality_region",
+                        ["nationality", "region"])
 
 
 def dim_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned race with its circuit's name, locality and country."""
-    return model(spark, data_dir).dim_races
+    return _stored_gold(spark, data_dir, ["circuits", "races"], "dim_races",
+                        ["season", "round", "race_name", "race_date", "circuit_name",
+                         "locality", "country"])
 
 
 def dim_constructors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constructors with the region of their nationality."""
-    return model(spark, data_dir).dim_constructors
+    return _stored_gold(spark, data_dir, ["constructors"], "dim_constructors",
+                        ["constructor_id", "constructor_name", "nationality", "region"])
 
 
 def dim_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drivers with full name, birth date, nationality and region."""
-    return model(spark, data_dir).dim_drivers
+    return _stored_gold(spark, data_dir, ["drivers"], "dim_drivers",
+                        ["driver_id", "driver_name", "date_of_birth", "nationality",
+                         "region"])
 
 
 def fact_session_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Race and sprint results stacked into one fact with outcome flags."""
-    return model(spark, data_dir).fact
+    """Race and sprint results stacked into one fact with outcome flags,
+    stored partitioned by season."""
+    return _stored_gold(spark, data_dir, ["race_results", "sprint_results"],
+                        "fact_session_result", gold.FACT_COLUMNS)
 
 
 # -- standings -------------------------------------------------------------
@@ -619,3 +642,13 @@ def elo_driver_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def podium_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Podium probability of held-out entries from grid, team and driver form."""
     return models.podium_probability_model(model(spark, data_dir).race_fact)
+
+
+def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts per column before and after the key filter, and keys seen
+    more than once before and after the dedup, for every landing entity, as
+    stored by a full refresh."""
+    pipe = _pipeline(spark, data_dir, "quality", build_gold=False, report=True)
+    pipe.full_refresh()
+    return pipe.quality_report().select("table_name", "stage", "check",
+                                        "column_name", "value")

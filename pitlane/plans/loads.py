@@ -31,6 +31,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlane.operators.quality import cleaning_report
 from pitlane.operators.sets import null_safe_on
 from pitlane.operators.upsert import (DuplicateSourceKeys, add_audit_stamps,
                                       upsert)
@@ -56,7 +57,7 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, landing, lakehouse: Lakehouse,
                  entities: Iterable[str] = ALL_ENTITIES, build_gold: bool = True,
-                 clock=None):
+                 clock=None, report: bool = False):
         self.spark = spark
         self.landing = landing
         self.lh = lakehouse
@@ -66,6 +67,7 @@ class Pipeline:
         self.ledger = Ledger(lakehouse, self.clock)
         self._names = {e.name for e in self.entities}
         self._lookup_written = False
+        self.report = report
 
     def _now(self):
         return F.lit(self.clock()).cast("timestamp")
@@ -95,9 +97,13 @@ class Pipeline:
         for e in self.entities:
             cleaned = add_audit_stamps(silver.clean(e, self.bronze(e.name)), now)
             self.lh.write(cleaned, "silver", e.silver, partition_by=e.partition)
+            if self.report:
+                self.write_quality_report(e, now)
         if self.build_gold:
             self._gold_full(now)
-        return self.fact() if self.build_gold and {"race_results", "sprint_results"} <= self._names else None
+        if self.build_gold and {"race_results", "sprint_results"} <= self._names:
+            return self.fact()
+        return None
 
     def _gold_full(self, now) -> None:
         lookup = gold.nationality_region_lookup(self.landing.read("nationality_regions"))
@@ -121,6 +127,20 @@ class Pipeline:
             self.lh.write(add_audit_stamps(fact, now), GOLD, "fact_session_result",
                           partition_by=["season"])
 
+    def write_quality_report(self, entity: Entity, now) -> None:
+        """Store NULL counts and duplicate keys before and after cleaning
+        (``control.quality_report``, one set of rows per entity and run)."""
+        landing = self.bronze(entity.name).select(*entity.landing_columns, "batch_id")
+        stored = self.lh.read("silver", entity.silver)
+        rep = cleaning_report(landing, stored, entity.keys, entity.required,
+                              entity.silver_keys)
+        rep = rep.select(F.lit(entity.name).alias("table_name"), "*",
+                         now.alias("checked_at"))
+        self.lh.append(rep, "control", "quality_report")
+
+    def quality_report(self) -> DataFrame:
+        return self.lh.read("control", "quality_report")
+
     # -- incremental -------------------------------------------------------------
     def pending(self) -> str | None:
         """The next batch folder to load, or None."""

@@ -88,6 +88,21 @@ class Lakehouse:
             return None
 
     # -- writes --------------------------------------------------------------
+    def _clustered(self, df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Range-partition rows on the table's partition columns before a
+        partitioned write.
+
+        Hash-distributed rows would make every task write a file into every
+        partition (tasks × partitions small files).  Ranges give each task a
+        contiguous slice of partition values; the deterministic row hash as
+        a second range key lets one very large partition value (the history
+        batch, a busy season) still split over several tasks, and keeps
+        ranges identical when a task is retried.
+        """
+        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartitionByRange(n, *[F.col(c) for c in partition_by],
+                                     F.xxhash64(*[F.col(c) for c in df.columns]))
+
     def write(self, df: DataFrame, layer: str, name: str,
               partition_by: Sequence[str] = (), staged: bool = False) -> None:
         """Create or wholly replace a table."""
@@ -95,6 +110,8 @@ class Lakehouse:
         if staged:
             df = self._stage(df, layer, name)
         try:
+            if partition_by:
+                df = self._clustered(df, partition_by)
             writer = df.write.mode("overwrite")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
@@ -112,7 +129,7 @@ class Lakehouse:
         task has finished reading, so ``df`` may read the table it replaces.
         """
         self._remember(layer, name, df.schema, partition_by)
-        (df.write.mode("overwrite")
+        (self._clustered(df, partition_by).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by)
            .parquet(self.path(layer, name)))
