@@ -2,12 +2,13 @@
 
 Jobs that store tables (bronze, silver, gold, the ledger, stream checkpoints)
 need a folder every executor can reach.  The cluster names it in
-``spark.checkpoint.dir``; :func:`work_root` reads it from the session and never
-falls back to a machine-local folder.
+``spark.checkpoint.dir``; :func:`work_root` reads it from the session and, on
+a cluster, never falls back to a machine-local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,10 +56,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables and checkpoints made by jobs.
 
-    Raises when the session names no ``spark.checkpoint.dir``: a
-    machine-local fallback would lose data when an executor goes away.
+    The cluster names it in ``spark.checkpoint.dir``.  A single-machine
+    session (``local[...]`` master) without one gets a fresh temporary
+    folder, which is shared by construction there; on a cluster the call
+    raises, since a machine-local folder would lose data when an executor
+    goes away.
     """
     root = checkpoint_dir(spark)
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitlane-"))
+        root = checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that store tables need a "
