@@ -366,9 +366,13 @@ def title_decider_round(fact: DataFrame, drivers: DataFrame) -> DataFrame:
     available (the sum over the season's later sessions of the highest
     points any entry scored there).  The title is decided at the first
     session where the margin exceeds what is available, or at the last
-    session.  Points are never negative, so running totals only grow and the
-    best rival total after a session is a running maximum over the sparse
-    (driver, session) rows — no session × driver grid is built.
+    session.
+
+    Points are never negative, so running totals only grow: the best rival
+    total after session n is the running maximum, over sessions up to n, of
+    each session's best rival total.  Every step therefore aggregates to one
+    row per session before a season-wide window runs; no session × driver
+    grid is built and no season's entries meet in one task.
 
     Returns ``season, round, session_type, champion_id, lead_points,
     points_available, sessions``.
@@ -398,32 +402,26 @@ def title_decider_round(fact: DataFrame, drivers: DataFrame) -> DataFrame:
     champs = keep_first(finals, ["season"], [F.col("_final").desc(),
                                              F.col("driver_id").asc()])
     champs = champs.select("season", F.col("driver_id").alias("champion_id"))
-    timeline = (scored.select("season", "_n", "driver_id", "_total",
-                              F.lit(None).cast("string").alias("round_"),
-                              F.lit(None).cast("string").alias("session_type"),
-                              F.lit(None).cast("double").alias("points_available"),
-                              F.lit(None).cast("long").alias("sessions"),
-                              F.lit(0).alias("_marker"))
-                      .unionByName(sessions.select(
-                          "season", "_n", F.lit(None).cast("string").alias("driver_id"),
-                          F.lit(None).cast("double").alias("_total"),
-                          F.col("round").cast("string").alias("round_"),
-                          "session_type", "points_available", "sessions",
-                          F.lit(1).alias("_marker")))
-                      .join(champs, "season"))
-    upto = (Window.partitionBy("season").orderBy("_n", "_marker")
-                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_champ = F.col("driver_id") == F.col("champion_id")
+    per_session = (scored.join(champs, "season")
+                         .groupBy("season", "_n", "champion_id")
+                         .agg(F.max(F.when(~is_champ, F.col("_total"))).alias("_rival_n"),
+                              F.max(F.when(is_champ, F.col("_total"))).alias("_mine_n")))
+    timeline = sessions.join(per_session, ["season", "_n"], "left")
+    upto = (Window.partitionBy("season").orderBy("_n")
+                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     marked = timeline.withColumns({
-        "_rival": F.max(F.when(~is_champ, F.col("_total"))).over(upto),
-        "_mine": F.last(F.when(is_champ, F.col("_total")), ignorenulls=True).over(upto),
-    }).where(F.col("_marker") == 1)
+        "_rival": F.max("_rival_n").over(upto),
+        "_mine": F.last("_mine_n", ignorenulls=True).over(upto),
+        "_champ": F.first("champion_id", ignorenulls=True).over(
+            Window.partitionBy("season")),
+    })
     margin = (F.coalesce(F.col("_mine"), F.lit(0.0))
               - F.coalesce(F.col("_rival"), F.lit(0.0)))
     decided = (marked.withColumn("lead_points", margin)
                      .where((F.col("lead_points") > F.col("points_available"))
                             | (F.col("_n") == F.col("sessions"))))
     first = keep_first(decided, ["season"], [F.col("_n").asc()])
-    return first.select("season", F.col("round_").cast("int").alias("round"),
-                        "session_type", "champion_id", "lead_points",
+    return first.select("season", "round", "session_type",
+                        F.col("_champ").alias("champion_id"), "lead_points",
                         "points_available", "sessions")

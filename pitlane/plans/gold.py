@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pitlane.functions.flags import outcome_flags
 from pitlane.functions.text import title_case
+from pitlane.operators.sets import union_by_name
 
 FACT_COLUMNS = ["constructor_id", "date", "driver_id", "grid", "laps", "number",
                 "points", "position", "position_text", "round", "season",
@@ -74,7 +75,7 @@ def session_rows(silver: DataFrame, session_type: str) -> DataFrame:
 
 def fact_session_result(results: DataFrame, sprints: DataFrame) -> DataFrame:
     """Race and sprint results stacked, with outcome flags."""
-    stacked = session_rows(results, RACE).unionByName(session_rows(sprints, SPRINT))
+    stacked = union_by_name(session_rows(results, RACE), session_rows(sprints, SPRINT))
     flagged = outcome_flags(stacked)
     extra = [c for c in ("created_timestamp", "updated_timestamp")
              if c in flagged.columns]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pitlane.functions.batches import (batch_id_to_int, batch_of_path,
                                        validate_batch_id)
 from pitlane.operators.dedup import keep_first
+from pitlane.operators.sets import except_keys, first_by
 from pitlane.operators.upsert import update_matched
 from pitlane.sources import schemas
 from pitlane.sources.lakehouse import Lakehouse
@@ -43,10 +44,9 @@ def next_batch(listing: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """
     folders = batch_folders(listing)
     if ledger is not None:
-        tracked = ledger.where(F.col("status").isin(IN_PROGRESS, COMPLETED)) \
-                        .select("batch_id")
-        folders = folders.join(tracked, "batch_id", "left_anti")
-    smallest = folders.agg(F.min("batch_id").alias("b"))
+        tracked = ledger.where(F.col("status").isin(IN_PROGRESS, COMPLETED))
+        folders = except_keys(folders, tracked, ["batch_id"])
+    smallest = first_by(folders, "batch_id").withColumnRenamed("batch_id", "b")
     return smallest.select(
         F.coalesce(F.col("b"), F.lit("")).alias("p_batch_id"),
         F.when(F.col("b").isNotNull(), F.lit("true")).otherwise(F.lit("false"))

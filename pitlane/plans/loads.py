@@ -43,7 +43,6 @@ from pitlane.sources.lakehouse import Lakehouse
 ALL_ENTITIES = ("circuits", "races", "constructors", "drivers", "race_results",
                 "sprint_results")
 AUDIT = ["created_timestamp", "updated_timestamp"]
-LINEAGE = ["ingestion_timestamp", "data_source"]
 GOLD = "gold"
 
 

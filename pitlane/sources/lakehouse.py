@@ -105,20 +105,30 @@ class Lakehouse:
 
     def write(self, df: DataFrame, layer: str, name: str,
               partition_by: Sequence[str] = (), staged: bool = False) -> None:
-        """Create or wholly replace a table."""
+        """Create or wholly replace a table.
+
+        With ``staged=True`` the rows are first written to a staging copy,
+        which is removed only after the overwrite succeeded; if it fails the
+        copy is kept and named in the error, so nothing is lost.
+        """
         self._remember(layer, name, df.schema, partition_by)
+        stage = None
         if staged:
-            df = self._stage(df, layer, name)
+            df, stage = self._stage(df, layer, name)
+        if partition_by:
+            df = self._clustered(df, partition_by)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         try:
-            if partition_by:
-                df = self._clustered(df, partition_by)
-            writer = df.write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
             writer.parquet(self.path(layer, name))
-        finally:
-            if staged:
-                self._remove_own(self._last_stage)
+        except Exception as err:
+            if stage is not None:
+                raise RuntimeError(f"overwrite of {layer}.{name} failed; its new "
+                                   f"rows are kept in {stage}") from err
+            raise
+        if stage is not None:
+            self._remove_own(stage)
 
     def overwrite_partitions(self, df: DataFrame, layer: str, name: str,
                              partition_by: Sequence[str]) -> None:
@@ -164,11 +174,10 @@ class Lakehouse:
         self.write(empty, layer, name, partition_by)
         return True
 
-    def _stage(self, df: DataFrame, layer: str, name: str) -> DataFrame:
+    def _stage(self, df: DataFrame, layer: str, name: str) -> tuple[DataFrame, str]:
         stage = f"{self.root}/_staging/{layer}/{name}-{uuid.uuid4().hex[:12]}"
         df.write.mode("overwrite").parquet(stage)
-        self._last_stage = stage
-        return self.spark.read.schema(df.schema).parquet(stage)
+        return self.spark.read.schema(df.schema).parquet(stage), stage
 
     # -- catalog ------------------------------------------------------------
     def register(self, tables: dict[str, Sequence[str]] | None = None) -> None:
@@ -195,18 +204,3 @@ class Lakehouse:
                     f"USING parquet{spec} LOCATION '{self.path(layer, name)}'")
                 if parts:
                     self.spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
-
-
-def season_slice(target: DataFrame, source: DataFrame,
-                 column: str = "season") -> DataFrame:
-    """Rows of ``target`` in the partitions that ``source`` touches."""
-    touched = source.select(column).distinct()
-    return target.join(touched, column, "left_semi")
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def now_literal():
-    return F.current_timestamp()

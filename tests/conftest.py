@@ -1,23 +1,12 @@
-"""Shared fixtures: one local session per test run, test tables, DuckDB."""
+"""Shared fixture: one local session per test run."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
-from collections import Counter
 
 import pytest
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(data_root(), sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pitlane.session import build_session
@@ -30,51 +19,3 @@ def spark():
             tempfile.mkdtemp(prefix="pitlane-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-TABLES = ("circuits", "races", "constructors", "drivers", "race_results",
-          "sprint_results", "nationality_regions", "landing_files",
-          "batch_control", "batch_events")
-
-
-def duck(sf: str = "sf0.01"):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM "
-                    f"'{sf_dir(sf)}/{t}.parquet'")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
-    return v
-
-
-def rows_of_spark(df):
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
-
-
-def rows_of_duck(con, sql):
-    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
-
-
-def assert_same_rows(df, con, sql):
-    got, want = rows_of_spark(df), rows_of_duck(con, sql)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import sf_dir
+from support import sf_dir
 from pitlane import jobs
 from pitlane.plans import models
 
@@ -217,3 +217,38 @@ def test_replay_season_is_a_plain_function():
                                "peak_rating": [np.nan] * 3}))
     got = dict(zip(out.driver_id, out.rating))
     assert got["a"] == pytest.approx(1516.0) and got["b"] == pytest.approx(1484.0)
+
+
+@pytest.mark.parametrize("sf", SETS)
+def test_title_decider_matches_a_session_by_session_replay(spark, sf):
+    fact = _pdf(jobs.fact_session_result(spark, sf_dir(sf)))
+    known = set(_pdf(jobs.dim_drivers(spark, sf_dir(sf))).driver_id.dropna())
+    fact = fact.assign(pts=fact.points.astype(float).fillna(0.0),
+                       seq=np.where(fact.session_type == "SPRINTS", 0, 1))
+    want = {}
+    for season, g in fact.groupby("season"):
+        sessions = (g.groupby(["round", "seq", "session_type"], as_index=False).pts.max()
+                     .sort_values(["round", "seq"]).reset_index(drop=True))
+        mine = g[g.driver_id.isin(known)]
+        finals = mine.groupby("driver_id").pts.sum()
+        champ = sorted(finals.index, key=lambda d: (-finals[d], d))[0] if len(finals) else None
+        totals = {}
+        for i, s in sessions.iterrows():
+            rows = mine[(mine["round"] == s["round"]) & (mine.session_type == s.session_type)]
+            for d, p in rows.groupby("driver_id").pts.sum().items():
+                totals[d] = totals.get(d, 0.0) + p
+            available = sessions.pts[i + 1:].sum()
+            rival = max([v for d, v in totals.items() if d != champ], default=0.0)
+            lead = totals.get(champ, 0.0) - rival
+            if lead > available or i == len(sessions) - 1:
+                want[season] = (int(s["round"]), s.session_type, champ, lead, available,
+                                len(sessions))
+                break
+    got = {r.season: (r.round, r.session_type, r.champion_id, r.lead_points,
+                      r.points_available, r.sessions)
+           for r in jobs.title_decider_round(spark, sf_dir(sf)).collect()}
+    assert got.keys() == want.keys()
+    for season in want:
+        g, w = got[season], want[season]
+        assert g[:3] == w[:3] and g[5] == w[5], (season, g, w)
+        assert g[3] == pytest.approx(w[3]) and g[4] == pytest.approx(w[4])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from support import sf_dir
 from pitlane import jobs
 from pitlane.plans.ledger import Ledger, next_batch
 from pitlane.session import fresh_folder

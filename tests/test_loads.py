@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from support import sf_dir
 from pitlane import jobs
 from pitlane.plans import silver
 from pitlane.plans.entities import SILVER_COLUMNS

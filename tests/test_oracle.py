@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck, sf_dir
+from support import assert_same_rows, duck, sf_dir
 from pitlane import jobs
 
 SQL_DIR = os.path.join(os.path.dirname(jobs.__file__), "plans", "sql")

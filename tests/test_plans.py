@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from support import sf_dir
 from pitlane import jobs
 from pitlane.session import fresh_folder
 from pitlane.sources.lakehouse import Lakehouse
@@ -23,7 +23,7 @@ def _formatted(df) -> str:
 
 
 def test_dedup_is_cut_before_the_shuffle(spark):
-    plan = _formatted(jobs.silver_results(spark, sf_dir("sf0.001")))
+    plan = _formatted(jobs.model(spark, sf_dir("sf0.001")).results)
     assert "WindowGroupLimit" in plan
     partial = plan.index("WindowGroupLimit")
     assert partial < plan.rindex("Exchange")

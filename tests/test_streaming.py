@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from conftest import sf_dir
+from support import sf_dir
 from pitlane import jobs
 from pitlane.session import fresh_folder
 from pitlane.sources.lakehouse import Lakehouse
