@@ -211,7 +211,8 @@ def points_share_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 def greatness_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Era-neutral career score and rank of drivers with 10+ race starts."""
     m = model(spark, data_dir)
-    return analytics.greatness_score(m.fact, _driver_table(m), m.dim_drivers)
+    return analytics.greatness_score(m.fact, _driver_table(m), m.dim_drivers,
+                                     store=_lakehouse(spark, "greatness"))
 
 
 def circuit_winners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,13 +84,18 @@ def points_share_by_season(standings: DataFrame) -> DataFrame:
 
 
 def greatness_score(fact: DataFrame, standings: DataFrame, drivers: DataFrame,
-                    min_race_rows: int = 10) -> DataFrame:
+                    min_race_rows: int = 10, store=None) -> DataFrame:
     """Era-neutral career score.
 
     Rates cancel season length and the ratio to the season's best points
     cancels the points scale: score = mean of RACE win rate, RACE podium
     rate, titles per season entered and mean season points over the season
     top.  Drivers below ``min_race_rows`` RACE rows are not scored.
+
+    The global rank range-partitions the scores, which samples its input
+    first; with a ``store`` (a :class:`Lakehouse`) the scores (one row per
+    driver) are written once and ranked from the stored table, so the
+    upstream plan runs once.
     """
     races = (fact.where(F.col("session_type") == RACE)
                  .join(drivers.select("driver_id"), "driver_id", "left_semi")
@@ -115,6 +120,9 @@ def greatness_score(fact: DataFrame, standings: DataFrame, drivers: DataFrame,
     scored = scored.withColumn("score", 0.25 * (
         F.col("win_rate") + F.col("podium_rate") + F.col("title_rate")
         + F.col("points_ratio")))
+    if store is not None:
+        store.write(scored, "gold", "greatness_scores")
+        scored = store.read("gold", "greatness_scores")
     return global_rank(scored, "score", "greatness_rank")
 
 
