@@ -653,3 +653,14 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe.full_refresh()
     return pipe.quality_report().select("table_name", "stage", "check",
                                         "column_name", "value")
+
+
+def pole_to_win_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of starts from grid slot 1 that each driver converted to wins."""
+    m = model(spark, data_dir)
+    return analytics.pole_to_win_conversion(m.race_fact, m.dim_drivers)
+
+
+def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points over each driver's last five race entries, entry by entry."""
+    return analytics.rolling_form(model(spark, data_dir).race_fact)

@@ -433,3 +433,42 @@ def title_decider_round(fact: DataFrame, drivers: DataFrame) -> DataFrame:
     return first.select("season", "round", "session_type",
                         F.col("_champ").alias("champion_id"), "lead_points",
                         "points_available", "sessions")
+
+
+# -- form ------------------------------------------------------------------------
+
+def pole_to_win_conversion(race_fact: DataFrame, drivers: DataFrame) -> DataFrame:
+    """How often each driver turned a start from grid slot 1 into a race win.
+
+    Per driver with at least one start from grid 1: poles, wins_from_pole
+    and conversion = wins_from_pole / poles; driver_name from the driver
+    dimension (NULL when unknown).  One aggregation over RACE rows.
+    """
+    poles = (race_fact.where(F.col("driver_id").isNotNull() & (F.col("grid") == 1))
+                      .groupBy("driver_id").agg(
+                          F.count(F.lit(1)).alias("poles"),
+                          F.count_if(_win()).alias("wins_from_pole")))
+    return (poles.join(drivers.select("driver_id", "driver_name"), "driver_id", "left")
+                 .select("driver_id", "driver_name", "poles", "wins_from_pole",
+                         (F.col("wins_from_pole") / F.col("poles")).alias("conversion")))
+
+
+def rolling_form(race_fact: DataFrame, entries: int = 5) -> DataFrame:
+    """Points over each driver's last ``entries`` race entries.
+
+    One row per driver and race entry (a driver with two cars in a race
+    counts the race once, summing its points): ``form_points`` sums points
+    (NULL as 0) over this entry and the previous ``entries - 1`` ones, in
+    season and round order; ``form_entries`` is how many entries that window
+    holds.  The window is per driver over one row per race, so its size is
+    bounded by the races a driver entered.
+    """
+    races = (race_fact.where(F.col("driver_id").isNotNull())
+                      .groupBy("driver_id", "season", "round")
+                      .agg(F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0)))
+                            .alias("points")))
+    last = (Window.partitionBy("driver_id").orderBy("season", "round")
+                  .rowsBetween(-(entries - 1), Window.currentRow))
+    return races.select("driver_id", "season", "round", "points",
+                        F.sum("points").over(last).alias("form_points"),
+                        F.count(F.lit(1)).over(last).alias("form_entries"))

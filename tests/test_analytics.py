@@ -252,3 +252,32 @@ def test_title_decider_matches_a_session_by_session_replay(spark, sf):
         g, w = got[season], want[season]
         assert g[:3] == w[:3] and g[5] == w[5], (season, g, w)
         assert g[3] == pytest.approx(w[3]) and g[4] == pytest.approx(w[4])
+
+
+@pytest.mark.parametrize("sf", SETS)
+def test_pole_to_win_conversion(spark, sf):
+    races = _races(spark, sf)
+    poles = races[races.driver_id.notna() & races.grid.eq(1)]
+    names = _pdf(jobs.dim_drivers(spark, sf_dir(sf))).set_index("driver_id").driver_name
+    want = {}
+    for d, g in poles.groupby("driver_id"):
+        wins = int(g.position.eq(1).sum())
+        want[d] = (names.get(d), len(g), wins, wins / len(g))
+    got = {r.driver_id: (r.driver_name, r.poles, r.wins_from_pole, r.conversion)
+           for r in jobs.pole_to_win_conversion(spark, sf_dir(sf)).collect()}
+    assert got == want
+
+
+def test_rolling_form(spark):
+    races = _races(spark, "odd")
+    rows = races[races.driver_id.notna()].assign(p=lambda x: x.points.astype(float).fillna(0.0))
+    per = rows.groupby(["driver_id", "season", "round"], as_index=False).p.sum()
+    per = per.sort_values(["driver_id", "season", "round"])
+    per["form"] = per.groupby("driver_id").p.transform(lambda s: s.rolling(5, min_periods=1).sum())
+    per["n"] = per.groupby("driver_id").p.transform(lambda s: s.rolling(5, min_periods=1).count())
+    want = {(r.driver_id, r.season, r.round): (r.form, int(r.n)) for r in per.itertuples()}
+    got = {(r.driver_id, r.season, r.round): (r.form_points, r.form_entries)
+           for r in jobs.rolling_form(spark, sf_dir("odd")).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == pytest.approx(want[k][0]) and got[k][1] == want[k][1]

@@ -59,3 +59,18 @@ def test_event_log_appends_only(spark):
     rows = log.collect()
     assert len(rows) == 12
     assert sum(1 for r in rows if r.batch_id == 202509) == 2
+
+
+def test_environment_setup_is_idempotent_and_keeps_rows(spark):
+    from pitlane.plans.setup import ensure_environment
+    lh = Lakehouse(spark, fresh_folder(spark, "test-setup"))
+    first = ensure_environment(lh)
+    assert all(first.values()) and len(first) == 19
+    book = Ledger(lh)
+    book.begin("2025-01")
+    second = ensure_environment(lh)
+    assert not any(second.values())
+    assert [r.batch_id for r in book.read().collect()] == ["2025-01"]
+    assert spark.table("control.batch_control").count() == 1
+    fact_cols = spark.table("gold.fact_session_result").columns
+    assert fact_cols[-1] == "season" and "is_win" in fact_cols
