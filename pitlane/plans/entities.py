@@ -27,7 +27,8 @@ class Entity:
     renames     landing name -> silver name
     title_cased silver columns passed through ``title_case``
     prefer_late columns preferred descending after ``batch_id`` on key ties
-    partition   silver partition columns (used only for the large tables)
+    partition   silver partition columns (large tables: season and a hash
+                bucket of the result key, see :mod:`pitlane.plans.loads`)
     """
 
     name: str
@@ -86,13 +87,13 @@ DRIVERS = Entity(
 RESULTS = Entity(
     "race_results", "results", schemas.RESULTS, "jsonl", "results/*",
     keys=_RESULT_KEYS, required=("season", "round"), renames=_RESULT_RENAMES,
-    title_cased=("race_name",), partition=("season",))
+    title_cased=("race_name",), partition=("season", "key_bucket"))
 
 SPRINTS = Entity(
     "sprint_results", "sprints", schemas.SPRINTS, "json_multiline",
     "sprints/*", keys=_RESULT_KEYS, required=("season", "round"),
     renames=_RESULT_RENAMES, title_cased=("race_name",),
-    prefer_late=("date",), partition=("season",))
+    prefer_late=("date",), partition=("season", "key_bucket"))
 
 ENTITIES: dict[str, Entity] = {e.name: e for e in (
     CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS, SPRINTS)}

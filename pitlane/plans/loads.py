@@ -17,8 +17,13 @@ The incremental load of batch ``b``:
    circuit changed, removing races that lost their circuit;
 5. closes ``b`` only after gold is written.
 
-Results, sprints and the fact are partitioned by ``season``; a batch only
-rewrites the seasons it touches.  Replaying a batch, or loading batches in
+Results, sprints and the fact are partitioned by ``season`` and by
+``key_bucket``, a hash of (driver, constructor, round) into a fixed number of
+buckets.  A batch rewrites only the (season, bucket) partitions its keys fall
+in, so a late correction to an old race rewrites a small slice of a season
+rather than the season, while the number of partitions stays fixed however
+many races the data holds.  Choose ``key_buckets`` so a partition holds a
+few hundred megabytes at the expected size.  Replaying a batch, or loading batches in
 another order, leaves the same business rows as a full refresh over the
 same landing rows.
 """
@@ -44,6 +49,25 @@ ALL_ENTITIES = ("circuits", "races", "constructors", "drivers", "race_results",
                 "sprint_results")
 AUDIT = ["created_timestamp", "updated_timestamp"]
 GOLD = "gold"
+BUCKET = "key_bucket"
+# Columns hashed into the bucket: shared by silver results, sprints and the
+# fact, so a silver change and its fact row land in the same partition.
+BUCKET_COLUMNS = ("driver_id", "constructor_id", "round")
+FACT_PARTITION = ["season", BUCKET]
+
+
+def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """Add ``key_bucket`` = hash of the result key modulo ``buckets``."""
+    hashed = F.xxhash64(*[F.col(c) for c in BUCKET_COLUMNS])
+    return df.withColumn(BUCKET, F.pmod(hashed, F.lit(buckets)).cast("int"))
+
+
+def parts_predicate(parts: dict[int, list[int]]):
+    """Filter on the touched (season, bucket) partitions; prunes statically."""
+    cond = F.lit(False)
+    for season, buckets in sorted(parts.items()):
+        cond = cond | ((F.col("season") == season) & F.col(BUCKET).isin(sorted(buckets)))
+    return cond
 
 
 class Pipeline:
@@ -56,7 +80,7 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, landing, lakehouse: Lakehouse,
                  entities: Iterable[str] = ALL_ENTITIES, build_gold: bool = True,
-                 clock=None, report: bool = False):
+                 clock=None, report: bool = False, key_buckets: int = 8):
         self.spark = spark
         self.landing = landing
         self.lh = lakehouse
@@ -67,6 +91,7 @@ class Pipeline:
         self._names = {e.name for e in self.entities}
         self._lookup_written = False
         self.report = report
+        self.key_buckets = key_buckets
 
     def _now(self):
         return F.lit(self.clock()).cast("timestamp")
@@ -94,7 +119,7 @@ class Pipeline:
             rows = self.landing.read_with_lineage(e.name, now=now)
             self.lh.write(rows, "bronze", e.name, partition_by=["batch_id"])
         for e in self.entities:
-            cleaned = add_audit_stamps(silver.clean(e, self.bronze(e.name)), now)
+            cleaned = self._bucketed(e, add_audit_stamps(silver.clean(e, self.bronze(e.name)), now))
             self.lh.write(cleaned, "silver", e.silver, partition_by=e.partition)
             if self.report:
                 self.write_quality_report(e, now)
@@ -123,8 +148,8 @@ class Pipeline:
         if {"race_results", "sprint_results"} <= self._names:
             fact = gold.fact_session_result(s["race_results"].drop(*AUDIT),
                                             s["sprint_results"].drop(*AUDIT))
-            self.lh.write(add_audit_stamps(fact, now), GOLD, "fact_session_result",
-                          partition_by=["season"])
+            fact = with_bucket(add_audit_stamps(fact, now), self.key_buckets)
+            self.lh.write(fact, GOLD, "fact_session_result", partition_by=FACT_PARTITION)
 
     def write_quality_report(self, entity: Entity, now) -> None:
         """Store NULL counts and duplicate keys before and after cleaning
@@ -183,77 +208,80 @@ class Pipeline:
     def merge_silver(self, entity: Entity, rows: DataFrame, now) -> list | None:
         """Clean ``rows`` and upsert them into the entity's silver table.
 
-        Returns the seasons touched (``[]`` when the rows hold nothing for
-        the entity; None for unpartitioned tables with rows).
+        Returns the touched partitions as ``{season: buckets}`` (``{}`` when
+        the rows hold nothing for the entity; None for unpartitioned tables
+        with rows).
         """
         src = silver.clean(entity, rows)
         stats = self._batch_stats({entity.name: src})[entity.name]
         return self._merge_clean(entity, src, stats, now)
 
+    def _bucketed(self, entity: Entity, df: DataFrame) -> DataFrame:
+        return with_bucket(df, self.key_buckets) if BUCKET in entity.partition else df
+
     def _merge_clean(self, entity: Entity, src: DataFrame, stats: dict,
-                     now) -> list | None:
+                     now) -> dict | None:
         keys = entity.silver_keys
+        src = self._bucketed(entity, src)
         if stats["rows"] == 0:
             if not self.lh.exists("silver", entity.silver):
                 # A typed empty table, so later layers can always read it.
                 self.lh.write(add_audit_stamps(src, now), "silver", entity.silver,
                               partition_by=entity.partition)
-            return []
+            return {}
         if stats["max_per_key"] > 1:
             raise DuplicateSourceKeys(
                 f"{entity.name}: the incoming rows hold two rows for one key")
         target = self.silver_table(entity)
-        seasons = stats["seasons"]
+        parts = stats["parts"]
         if target is None:
             self.lh.write(add_audit_stamps(src, now), "silver", entity.silver,
                           partition_by=entity.partition)
-            return seasons if entity.partition else None
+            return parts if entity.partition else None
         if entity.partition:
-            slice_ = target.where(F.col("season").isin(seasons))
+            slice_ = target.where(parts_predicate(parts))
             merged = upsert(slice_, src, keys, version="batch_id", now=now)
             self.lh.overwrite_partitions(merged, "silver", entity.silver,
                                          entity.partition)
-            return seasons
+            return parts
         merged = upsert(target, src, keys, version="batch_id", now=now)
         self.lh.write(merged, "silver", entity.silver, staged=True)
         return None
 
     def _batch_stats(self, sources: dict[str, DataFrame]) -> dict[str, dict]:
-        """Rows, largest key group and touched seasons of each entity's
-        incoming rows, for all entities in one Spark job.
+        """Rows, largest key group and touched (season, bucket) partitions of
+        each entity's incoming rows, for all entities in one Spark job.
 
-        The result has one row per entity and season: bounded by the number
-        of seasons.
+        The result has one row per entity and partition: bounded by seasons
+        times buckets.
         """
-        parts = []
+        parts_out = []
         for name, src in sources.items():
             e = ENTITIES[name]
-            season = (F.col("season") if e.partition else F.lit(None)).cast("int")
-            per_key = src.groupBy(*e.silver_keys).agg(
-                F.count(F.lit(1)).alias("n"),
-                F.first(season).alias("season") if "season" not in e.silver_keys
-                else F.lit(None).cast("int").alias("_unused"))
-            if "season" in e.silver_keys:
-                per_key = per_key.drop("_unused")
-            parts.append(per_key.groupBy(F.col("season").cast("int").alias("season"))
-                                .agg(F.sum("n").alias("rows"), F.max("n").alias("top"))
-                                .select(F.lit(name).alias("entity"), "season",
-                                        "rows", "top"))
-        union = parts[0]
-        for part in parts[1:]:
+            src = self._bucketed(e, src)
+            if e.partition:
+                season, bucket = F.col("season").cast("int"), F.col(BUCKET)
+            else:
+                season = bucket = F.lit(None).cast("int")
+            per_key = (src.withColumns({"_season": season, "_bucket": bucket})
+                          .groupBy(*e.silver_keys, "_season", "_bucket")
+                          .agg(F.count(F.lit(1)).alias("n")))
+            parts_out.append(per_key.groupBy("_season", "_bucket")
+                                    .agg(F.sum("n").alias("rows"), F.max("n").alias("top"))
+                                    .select(F.lit(name).alias("entity"), "_season",
+                                            "_bucket", "rows", "top"))
+        union = parts_out[0]
+        for part in parts_out[1:]:
             union = union.unionByName(part)
         stats = {name: {"rows": 0, "max_per_key": 0,
-                        "seasons": [] if ENTITIES[name].partition else None}
+                        "parts": {} if ENTITIES[name].partition else None}
                  for name in sources}
         for row in union.collect():
             s = stats[row["entity"]]
             s["rows"] += row["rows"]
             s["max_per_key"] = max(s["max_per_key"], row["top"])
-            if s["seasons"] is not None and row["season"] is not None:
-                s["seasons"].append(row["season"])
-        for s in stats.values():
-            if s["seasons"] is not None:
-                s["seasons"].sort()
+            if s["parts"] is not None and row["_season"] is not None:
+                s["parts"].setdefault(row["_season"], set()).add(row["_bucket"])
         return stats
 
     def merge_gold(self, batch_id: str, touched: dict, now) -> None:
@@ -266,7 +294,7 @@ class Pipeline:
         lookup = self.lh.read(GOLD, "ref_nationality_region")
         changed = {e.name: self.lh.read("silver", e.silver)
                    .where(F.col("batch_id") == batch_id) for e in self.entities
-                   if not e.partition and touched.get(e.name) != []}
+                   if not e.partition and touched.get(e.name) != {}}
         if {"races", "circuits"} <= self._names and (
                 "races" in changed or "circuits" in changed):
             none = self.lh.read("silver", "races").limit(0)
@@ -281,32 +309,29 @@ class Pipeline:
             self._upsert_gold(gold.dim_drivers(changed["drivers"], lookup),
                               "dim_drivers", ["driver_id"], now)
         if {"race_results", "sprint_results"} <= self._names:
-            seasons = sorted(set(touched.get("race_results") or [])
-                             | set(touched.get("sprint_results") or []))
-            if seasons:
-                parts = []
-                for name in ("race_results", "sprint_results"):
-                    e = ENTITIES[name]
-                    rows = (self.lh.read("silver", e.silver)
-                                .where(F.col("season").isin(seasons)
-                                       & (F.col("batch_id") == batch_id))
-                                .select(*SILVER_COLUMNS[name]))
-                    parts.append(rows)
-                fact = gold.fact_session_result(*parts)
+            parts: dict[int, set] = {}
+            for name in ("race_results", "sprint_results"):
+                for season, buckets in (touched.get(name) or {}).items():
+                    parts.setdefault(season, set()).update(buckets)
+            if parts:
+                where = parts_predicate(parts) & (F.col("batch_id") == batch_id)
+                frames = [self.lh.read("silver", ENTITIES[name].silver).where(where)
+                              .select(*SILVER_COLUMNS[name])
+                          for name in ("race_results", "sprint_results")]
+                fact = with_bucket(gold.fact_session_result(*frames), self.key_buckets)
                 self._upsert_gold(fact, "fact_session_result", gold.FACT_KEYS, now,
-                                  partition="season", seasons=seasons)
+                                  parts=parts)
 
     def _upsert_gold(self, src: DataFrame, name: str, keys: list[str], now,
-                     partition: str | None = None, seasons=None) -> None:
+                     parts: dict | None = None) -> None:
         target = self.lh.read_or_none(GOLD, name)
         if target is None:
             self.lh.write(add_audit_stamps(src, now), GOLD, name,
-                          partition_by=[partition] if partition else ())
+                          partition_by=FACT_PARTITION if parts is not None else ())
             return
-        if partition:
-            merged = upsert(target.where(F.col(partition).isin(seasons)), src, keys,
-                            now=now)
-            self.lh.overwrite_partitions(merged, GOLD, name, [partition])
+        if parts is not None:
+            merged = upsert(target.where(parts_predicate(parts)), src, keys, now=now)
+            self.lh.overwrite_partitions(merged, GOLD, name, FACT_PARTITION)
         else:
             self.lh.write(upsert(target, src, keys, now=now), GOLD, name, staged=True)
 
@@ -351,7 +376,7 @@ class Pipeline:
         e = ENTITIES[entity_name]
         now = self._now()
         retained = self.bronze(e.name).where(F.col("batch_id") <= batch_id)
-        restored = add_audit_stamps(silver.clean(e, retained), now)
+        restored = self._bucketed(e, add_audit_stamps(silver.clean(e, retained), now))
         self.lh.write(restored, "silver", e.silver, partition_by=e.partition,
                       staged=True)
         if self.build_gold and e.name in ("race_results", "sprint_results") \
@@ -359,9 +384,9 @@ class Pipeline:
             kind = gold.RACE if e.name == "race_results" else gold.SPRINT
             fact = self.lh.read(GOLD, "fact_session_result")
             others = fact.where(F.col("session_type") != kind)
-            rebuilt = add_audit_stamps(gold.outcome_flags(gold.session_rows(
+            rebuilt = with_bucket(add_audit_stamps(gold.outcome_flags(gold.session_rows(
                 self.lh.read("silver", e.silver).select(*SILVER_COLUMNS[e.name]),
-                kind)).select(*gold.FACT_COLUMNS), now)
+                kind)).select(*gold.FACT_COLUMNS), now), self.key_buckets)
             self.lh.write(others.unionByName(rebuilt), GOLD, "fact_session_result",
-                          partition_by=["season"], staged=True)
+                          partition_by=FACT_PARTITION, staged=True)
         return self.lh.read("silver", e.silver)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pitlane.operators.upsert import add_audit_stamps
 from pitlane.plans import gold, silver
 from pitlane.plans.entities import ENTITIES
+from pitlane.plans.loads import BUCKET, FACT_PARTITION, with_bucket
 from pitlane.sources import schemas
 from pitlane.sources.lakehouse import Lakehouse
 from pitlane.sources.readers import with_lineage
@@ -34,6 +35,8 @@ def table_schemas(spark) -> dict[tuple[str, str], tuple[T.StructType, list[str]]
                                       "data_source": F.lit(None).cast("string")})
         out[("bronze", name)] = (bronze.schema, ["batch_id"])
         cleaned = add_audit_stamps(silver.clean(e, bronze), stamp)
+        if BUCKET in e.partition:
+            cleaned = with_bucket(cleaned, 1)
         out[("silver", e.silver)] = (cleaned.schema, list(e.partition))
     regions = spark.createDataFrame([], schemas.NATIONALITY_REGIONS)
     lookup = gold.nationality_region_lookup(regions)
@@ -44,8 +47,8 @@ def table_schemas(spark) -> dict[tuple[str, str], tuple[T.StructType, list[str]]
                      ("dim_drivers", gold.dim_drivers(s["drivers"], lookup))):
         out[("gold", name)] = (add_audit_stamps(df, stamp).schema, [])
     fact = gold.fact_session_result(s["race_results"], s["sprint_results"])
-    out[("gold", "fact_session_result")] = (add_audit_stamps(fact, stamp).schema,
-                                           ["season"])
+    out[("gold", "fact_session_result")] = (
+        with_bucket(add_audit_stamps(fact, stamp), 1).schema, FACT_PARTITION)
     out[("control", "batch_control")] = (schemas.BATCH_CONTROL, [])
     out[("control", "batch_events")] = (schemas.BATCH_EVENTS, [])
     return out

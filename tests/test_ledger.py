@@ -73,4 +73,4 @@ def test_environment_setup_is_idempotent_and_keeps_rows(spark):
     assert [r.batch_id for r in book.read().collect()] == ["2025-01"]
     assert spark.table("control.batch_control").count() == 1
     fact_cols = spark.table("gold.fact_session_result").columns
-    assert fact_cols[-1] == "season" and "is_win" in fact_cols
+    assert fact_cols[-2:] == ["season", "key_bucket"] and "is_win" in fact_cols
