@@ -22,8 +22,9 @@ Results, sprints and the fact are partitioned by ``season`` and by
 buckets.  A batch rewrites only the (season, bucket) partitions its keys fall
 in, so a late correction to an old race rewrites a small slice of a season
 rather than the season, while the number of partitions stays fixed however
-many races the data holds.  Choose ``key_buckets`` so a partition holds a
-few hundred megabytes at the expected size.  Replaying a batch, or loading batches in
+many races the data holds.  The bucket count is chosen once per lakehouse
+from the size of the results feed (about 128 MB per partition) and kept in
+``control.table_layout``.  Replaying a batch, or loading batches in
 another order, leaves the same business rows as a full refresh over the
 same landing rows.
 """
@@ -62,6 +63,17 @@ def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(hashed, F.lit(buckets)).cast("int"))
 
 
+def choose_key_buckets(total_bytes: int, seasons: int = 80,
+                       target_bytes: int = 128 << 20, cap: int = 4096) -> int:
+    """Buckets per season so one (season, bucket) partition holds about
+    ``target_bytes`` of results: a power of two between 1 and ``cap``."""
+    per_season = total_bytes / max(seasons, 1)
+    n = 1
+    while n < cap and per_season / n > target_bytes:
+        n *= 2
+    return n
+
+
 def parts_predicate(parts: dict[int, list[int]]):
     """Filter on the touched (season, bucket) partitions; prunes statically."""
     cond = F.lit(False)
@@ -80,7 +92,7 @@ class Pipeline:
 
     def __init__(self, spark: SparkSession, landing, lakehouse: Lakehouse,
                  entities: Iterable[str] = ALL_ENTITIES, build_gold: bool = True,
-                 clock=None, report: bool = False, key_buckets: int = 8):
+                 clock=None, report: bool = False, key_buckets: int | None = None):
         self.spark = spark
         self.landing = landing
         self.lh = lakehouse
@@ -91,11 +103,40 @@ class Pipeline:
         self._names = {e.name for e in self.entities}
         self._lookup_written = False
         self.report = report
-        self.key_buckets = key_buckets
+        self._key_buckets = key_buckets
 
     def _now(self):
         return F.lit(self.clock()).cast("timestamp")
 
+    @property
+    def key_buckets(self) -> int:
+        """Hash buckets per season of the large tables.
+
+        Fixed for the life of a lakehouse: chosen once (explicitly, or from
+        the size of the results feed) and kept in ``control.table_layout``,
+        which later runs read back, so partitions never change meaning.
+        """
+        if self._key_buckets is None or not hasattr(self, "_layout_checked"):
+            self._layout_checked = True
+            layout = self.lh.read_or_none("control", "table_layout")
+            stored = None
+            if layout is not None:
+                row = layout.where(F.col("name") == "key_buckets").first()
+                stored = int(row["value"]) if row is not None else None
+            if stored is not None:
+                if self._key_buckets is not None and self._key_buckets != stored:
+                    raise ValueError(f"this lakehouse uses {stored} key buckets, "
+                                     f"not {self._key_buckets}")
+                self._key_buckets = stored
+            else:
+                if self._key_buckets is None:
+                    self._key_buckets = choose_key_buckets(
+                        self.landing.size_bytes("race_results"))
+                self.lh.write(self.spark.createDataFrame(
+                    [("key_buckets", str(self._key_buckets))],
+                    "name string, value string"), "control", "table_layout")
+        return self._key_buckets
+
     # -- reads of stored tables ------------------------------------------------
     def bronze(self, name: str) -> DataFrame:
         return self.lh.read("bronze", name)

@@ -92,6 +92,16 @@ LANDING_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files below ``path`` (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def spread_scan(df: DataFrame, path: str, min_bytes: int = 1 << 20) -> DataFrame:
     """Spread a scan that yields fewer splits than the session has cores.
 
@@ -105,10 +115,7 @@ def spread_scan(df: DataFrame, path: str, min_bytes: int = 1 << 20) -> DataFrame
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getContentSummary(hpath).getLength() < min_bytes:
+    if path_bytes(spark, path) < min_bytes:
         return df
     return df.repartition(target)
 
@@ -135,6 +142,10 @@ class LandingTables:
                           now=None) -> DataFrame:
         return with_lineage(self.read(name, batch_id), now)
 
+    def size_bytes(self, name: str) -> int:
+        """Size of one landing table."""
+        return path_bytes(self.spark, f"{self.data_dir}/{name}.parquet")
+
     def listing(self) -> DataFrame:
         """The listing of landing files: ``path, size_bytes, modified_at``."""
         return self.read("landing_files")
@@ -178,3 +189,7 @@ class LandingFiles:
     def read_with_lineage(self, name: str, batch_id: str | None = None,
                           now=None) -> DataFrame:
         return with_lineage(self.read(name, batch_id), now)
+
+    def size_bytes(self, name: str) -> int:
+        """Size of the whole landing area (an upper bound for one feed)."""
+        return path_bytes(self.spark, self.root)

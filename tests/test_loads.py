@@ -67,3 +67,18 @@ def test_resume_after_crash_completes_everything(spark):
 def test_dim_races_incremental_equals_full(spark):
     got = jobs.dim_races_incremental(spark, sf_dir(SMALL))
     assert _bag(got) == _bag(jobs.dim_races(spark, sf_dir(SMALL)))
+
+
+def test_key_bucket_layout_is_chosen_once(spark):
+    import pytest
+    from pitlane.plans.loads import Pipeline, choose_key_buckets
+    from pitlane.session import fresh_folder
+    from pitlane.sources.lakehouse import Lakehouse
+    assert choose_key_buckets(5_000_000) == 1
+    assert choose_key_buckets(10 ** 14) == 4096
+    lh = Lakehouse(spark, fresh_folder(spark, "test-layout"))
+    landing = LandingTables(spark, sf_dir(SMALL))
+    assert Pipeline(spark, landing, lh, key_buckets=4).key_buckets == 4
+    assert Pipeline(spark, landing, lh).key_buckets == 4
+    with pytest.raises(ValueError):
+        _ = Pipeline(spark, landing, lh, key_buckets=2).key_buckets
