@@ -100,7 +100,7 @@ class Mixer:
             gate = i * (ORDERS + 1) + known
             yield i, bit, opinions, gate, np.clip((opinions * self.weights[gate]).sum(axis=1), -8, 8)
 
-    def learn(self, grams: np.ndarray, times: np.ndarray, rate: float = 0.02, batch: int = 4096) -> None:
+    def learn(self, grams: np.ndarray, times: np.ndarray, rate: float = 0.4, batch: int = 4096) -> None:
         """One online step for each batch of counted grams."""
         for at in range(0, len(grams), batch):
             share = times[at:at + batch].astype(float)
