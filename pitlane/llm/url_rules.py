@@ -65,6 +65,19 @@ def mine_rules(labelled: DataFrame, least_support: float = 0.01, least_confidenc
                     F.substring_index(verdict, " ", -1).alias("verdict"), "confidence", "support"))
 
 
+def prune_rules(rules: DataFrame) -> DataFrame:
+    """Rules without those that never decide: if fewer of its tokens already make
+    a rule at least as sure, that one applies wherever the longer does, and wins.
+    The shorter rule is found through its first token."""
+    longer = rules.select(F.col("tokens").alias("all"), F.col("confidence").alias("sure"),
+                          F.explode("tokens").alias("token"))
+    beaten = (rules.withColumn("token", F.col("tokens")[0]).join(longer, "token")
+              .where((F.size("tokens") < F.size("all")) & (F.col("confidence") >= F.col("sure"))
+                     & (F.size(F.array_except("tokens", "all")) == 0))
+              .select(F.col("all").alias("tokens")).distinct())
+    return rules.join(beaten, "tokens", "left_anti")
+
+
 def match_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """(key, verdict) for rows of ``key`` and ``tokens`` that hold all tokens of
     a rule: the surest one decides, then the more frequent, the one of fewer
@@ -94,7 +107,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                   .withColumn("stated", _stated(rules, F.col("host"), F.col("path"))), "urls")
     tokens = url_tokens(F.col("host"), F.col("path"), F.col("url"))
     labelled = rows.where("stated is not null").select(tokens.alias("tokens"), F.col("stated.verdict").alias("verdict"))
-    mined = stored(mine_rules(labelled, least_support, least_confidence), "url-rules")
+    mined = stored(prune_rules(stored(mine_rules(labelled, least_support, least_confidence), "mined")), "url-rules")
     open_urls = (rows.where("stated is null and url is not null").select("url", tokens.alias("tokens"))
                  .distinct().select(F.col("url").alias("key"), "tokens"))
     verdicts = match_rules(open_urls, mined).withColumnRenamed("key", "url")
