@@ -152,12 +152,13 @@ def repeated_ranges(docs: DataFrame, width: int) -> DataFrame:
                 .where("n > 1").select(column, F.lit(True).alias(f"{column}_again")))
     # windows of a block can only repeat if what they share does
     judged = stored(blocks.join(repeated("inner"), "inner").join(repeated("outer"), "outer", "left")
-                    .select("doc", "first", "block", "open", F.col("outer_again").isNotNull().alias("all")), "judged")
-    spans = (judged.where("open and all").join(cut.select("doc", "first", "last", "anchor"), ["doc", "first"])
+                    .select("doc", "first", "block", "open", "inner", F.col("outer_again").isNotNull().alias("all")), "judged")
+    spans = (judged.where("open and `all`").join(cut.select("doc", "first", "last", "anchor"), ["doc", "first"])
              .select("doc", F.greatest("first", F.expr(f"anchor - block * {BLOCK} - {BLOCK - 1}")).alias("start"),
                      (F.least("last", F.expr(f"anchor - block * {BLOCK}")) + width).alias("end")))
-    # blocks settled in one stretch may still be the partner of an open one
-    unsure = judged.groupBy("doc", "first").agg(F.collect_list("block").alias("blocks"))
+    # a settled block goes on only as the possible partner of an open one
+    wanted = judged.where("open and not `all`").select("inner").distinct()
+    unsure = judged.join(wanted, "inner", "left_semi").groupBy("doc", "first").agg(F.collect_list("block").alias("blocks"))
     windows = stored(cut.join(unsure, ["doc", "first"]).select("doc", "first", "last", "anchor", "open", "part", "blocks")
                      .mapInArrow(_windows(width), f"{doc}, open boolean, at int, code long"), "windows")
     again = windows.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("code")
