@@ -8,6 +8,8 @@ tokens.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +17,35 @@ from pyspark.sql import functions as F
 from pitlane.llm.minhash_links import near_duplicate_texts
 from pitlane.llm.passage_removal import remove_repeated_passages
 from pitlane.llm.source_mixing import mix_sources
-from pitlane.llm.stored import stored
+from pitlane.llm.stored import made, remove_made, small_batches, stored
 from pitlane.llm.streaming_bpe import encode_texts
 from pitlane.llm.toxicity import score_texts, train
 
 
+_working: list[str] = []        # tables that the latest stage worked with
+
+
+def _stage(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Remove what the stage before worked with, unless ``docs`` still reads it."""
+    @wraps(step)
+    def run_step(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        remove_made(spark, _working, docs)
+        small_batches(spark)
+        before = set(made)
+        out = step(spark, docs, sf_dir)
+        _working[:] = [path for path in made if path not in before]
+        return out
+    return run_step
+
+
+@_stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half, learned from all labels."""
     labels = spark.read.parquet(os.path.join(sf_dir, "labels.parquet"))
-    return stored(score_texts(docs, train(docs, labels)).where("toxicity < 0.5").select(*docs.columns), "clean")
+    return score_texts(docs, train(docs, labels)).where("toxicity < 0.5").select(*docs.columns)
 
 
+@_stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies.  Rows
     that repeat it are dropped too; rows without id stay."""
@@ -34,24 +54,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return numbered.unionByName(docs.where("doc_id is null"))
 
 
+@_stage
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 400 bytes that occur elsewhere; those
     of which nothing is left go."""
     cut = remove_repeated_passages(docs)
     whole = cut.where("removal.n_removed = 0 or removal.n_removed < removal.n_bytes")
-    return stored(whole.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-                  .select(*docs.columns), "cut")
+    return (whole.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+            .select(*docs.columns))
 
 
+@_stage
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents in the order that keeps every stretch at the target mix."""
     mixed = mix_sources(docs, F.octet_length("text"))
     return mixed.repartitionByRange("mix").sortWithinPartitions("mix").select(*docs.columns)
 
 
+@_stage
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, in the order given."""
-    return stored(encode_texts(docs), "tokens")
+    return encode_texts(docs)
 
 
 STAGES = [("toxicity", drop_toxic), ("near duplicates", drop_near_duplicates),

@@ -150,6 +150,16 @@ class Remembering:
         return out
 
 
+_latest: dict[str, object] = {}
+
+
+def _remembering(model: Mixer) -> Remembering:
+    """One table for all tasks that a Python worker runs with a model."""
+    if _latest.get("model") is not model:
+        _latest.update(model=model, scores=Remembering(model))
+    return _latest["scores"]
+
+
 def _merge(keys: list[np.ndarray], numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
     return distinct, np.bincount(back, weights=np.concatenate(numbers), minlength=len(distinct))
@@ -272,10 +282,10 @@ def _score(shared, parts: int):
     """Rows of two kinds: one per text (place, id, score) and, per group of texts
     and part of the vocabulary, which text has which word how often."""
     def run(batches):
-        score, group = Remembering(shared.value), TaskContext.get().partitionId() << 32
+        score, group = _remembering(shared.value), TaskContext.get().partitionId() << 32
         for batch in batches:
             learned = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-            for chunk in chunks(batch.column("text"), 1 << 23):
+            for chunk in chunks(batch.column("text"), 1 << 22):
                 grams, bounds = byte_grams(chunk)
                 found = np.add.reduceat(score(grams), bounds[:-1])
                 code, at = words(chunk)
@@ -308,26 +318,39 @@ def _score(shared, parts: int):
 
 
 def _word_sums(batches):
-    """Per text: sum of log10(count + 0.1) over its words of one part, and how
-    many were counted; per part: its totals, as a row with place -1."""
+    """For a part of the vocabulary and each group of texts: every text's sum of
+    log10(count + 0.1) over its words, and how many of them were counted.  The
+    part's own totals are a row of group -1."""
     for table in units(batches):
         groups = table.column("group").to_pylist()
         keys, times = _arrays(table, "words", "u8"), _arrays(table, "times", "i4")
         distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
-        every = np.concatenate(times)
-        count = np.bincount(back, weights=np.maximum(0, -every), minlength=len(distinct))
-        yield _packed(group=[-1], place=[-1], logs=[float(count.sum())], known=[int((count > 0).sum())])
+        count = np.bincount(back, weights=np.maximum(0, -np.concatenate(times)), minlength=len(distinct))
+        yield _packed(unit=[-1], logs=[np.array([count.sum()]).tobytes()],
+                      known=[np.array([(count > 0).sum()], dtype=float).tobytes()])
         at = 0
         for group, own, text in zip(groups, times, _arrays(table, "texts", "u4")):
             here = count[back[at:at + len(own)]]
             at += len(own)
             n = np.abs(own)
-            logs = np.bincount(text, weights=n * np.log10(here + 0.1))
-            known = np.bincount(text, weights=n * (here > 0)).astype(np.int64)
-            place = np.unique(text).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(place), group)), pa.array(place), pa.array(logs[place]), pa.array(known[place])],
-                ["group", "place", "logs", "known"])
+            yield _packed(unit=[group], logs=[np.bincount(text, weights=n * np.log10(here + 0.1)).tobytes()],
+                          known=[np.bincount(text, weights=n * (here > 0)).tobytes()])
+
+
+def _text_sums(batches):
+    """Sums over the parts of the vocabulary, a row for each text of a group."""
+    for table in units(batches):
+        found = []
+        for column in ("logs", "known"):
+            parts = _arrays(table, column, "f8")
+            total = np.zeros(max(map(len, parts)))
+            for part in parts:
+                total[:len(part)] += part
+            found.append(total)
+        n = len(found[0])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(n, table.column("unit")[0].as_py())), pa.array(np.arange(n)), pa.array(found[0]),
+             pa.array(np.rint(found[1]).astype(np.int64))], ["group", "place", "logs", "n_known"])
 
 
 def likelihoods(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text",
@@ -350,15 +373,16 @@ def likelihoods(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         "words binary, texts binary, times binary")), "scores", 4096)
     postings = found.where("unit is not null").select("unit", "group", "words", "texts", "times")
     sums = stored(spread(postings, "unit").sortWithinPartitions("unit").mapInArrow(
-        _word_sums, "group long, place long, logs double, known long"), "word-sums", 64)
-    tokens, kinds = sums.where("place < 0").agg(F.sum("logs"), F.sum("known")).first()
-    scale = float(np.log10((tokens or 0) + 0.1 * ((kinds or 0) + 1)))
-    by_text = sums.where("place >= 0").groupBy("group", "place").agg(
-        F.sum("logs").alias("logs"), F.sum("known").alias("n_known"))
+        _word_sums, "unit long, logs binary, known binary"), "word-sums", 64)
+    by_text = stored(spread(sums, "unit").sortWithinPartitions("unit").mapInArrow(
+        _text_sums, "group long, place long, logs double, n_known long"), "text-sums", 64)
+    totals = by_text.where("group < 0").first()
+    tokens, kinds = (totals["logs"], totals["n_known"]) if totals else (0, 0)
+    scale = float(np.log10(tokens + 0.1 * (kinds + 1)))
     return (found.where("unit is null").select("group", "place", "id", "held_out", "n_tokens", "score")
             .join(by_text, ["group", "place"])
             .select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
-                    F.lit(int(tokens or 0)).cast("long").alias("train_tokens"),
+                    F.lit(int(tokens)).cast("long").alias("train_tokens"),
                     (F.col("logs") - F.col("n_tokens") * scale).alias("base_score"), "score"))
 
 

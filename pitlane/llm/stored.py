@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from pitlane.session import fresh_folder
 
+#: Folders made by this process, oldest first.
+made: list[str] = []
+
 _BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -20,6 +23,7 @@ def stored(df: DataFrame, purpose: str, rows_per_batch: int = 512) -> DataFrame:
     most ``rows_per_batch`` rows at once, so that long texts fit in memory."""
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
+    made.append(path)
     before = spark.conf.get(_BATCH)
     spark.conf.set(_BATCH, str(rows_per_batch))
     try:
@@ -29,6 +33,24 @@ def stored(df: DataFrame, purpose: str, rows_per_batch: int = 512) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark, rows: int = 512) -> None:
+    """Have Python steps of tables that are yet to be written receive few rows at
+    once; holds for the session."""
+    spark.conf.set(_BATCH, str(rows))
+
+
+def remove_made(spark, folders: list[str], needed_by: DataFrame) -> None:
+    """Remove those of ``folders`` that :func:`stored` made and ``needed_by``
+    doesn't read."""
+    read = needed_by.inputFiles()
+    for path in [f for f in folders if f in made]:
+        name = path.rsplit("/", 1)[-1]
+        if not any(f"/{name}/" in f for f in read):
+            where = spark._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+            made.remove(path)
+
+
 def spread(df: DataFrame, *keys) -> DataFrame:
     """Deal rows by key over all shuffle partitions.  A fixed count keeps
     small but compute-heavy rows from being merged into a few tasks."""
