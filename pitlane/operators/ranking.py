@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlane.session import fresh_folder
+
 
 def period_totals(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group: starts, points (double, NULL if all NULL), wins, podiums."""
@@ -44,10 +46,15 @@ def global_rank(df: DataFrame, score: str, name: str = "rank",
     Instead rows are range-partitioned on the score (equal scores land in
     the same range), ranked locally within each range, and shifted by the
     number of rows in all higher ranges, which a tiny per-range count gives.
+    The ranges are stored first: range boundaries are sampled anew each time
+    a plan runs, and ranks and counts must come from the same ones.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, F.col(score).desc_nulls_last())
                 .withColumn("_range", F.spark_partition_id()))
+    path = fresh_folder(df.sparkSession, "ranges")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     local = ranged.withColumn(
         "_local", F.rank().over(Window.partitionBy("_range")
                                 .orderBy(F.col(score).desc_nulls_last())))
