@@ -102,30 +102,11 @@ def path_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
-def spread_scan(df: DataFrame, path: str, min_bytes: int = 1 << 20) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    A large table stored as one file with one row group is read by a single
-    task, and whatever is fused into that stage (filters, the map-side part
-    of a dedup) runs single-threaded.  Such a scan is round-robin
-    repartitioned over the default parallelism; a well-split input, the
-    normal case at scale, is left alone.  Only file metadata is consulted.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    if path_bytes(spark, path) < min_bytes:
-        return df
-    return df.repartition(target)
-
-
 class LandingTables:
     """Landing feeds kept as Parquet tables with a ``batch_id`` column.
 
     ``read(name, batch_id)`` filters on ``batch_id``; the predicate reaches
-    the Parquet scan as a pushed filter.  Whole-table reads of a poorly split
-    table are spread over the cores (:func:`spread_scan`).
+    the Parquet scan as a pushed filter.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -136,7 +117,7 @@ class LandingTables:
         df = read_table(self.spark, self.data_dir, name, LANDING_SCHEMAS.get(name))
         if batch_id is not None:
             return df.where(F.col("batch_id") == batch_id)
-        return spread_scan(df, f"{self.data_dir}/{name}.parquet")
+        return df
 
     def read_with_lineage(self, name: str, batch_id: str | None = None,
                           now=None) -> DataFrame:
