@@ -2,6 +2,7 @@
 
     python -m pitlane driver_standings /data/landing_tables --show 20
     python -m pitlane full_refresh_load /data/landing_tables --output /data/out/fact
+    python -m pitlane incremental_batch_load /data/landing --files --store /data/lake --batch-id 2025-03
 
 ``--master`` picks the Spark master (default: the one spark-submit gives,
 else ``local[*]``); ``--checkpoint-dir`` names the shared work folder when the
@@ -41,12 +42,22 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result as Parquet to this path")
     parser.add_argument("--master", default=None)
     parser.add_argument("--checkpoint-dir", default=None)
+    parser.add_argument("--store", help="folder of a lasting lakehouse, for the load jobs")
+    parser.add_argument("--batch-id", help="the batch to load or to look at")
+    parser.add_argument("--files", action="store_true", default=None,
+                        help="data_dir holds landing files in batch folders")
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    options = {name: value for name in ("store", "batch_id", "files")
+               if (value := getattr(args, name)) is not None}
+    unknown = options.keys() - inspect.signature(job).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
 
     spark = build_session(args.master)
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     if args.show:

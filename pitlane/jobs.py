@@ -19,7 +19,7 @@ from pitlane.plans.loads import Pipeline
 from pitlane.plans.model import StarModel
 from pitlane.session import fresh_folder
 from pitlane.sources.lakehouse import Lakehouse
-from pitlane.sources.readers import LANDING_SCHEMAS, LandingTables
+from pitlane.sources.readers import LANDING_SCHEMAS, LandingFiles, LandingTables
 from pitlane.streaming import live, triggers
 
 LANDING_ENTITIES = ("circuits", "races", "constructors", "drivers",
@@ -342,20 +342,33 @@ def _lakehouse(spark: SparkSession, purpose: str) -> Lakehouse:
 
 
 def _pipeline(spark: SparkSession, data_dir: str, purpose: str,
-              **kwargs) -> Pipeline:
-    return Pipeline(spark, LandingTables(spark, data_dir),
-                    _lakehouse(spark, purpose), **kwargs)
+              store: str | None = None, files: bool = False, **kwargs) -> Pipeline:
+    landing = (LandingFiles if files else LandingTables)(spark, data_dir)
+    lakehouse = Lakehouse(spark, store) if store else _lakehouse(spark, purpose)
+    return Pipeline(spark, landing, lakehouse, **kwargs)
 
 
-def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all bronze, silver and gold tables; return the session fact."""
-    return _pipeline(spark, data_dir, "full-refresh").full_refresh()
+def full_refresh_load(spark: SparkSession, data_dir: str, store: str | None = None,
+                      files: bool = False) -> DataFrame:
+    """Rebuild all bronze, silver and gold tables; return the session fact.
 
+    ``store`` names the folder of a lasting lakehouse (default: a new one).
+    With ``files``, ``data_dir`` holds landing files in batch folders.
+    """
+    return _pipeline(spark, data_dir, "full-refresh", store, files).full_refresh()
 
-def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every pending batch in order from empty tables; return the fact."""
-    pipe = _pipeline(spark, data_dir, "incremental")
-    pipe.run_pending()
+
+def incremental_batch_load(spark: SparkSession, data_dir: str, store: str | None = None,
+                           batch_id: str | None = None, files: bool = False) -> DataFrame:
+    """Load one named batch, or else every pending one in order; return the fact.
+
+    ``store`` and ``files`` are those of :func:`full_refresh_load`.
+    """
+    pipe = _pipeline(spark, data_dir, "incremental", store, files)
+    if batch_id:
+        pipe.load_batch(batch_id)
+    else:
+        pipe.run_pending()
     return pipe.fact()
 
 
@@ -594,7 +607,7 @@ def environment_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- streaming -------------------------------------------------------------------
 
 def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return triggers.table_stream(spark, data_dir, f"{name}.parquet",
+    return triggers.table_stream(spark, f"{data_dir.rstrip('/')}/{name}.parquet",
                                  LANDING_SCHEMAS[name])
 
 

@@ -400,14 +400,15 @@ def title_decider_round(fact: DataFrame, drivers: DataFrame) -> DataFrame:
                             F.count(F.lit(1)).over(Window.partitionBy("season"))
                              .cast("long").alias("sessions")))
     scored = (known.groupBy("season", "round", "session_type", "driver_id")
-                   .agg(F.sum(pts).alias("_p"))
+                   .agg(F.sum(pts).alias("_p"), F.count_if(_win()).alias("_w"))
                    .join(sessions.select("season", "round", "session_type", "_n"),
                          ["season", "round", "session_type"]))
     running = (Window.partitionBy("season", "driver_id").orderBy("_n")
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     scored = scored.withColumn("_total", F.sum("_p").over(running))
-    finals = scored.groupBy("season", "driver_id").agg(F.sum("_p").alias("_final"))
-    champs = keep_first(finals, ["season"], [F.col("_final").desc(),
+    finals = scored.groupBy("season", "driver_id").agg(F.sum("_p").alias("_final"),
+                                                       F.sum("_w").alias("_wins"))
+    champs = keep_first(finals, ["season"], [F.col("_final").desc(), F.col("_wins").desc(),
                                              F.col("driver_id").asc()])
     champs = champs.select("season", F.col("driver_id").alias("champion_id"))
     is_champ = F.col("driver_id") == F.col("champion_id")

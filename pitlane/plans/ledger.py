@@ -119,7 +119,7 @@ class Ledger:
 
     def read(self) -> DataFrame:
         self.ensure()
-        return self.lh.read(self.LAYER, self.TABLE, schemas.BATCH_CONTROL)
+        return self.lh.read(self.LAYER, self.TABLE)
 
     def adopt(self, rows: DataFrame) -> None:
         """Take over an existing ledger's rows (e.g. from another store)."""
@@ -149,7 +149,7 @@ class Ledger:
         updated = update_matched(
             ledger, ["batch_id"], hit, F.col("status") == IN_PROGRESS,
             {"status": F.lit(COMPLETED), "updated_timestamp": self._now()})
-        self.lh.write(updated, self.LAYER, self.TABLE, staged=True)
+        self.lh.write(updated, self.LAYER, self.TABLE)
 
     def reset(self) -> None:
         """Remove every row, keeping the table and its types."""
@@ -159,7 +159,7 @@ class Ledger:
     # -- event log -----------------------------------------------------------
     def events(self) -> DataFrame:
         self.lh.ensure(self.LAYER, self.EVENTS, schemas.BATCH_EVENTS)
-        return self.lh.read(self.LAYER, self.EVENTS, schemas.BATCH_EVENTS)
+        return self.lh.read(self.LAYER, self.EVENTS)
 
     def adopt_events(self, rows: DataFrame) -> None:
         self.lh.write(rows.select(*schemas.BATCH_EVENTS.fieldNames()),

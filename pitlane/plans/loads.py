@@ -22,9 +22,8 @@ Results, sprints and the fact are partitioned by ``season`` and by
 buckets.  A batch rewrites only the (season, bucket) partitions its keys fall
 in, so a late correction to an old race rewrites a small slice of a season
 rather than the season, while the number of partitions stays fixed however
-many races the data holds.  The bucket count is chosen once per lakehouse
-from the size of the results feed (about 128 MB per partition) and kept in
-``control.table_layout``.  Replaying a batch, or loading batches in
+many races the data holds.  The bucket count is a parameter of a new lakehouse
+(:data:`KEY_BUCKETS` by default) and kept in ``control.table_layout``.  Replaying a batch, or loading batches in
 another order, leaves the same business rows as a full refresh over the
 same landing rows.
 """
@@ -55,6 +54,9 @@ BUCKET = "key_bucket"
 # fact, so a silver change and its fact row land in the same partition.
 BUCKET_COLUMNS = ("driver_id", "constructor_id", "round")
 FACT_PARTITION = ["season", BUCKET]
+#: Hash buckets per season unless a new lakehouse is given another number.  Set
+#: it so that a season's results divided by it are a few hundred MB.
+KEY_BUCKETS = 1
 
 
 def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
@@ -63,17 +65,6 @@ def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(hashed, F.lit(buckets)).cast("int"))
 
 
-def choose_key_buckets(total_bytes: int, seasons: int = 80,
-                       target_bytes: int = 128 << 20, cap: int = 4096) -> int:
-    """Buckets per season so one (season, bucket) partition holds about
-    ``target_bytes`` of results: a power of two between 1 and ``cap``."""
-    per_season = total_bytes / max(seasons, 1)
-    n = 1
-    while n < cap and per_season / n > target_bytes:
-        n *= 2
-    return n
-
-
 def parts_predicate(parts: dict[int, list[int]]):
     """Filter on the touched (season, bucket) partitions; prunes statically."""
     cond = F.lit(False)
@@ -103,39 +94,30 @@ class Pipeline:
         self._names = {e.name for e in self.entities}
         self._lookup_written = False
         self.report = report
-        self._key_buckets = key_buckets
+        self._asked_buckets = key_buckets
+        self._layout: int | None = None
 
     def _now(self):
         return F.lit(self.clock()).cast("timestamp")
 
     @property
     def key_buckets(self) -> int:
-        """Hash buckets per season of the large tables.
-
-        Fixed for the life of a lakehouse: chosen once (explicitly, or from
-        the size of the results feed) and kept in ``control.table_layout``,
-        which later runs read back, so partitions never change meaning.
-        """
-        if self._key_buckets is None or not hasattr(self, "_layout_checked"):
-            self._layout_checked = True
+        """Hash buckets per season of the large tables, fixed for the life of a
+        lakehouse: later runs read the number from ``control.table_layout``, so
+        partitions never change meaning."""
+        if self._layout is None:
             layout = self.lh.read_or_none("control", "table_layout")
-            stored = None
-            if layout is not None:
-                row = layout.where(F.col("name") == "key_buckets").first()
-                stored = int(row["value"]) if row is not None else None
-            if stored is not None:
-                if self._key_buckets is not None and self._key_buckets != stored:
-                    raise ValueError(f"this lakehouse uses {stored} key buckets, "
-                                     f"not {self._key_buckets}")
-                self._key_buckets = stored
-            else:
-                if self._key_buckets is None:
-                    self._key_buckets = choose_key_buckets(
-                        self.landing.size_bytes("race_results"))
+            if layout is None:
+                self._layout = self._asked_buckets or KEY_BUCKETS
                 self.lh.write(self.spark.createDataFrame(
-                    [("key_buckets", str(self._key_buckets))],
+                    [("key_buckets", str(self._layout))],
                     "name string, value string"), "control", "table_layout")
-        return self._key_buckets
+            else:
+                self._layout = int(layout.where("name = 'key_buckets'").first()["value"])
+        if self._asked_buckets not in (None, self._layout):
+            raise ValueError(f"this lakehouse uses {self._layout} key buckets, "
+                             f"not {self._asked_buckets}")
+        return self._layout
 
     # -- reads of stored tables ------------------------------------------------
     def bronze(self, name: str) -> DataFrame:
@@ -286,7 +268,7 @@ class Pipeline:
                                          entity.partition)
             return parts
         merged = upsert(target, src, keys, version="batch_id", now=now)
-        self.lh.write(merged, "silver", entity.silver, staged=True)
+        self.lh.write(merged, "silver", entity.silver)
         return None
 
     def _batch_stats(self, sources: dict[str, DataFrame]) -> dict[str, dict]:
@@ -374,7 +356,7 @@ class Pipeline:
             merged = upsert(target.where(parts_predicate(parts)), src, keys, now=now)
             self.lh.overwrite_partitions(merged, GOLD, name, FACT_PARTITION)
         else:
-            self.lh.write(upsert(target, src, keys, now=now), GOLD, name, staged=True)
+            self.lh.write(upsert(target, src, keys, now=now), GOLD, name)
 
     def _merge_dim_races(self, races_changed: DataFrame, circuits_changed: DataFrame,
                          now) -> None:
@@ -405,7 +387,7 @@ class Pipeline:
                                            fresh["updated_timestamp"])
                                  .alias("created_timestamp"),
                                 fresh["updated_timestamp"]))
-        self.lh.write(kept.unionByName(carried), GOLD, "dim_races", staged=True)
+        self.lh.write(kept.unionByName(carried), GOLD, "dim_races")
 
     # -- restore -------------------------------------------------------------------
     def restore_to_batch(self, entity_name: str, batch_id: str) -> DataFrame:
@@ -418,8 +400,7 @@ class Pipeline:
         now = self._now()
         retained = self.bronze(e.name).where(F.col("batch_id") <= batch_id)
         restored = self._bucketed(e, add_audit_stamps(silver.clean(e, retained), now))
-        self.lh.write(restored, "silver", e.silver, partition_by=e.partition,
-                      staged=True)
+        self.lh.write(restored, "silver", e.silver, partition_by=e.partition)
         if self.build_gold and e.name in ("race_results", "sprint_results") \
                 and self.lh.exists(GOLD, "fact_session_result"):
             kind = gold.RACE if e.name == "race_results" else gold.SPRINT
@@ -429,5 +410,5 @@ class Pipeline:
                 self.lh.read("silver", e.silver).select(*SILVER_COLUMNS[e.name]),
                 kind)).select(*gold.FACT_COLUMNS), now), self.key_buckets)
             self.lh.write(others.unionByName(rebuilt), GOLD, "fact_session_result",
-                          partition_by=FACT_PARTITION, staged=True)
+                          partition_by=FACT_PARTITION)
         return self.lh.read("silver", e.silver)

@@ -1,52 +1,56 @@
 """Layered table store on plain Parquet.
 
 A lakehouse is a root folder with one sub-folder per layer (``bronze``,
-``silver``, ``gold``, ``control``) and one Parquet table per folder.  Large
-tables are partitioned (bronze by ``batch_id``, results and the fact by
-``season``) so a batch or a set of seasons can be rewritten without touching
-the rest.
-
-Spark refuses to overwrite a whole table a query is reading, and an upsert
-reads its target.  Whole-table rewrites of such tables go through a staging
-copy in the same shared root: the new rows are written to ``_staging/…``
-first, then copied over the target, and the staging folder (made by this
-run) is removed.  Partition rewrites use Spark's dynamic partition overwrite,
-which stages by itself.  The store is single-writer and not atomic: a failed
-overwrite is repaired by rerunning the batch, which every load here allows.
+``silver``, ``gold``, ``control``) and one table per folder.  Large tables are
+partitioned (bronze by ``batch_id``, results and the fact by ``season``) so a
+batch or a set of seasons can be rewritten without touching the rest.
+
+A table's rows lie in a version folder.  Replacing the whole table writes a new
+version folder beside the old one and then adds a small record to
+``_versions``; the record with the highest number names the folder to read,
+its columns and its partitioning.  A write that breaks off therefore leaves the
+table as it was, and a query may read the table that it replaces.  Versions
+written by the same :class:`Lakehouse` object are removed once replaced; those
+of earlier runs stay.
+
+Partition rewrites use Spark's dynamic partition overwrite, which stages by
+itself.  The store takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 LAYERS = ("bronze", "silver", "gold", "control")
 
 
+@dataclass(frozen=True)
+class Version:
+    """Where a table's current rows lie, and how they are laid out."""
+
+    number: int
+    folder: str
+    schema: T.StructType
+    partition_by: tuple[str, ...]
+
+
 class Lakehouse:
     """Tables ``<root>/<layer>/<name>`` with replace, overwrite and append."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Schema of every table written through this object; reads pass it so
-        # partition values keep their declared types ('2025-01' stays text).
-        self.schemas: dict[tuple[str, str], T.StructType] = {}
-        self.partitions: dict[tuple[str, str], list[str]] = {}
-
-    def _remember(self, layer: str, name: str, schema: T.StructType,
-                  partition_by: Sequence[str] = ()) -> None:
-        data = [f for f in schema.fields if f.name not in partition_by]
-        parts = [schema[c] for c in partition_by]
-        self.schemas[(layer, name)] = T.StructType(data + parts)
-        self.partitions[(layer, name)] = list(partition_by)
+        self._made: set[str] = set()            # version folders of this object
+        self._registered: set[tuple[str, str]] = set()
 
-    # -- paths and file system -------------------------------------------
+    # -- versions --------------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
@@ -56,36 +60,84 @@ class Lakehouse:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return hpath.getFileSystem(conf), hpath
 
-    def exists(self, layer: str, name: str) -> bool:
-        fs, hpath = self._fs(self.path(layer, name))
-        return bool(fs.exists(hpath))
+    def current(self, layer: str, name: str) -> Version | None:
+        """The table's latest version, or None when it was never written."""
+        fs, records = self._fs(f"{self.path(layer, name)}/_versions")
+        if not fs.exists(records):
+            return None
+        numbers = [int(f.getPath().getName()[:-5]) for f in fs.listStatus(records)
+                   if f.getPath().getName().endswith(".json")]
+        if not numbers:
+            return None
+        _, record = self._fs(f"{self.path(layer, name)}/_versions/{max(numbers)}.json")
+        stream = fs.open(record)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
+                stream, "UTF-8")
+        finally:
+            stream.close()
+        found = json.loads(text)
+        return Version(max(numbers), f"{self.path(layer, name)}/{found['folder']}",
+                       T.StructType.fromJson(found["schema"]), tuple(found["partition_by"]))
+
+    def _new_folder(self, layer: str, name: str) -> str:
+        folder = f"{self.path(layer, name)}/rows-{uuid.uuid4().hex[:12]}"
+        self._made.add(folder)
+        return folder
+
+    def _publish(self, layer: str, name: str, folder: str, schema: T.StructType,
+                 partition_by: Sequence[str]) -> Version:
+        """Make ``folder`` the table's current version by renaming one file."""
+        old = self.current(layer, name)
+        number = old.number + 1 if old else 1
+        data = [f for f in schema.fields if f.name not in partition_by]
+        columns = T.StructType(data + [schema[c] for c in partition_by])
+        record = json.dumps({"folder": folder.rsplit("/", 1)[-1],
+                             "schema": columns.jsonValue(),
+                             "partition_by": list(partition_by)})
+        records = f"{self.path(layer, name)}/_versions"
+        fs, draft = self._fs(f"{records}/draft-{uuid.uuid4().hex[:12]}")
+        out = fs.create(draft)
+        out.write(bytearray(record, "utf-8"))
+        out.close()
+        if not fs.rename(draft, self._fs(f"{records}/{number}.json")[1]):
+            raise RuntimeError(f"could not publish version {number} of {layer}.{name}")
+        if (layer, name) in self._registered:
+            self._register_table(layer, name)
+        if old and old.folder in self._made:
+            fs.delete(self._fs(old.folder)[1], True)
+            self._made.remove(old.folder)
+        return Version(number, folder, columns, tuple(partition_by))
+
+    def _created(self, layer: str, name: str, schema: T.StructType,
+                 partition_by: Sequence[str]) -> Version:
+        """The current version; an empty one is made for a new table."""
+        found = self.current(layer, name)
+        if found is None:
+            folder = self._new_folder(layer, name)
+            fs, hpath = self._fs(folder)
+            fs.mkdirs(hpath)
+            found = self._publish(layer, name, folder, schema, partition_by)
+        return found
 
-    def _remove_own(self, path: str) -> None:
-        """Remove a folder this object created during the current run."""
-        fs, hpath = self._fs(path)
-        if fs.exists(hpath):
-            fs.delete(hpath, True)
+    def exists(self, layer: str, name: str) -> bool:
+        return self.current(layer, name) is not None
 
     # -- reads ---------------------------------------------------------------
-    def read(self, layer: str, name: str,
-             schema: T.StructType | None = None) -> DataFrame:
-        schema = schema or self.schemas.get((layer, name))
-        reader = self.spark.read
-        if schema is not None:
-            return reader.schema(schema).parquet(self.path(layer, name))
-        df = reader.parquet(self.path(layer, name))
-        if "season" in df.columns and dict(df.dtypes)["season"] != "int":
-            df = df.withColumn("season", F.col("season").cast("int"))
+    def read(self, layer: str, name: str) -> DataFrame:
+        df = self.read_or_none(layer, name)
+        if df is None:
+            raise LookupError(f"no table {layer}.{name} in {self.root}")
         return df
 
-    def read_or_none(self, layer: str, name: str,
-                     schema: T.StructType | None = None) -> DataFrame | None:
-        if not self.exists(layer, name):
-            return None
-        try:
-            return self.read(layer, name, schema)
-        except AnalysisException:
+    def read_or_none(self, layer: str, name: str) -> DataFrame | None:
+        """The table, or None when it was never written; a table that can't be
+        read raises."""
+        found = self.current(layer, name)
+        if found is None:
             return None
+        # Declared columns keep partition values' types ('2025-01' stays text).
+        return self.spark.read.schema(found.schema).parquet(found.folder)
 
     # -- writes --------------------------------------------------------------
     def _clustered(self, df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -104,31 +156,15 @@ class Lakehouse:
                                      F.xxhash64(*[F.col(c) for c in df.columns]))
 
     def write(self, df: DataFrame, layer: str, name: str,
-              partition_by: Sequence[str] = (), staged: bool = False) -> None:
-        """Create or wholly replace a table.
-
-        With ``staged=True`` the rows are first written to a staging copy,
-        which is removed only after the overwrite succeeded; if it fails the
-        copy is kept and named in the error, so nothing is lost.
-        """
-        self._remember(layer, name, df.schema, partition_by)
-        stage = None
-        if staged:
-            df, stage = self._stage(df, layer, name)
+              partition_by: Sequence[str] = ()) -> None:
+        """Create or wholly replace a table; ``df`` may read the old rows."""
+        folder = self._new_folder(layer, name)
         if partition_by:
-            df = self._clustered(df, partition_by)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        try:
-            writer.parquet(self.path(layer, name))
-        except Exception as err:
-            if stage is not None:
-                raise RuntimeError(f"overwrite of {layer}.{name} failed; its new "
-                                   f"rows are kept in {stage}") from err
-            raise
-        if stage is not None:
-            self._remove_own(stage)
+            (self._clustered(df, partition_by).write
+                 .partitionBy(*partition_by).parquet(folder))
+        else:
+            df.write.parquet(folder)
+        self._publish(layer, name, folder, df.schema, partition_by)
 
     def overwrite_partitions(self, df: DataFrame, layer: str, name: str,
                              partition_by: Sequence[str]) -> None:
@@ -138,11 +174,11 @@ class Lakehouse:
         folder and swaps the touched partitions in at commit, after every
         task has finished reading, so ``df`` may read the table it replaces.
         """
-        self._remember(layer, name, df.schema, partition_by)
+        target = self._created(layer, name, df.schema, partition_by)
         (self._clustered(df, partition_by).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by)
-           .parquet(self.path(layer, name)))
+           .parquet(target.folder))
 
     def replace_partition(self, df: DataFrame, layer: str, name: str,
                           column: str, value: str) -> None:
@@ -151,56 +187,52 @@ class Lakehouse:
         Writing to the partition's own folder leaves every other partition
         untouched, and a rerun replaces instead of duplicating.
         """
-        if (layer, name) not in self.schemas:
-            self._remember(layer, name, df.schema, [column])
-        target = f"{self.path(layer, name)}/{column}={value}"
-        df.drop(column).write.mode("overwrite").parquet(target)
+        target = self._created(layer, name, df.schema, [column])
+        df.drop(column).write.mode("overwrite").parquet(f"{target.folder}/{column}={value}")
 
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: Sequence[str] = ()) -> None:
-        if (layer, name) not in self.schemas:
-            self._remember(layer, name, df.schema, partition_by)
+        target = self._created(layer, name, df.schema, partition_by)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+        writer.parquet(target.folder)
 
     def ensure(self, layer: str, name: str, schema: T.StructType,
                partition_by: Sequence[str] = ()) -> bool:
         """Create a typed empty table if missing; True when created."""
         if self.exists(layer, name):
             return False
-        empty = self.spark.createDataFrame([], schema)
-        self.write(empty, layer, name, partition_by)
+        self._created(layer, name, schema, partition_by)
         return True
 
-    def _stage(self, df: DataFrame, layer: str, name: str) -> tuple[DataFrame, str]:
-        stage = f"{self.root}/_staging/{layer}/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").parquet(stage)
-        return self.spark.read.schema(df.schema).parquet(stage), stage
-
     # -- catalog ------------------------------------------------------------
-    def register(self, tables: dict[str, Sequence[str]] | None = None) -> None:
-        """Expose the layers as session-catalog namespaces and tables.
+    def register(self, tables: dict[str, Sequence[str]]) -> None:
+        """Expose tables to SQL as ``<layer>.<name>`` in the session catalog.
 
-        ``tables`` maps ``layer`` to table names; each existing table is
-        registered as ``<layer>.<name>`` over its folder with its declared
-        columns and partitioning, so SQL users can query it.
+        ``tables`` maps ``layer`` to table names.  Tables that this object
+        replaces later stay registered; call it again to see what another run
+        wrote, or to point the names at another store.
         """
-        for layer in LAYERS:
+        for layer, names in tables.items():
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} "
                            f"LOCATION '{self.root}/{layer}'")
-        for layer, names in (tables or {}).items():
             for name in names:
-                schema = self.schemas.get((layer, name))
-                if schema is None or not self.exists(layer, name):
-                    continue
-                parts = self.partitions.get((layer, name), [])
-                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
-                                 for f in schema.fields)
-                spec = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({cols}) "
-                    f"USING parquet{spec} LOCATION '{self.path(layer, name)}'")
-                if parts:
-                    self.spark.sql(f"ALTER TABLE {layer}.{name} RECOVER PARTITIONS")
+                if self.exists(layer, name):
+                    self._register_table(layer, name)
+                    self._registered.add((layer, name))
+
+    def _register_table(self, layer: str, name: str) -> None:
+        table = f"{layer}.{name}"
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is a table of its own, not one of a lakehouse")
+            self.spark.sql(f"DROP TABLE {table}")       # external: its files stay
+        found = self.current(layer, name)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema.fields)
+        parts = ", ".join(found.partition_by)
+        spec = f" PARTITIONED BY ({parts})" if parts else ""
+        self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{spec} "
+                       f"LOCATION '{found.folder}'")
+        if parts:
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")

@@ -7,7 +7,6 @@ column is actually read (every load here reads every column).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +14,7 @@ from pyspark.sql import types as T
 from pitlane.sources import schemas
 
 CORRUPT = "_corrupt_record"
+ANY_BATCH = "[0-9][0-9][0-9][0-9]-[0-9][0-9]"      # folder names of batches, as a path pattern
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
@@ -92,16 +92,6 @@ LANDING_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def path_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files below ``path`` (file-system metadata only)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return 0
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 class LandingTables:
     """Landing feeds kept as Parquet tables with a ``batch_id`` column.
 
@@ -123,10 +113,6 @@ class LandingTables:
                           now=None) -> DataFrame:
         return with_lineage(self.read(name, batch_id), now)
 
-    def size_bytes(self, name: str) -> int:
-        """Size of one landing table."""
-        return path_bytes(self.spark, f"{self.data_dir}/{name}.parquet")
-
     def listing(self) -> DataFrame:
         """The listing of landing files: ``path, size_bytes, modified_at``."""
         return self.read("landing_files")
@@ -137,7 +123,8 @@ class LandingFiles:
 
     CSV for circuits and races, JSON lines for constructors, drivers and
     race results, multi-line JSON for sprints.  ``batch_id`` comes from the
-    folder name.
+    folder name; folders that are no batches are left out.  The region lookup
+    is kept by hand in ``<root>/nationality_regions.csv``.
     """
 
     def __init__(self, spark: SparkSession, root: str, mode: str = "FAILFAST"):
@@ -152,25 +139,52 @@ class LandingFiles:
             return scan_json_multiline(self.spark, path, entity.schema, self.mode)
         return scan_json_lines(self.spark, path, entity.schema, self.mode)
 
+    def _fs(self, path: str):
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _found(self, pattern: str) -> bool:
+        fs, hpath = self._fs(pattern)
+        return bool(fs.globStatus(hpath))
+
     def read(self, name: str, batch_id: str | None = None) -> DataFrame:
-        from pitlane.plans.entities import ENTITIES
-        entity = ENTITIES[name]
-        folder = batch_id if batch_id is not None else "*"
-        pattern = f"{self.root}/{folder}/{entity.files}"
-        try:
-            df = self._scan(entity, pattern)
-        except AnalysisException:
-            # No file of this feed in the batch: an empty batch, not an error.
-            df = self.spark.createDataFrame([], entity.schema)
-            return df.withColumn("batch_id", F.lit(batch_id).cast("string"))
-        batch = F.regexp_extract(F.col("_metadata.file_path"),
-                                 r"/(\d{4}-\d{2})/", 1)
-        return df.withColumn("batch_id", batch)
+        """One feed's rows, of all batches or of one.
+
+        A batch may lack a feed, which then has no rows.  A batch without a
+        folder, and a feed without a file in any batch, raise.
+        """
+        return self._read(name, batch_id).drop("data_source")
 
     def read_with_lineage(self, name: str, batch_id: str | None = None,
                           now=None) -> DataFrame:
-        return with_lineage(self.read(name, batch_id), now)
+        now = now if now is not None else F.current_timestamp()
+        rows = self._read(name, batch_id)
+        return rows.select(*[c for c in rows.columns if c != "data_source"],
+                           now.alias("ingestion_timestamp"), "data_source")
+
+    def _read(self, name: str, batch_id: str | None) -> DataFrame:
+        from pitlane.plans.entities import ENTITIES
+        if name == "nationality_regions":
+            return scan_csv(self.spark, f"{self.root}/{name}.csv", LANDING_SCHEMAS[name], self.mode)
+        entity = ENTITIES[name]
+        folder = f"{self.root}/{batch_id or ANY_BATCH}"
+        if self._found(f"{folder}/{entity.files}"):
+            source = F.col("_metadata.file_path")
+            return self._scan(entity, f"{folder}/{entity.files}").withColumns({
+                "batch_id": F.regexp_extract(source, r"/(\d{4}-\d{2})/", 1),
+                "data_source": source})
+        if batch_id is None or not self._found(folder):
+            raise FileNotFoundError(f"no landing files of {name} in {folder}")
+        return self.spark.createDataFrame([], entity.schema).withColumns({
+            "batch_id": F.lit(batch_id), "data_source": F.lit(None).cast("string")})
 
-    def size_bytes(self, name: str) -> int:
-        """Size of the whole landing area (an upper bound for one feed)."""
-        return path_bytes(self.spark, self.root)
+    def listing(self) -> DataFrame:
+        """The files below the root: ``path`` (from ``landing/`` on),
+        ``size_bytes`` and ``modified_at``.  No file is opened."""
+        fs, hpath = self._fs(self.root)
+        start = len(fs.makeQualified(hpath).toString()) + 2
+        files = (self.spark.read.format("binaryFile")
+                     .option("recursiveFileLookup", True).load(self.root))
+        return files.select(
+            F.concat(F.lit("landing/"), F.col("path").substr(start, 1 << 30)).alias("path"),
+            F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at"))

@@ -231,7 +231,8 @@ def test_title_decider_matches_a_session_by_session_replay(spark, sf):
                      .sort_values(["round", "seq"]).reset_index(drop=True))
         mine = g[g.driver_id.isin(known)]
         finals = mine.groupby("driver_id").pts.sum()
-        champ = sorted(finals.index, key=lambda d: (-finals[d], d))[0] if len(finals) else None
+        wins = mine[mine.position == 1].groupby("driver_id").size()
+        champ = min(finals.index, key=lambda d: (-finals[d], -wins.get(d, 0), d), default=None)
         totals = {}
         for i, s in sessions.iterrows():
             rows = mine[(mine["round"] == s["round"]) & (mine.session_type == s.session_type)]

@@ -5,14 +5,18 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from support import sf_dir
 from pitlane import jobs
-from pitlane.plans import silver
-from pitlane.plans.entities import SILVER_COLUMNS
-from pitlane.plans.ledger import batch_folders
-from pitlane.sources.readers import LandingTables
+from pitlane.plans import gold, silver
+from pitlane.plans.entities import ENTITIES, SILVER_COLUMNS
+from pitlane.plans.ledger import Ledger, batch_folders
+from pitlane.plans.loads import Pipeline
+from pitlane.session import fresh_folder
+from pitlane.sources.lakehouse import Lakehouse
+from pitlane.sources.readers import LandingFiles, LandingTables
 
 SMALL = "sf0.001"
 
@@ -70,15 +74,69 @@ def test_dim_races_incremental_equals_full(spark):
 
 
 def test_key_bucket_layout_is_chosen_once(spark):
-    import pytest
-    from pitlane.plans.loads import Pipeline, choose_key_buckets
-    from pitlane.session import fresh_folder
-    from pitlane.sources.lakehouse import Lakehouse
-    assert choose_key_buckets(5_000_000) == 1
-    assert choose_key_buckets(10 ** 14) == 4096
     lh = Lakehouse(spark, fresh_folder(spark, "test-layout"))
     landing = LandingTables(spark, sf_dir(SMALL))
     assert Pipeline(spark, landing, lh, key_buckets=4).key_buckets == 4
     assert Pipeline(spark, landing, lh).key_buckets == 4
     with pytest.raises(ValueError):
         _ = Pipeline(spark, landing, lh, key_buckets=2).key_buckets
+
+
+def _landing_area(spark, root: str, batches: list[str]) -> str:
+    """Folder ``root`` with the tables' rows of some batches as landing files;
+    the second batch has no circuits."""
+    landing = LandingTables(spark, sf_dir(SMALL))
+    for name, entity in ENTITIES.items():
+        rows = landing.read(name).cache()
+        for batch in batches:
+            if (name, batch) == ("circuits", batches[1]):
+                continue
+            out = rows.where(F.col("batch_id") == batch).select(*entity.landing_columns)
+            if entity.fmt == "csv":
+                (out.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                    .option("ignoreTrailingWhiteSpace", False).csv(f"{root}/{batch}/{name}"))
+            elif entity.fmt == "jsonl":
+                out.write.json(f"{root}/{batch}/{entity.files.split('/')[0].split('*')[0].strip('{')}")
+            else:
+                (out.agg(F.to_json(F.collect_list(F.struct("*")), {"pretty": "true"})).write
+                    .text(f"{root}/{batch}/sprints"))
+        rows.unpersist()
+    (landing.read("nationality_regions").write.option("header", True)
+            .csv(f"{root}/nationality_regions.csv"))
+    return root
+
+
+def test_landing_files_load_like_tables(spark, tmp_path):
+    batches = ["2025-01", "2025-02"]
+    root = _landing_area(spark, str(tmp_path / "landing"), batches)
+    full = jobs.full_refresh_load(spark, root, files=True)
+    tables = LandingTables(spark, sf_dir(SMALL))
+    clean = [silver.clean(n, tables.read(n).where(F.col("batch_id").isin(batches)))
+             for n in ("race_results", "sprint_results")]
+    want = _bag(gold.fact_session_result(*clean))
+    assert _bag(full) == want
+    # one lasting store, a batch named by hand, then whatever is pending
+    store = str(tmp_path / "lake")
+    jobs.incremental_batch_load(spark, root, store, batch_id=batches[0], files=True)
+    assert _bag(jobs.incremental_batch_load(spark, root, store, files=True)) == want
+
+
+def test_wrong_landing_folder_raises(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.full_refresh_load(spark, str(tmp_path / "nowhere"), files=True)
+    with pytest.raises(FileNotFoundError):
+        LandingFiles(spark, str(tmp_path)).read("drivers", "2025-01")
+
+
+def test_broken_overwrite_leaves_table_and_ledger(spark):
+    root = fresh_folder(spark, "test-broken")
+    lh = Lakehouse(spark, root)
+    lh.write(spark.range(6), "silver", "drivers")
+    Ledger(lh).begin("2025-01")
+    broken = spark.range(9).select(F.raise_error(F.lit("made up for the test")).cast("long").alias("id"))
+    for layer, name in (("silver", "drivers"), ("control", "batch_control")):
+        with pytest.raises(Exception, match="made up"):
+            lh.write(broken, layer, name)
+    again = Lakehouse(spark, root)
+    assert again.read("silver", "drivers").count() == 6
+    assert [r.status for r in Ledger(again).read().collect()] == ["in_progress"]

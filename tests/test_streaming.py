@@ -45,7 +45,7 @@ def test_live_standings_equal_batch_standings(spark):
 def test_event_stream_restart_reads_nothing_twice(spark):
     store = Lakehouse(spark, fresh_folder(spark, "test-events"))
     seen = []
-    stream = triggers.table_stream(spark, sf_dir(SMALL), "batch_events.parquet",
+    stream = triggers.table_stream(spark, f"{sf_dir(SMALL)}/batch_events.parquet",
                                    LANDING_SCHEMAS["batch_events"])
     cp = f"{store.root}/_cp"
     first = triggers.watch_events(stream, store, cp, seen.append).collect()
@@ -53,3 +53,10 @@ def test_event_stream_restart_reads_nothing_twice(spark):
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
     assert len(seen) == 11
     assert sum(r.events for r in first) == 11
+
+
+def test_tables_stored_as_folders_stream_like_files(spark, tmp_path):
+    rows = LandingTables(spark, sf_dir(SMALL)).read("race_results")
+    rows.repartition(3).write.parquet(str(tmp_path / "race_results.parquet"))
+    got = jobs.streaming_results_to_silver(spark, str(tmp_path))
+    assert _bag(got) == _bag(jobs.silver_results(spark, sf_dir(SMALL)))
