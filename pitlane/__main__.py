@@ -46,9 +46,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--batch-id", help="the batch to load or to look at")
     parser.add_argument("--files", action="store_true", default=None,
                         help="data_dir holds landing files in batch folders")
+    parser.add_argument("--key-buckets", type=int,
+                        help="parts of each season in a new lakehouse's large tables")
     args = parser.parse_args(argv)
     job = getattr(jobs, args.job)
-    options = {name: value for name in ("store", "batch_id", "files")
+    options = {name: value for name in ("store", "batch_id", "files", "key_buckets")
                if (value := getattr(args, name)) is not None}
     unknown = options.keys() - inspect.signature(job).parameters.keys()
     if unknown:

@@ -349,22 +349,25 @@ def _pipeline(spark: SparkSession, data_dir: str, purpose: str,
 
 
 def full_refresh_load(spark: SparkSession, data_dir: str, store: str | None = None,
-                      files: bool = False) -> DataFrame:
+                      files: bool = False, key_buckets: int | None = None) -> DataFrame:
     """Rebuild all bronze, silver and gold tables; return the session fact.
 
     ``store`` names the folder of a lasting lakehouse (default: a new one).
     With ``files``, ``data_dir`` holds landing files in batch folders.
+    ``key_buckets`` splits each season of a new lakehouse's large tables.
     """
-    return _pipeline(spark, data_dir, "full-refresh", store, files).full_refresh()
+    return _pipeline(spark, data_dir, "full-refresh", store, files,
+                     key_buckets=key_buckets).full_refresh()
 
 
 def incremental_batch_load(spark: SparkSession, data_dir: str, store: str | None = None,
-                           batch_id: str | None = None, files: bool = False) -> DataFrame:
+                           batch_id: str | None = None, files: bool = False,
+                           key_buckets: int | None = None) -> DataFrame:
     """Load one named batch, or else every pending one in order; return the fact.
 
-    ``store`` and ``files`` are those of :func:`full_refresh_load`.
+    The other options are those of :func:`full_refresh_load`.
     """
-    pipe = _pipeline(spark, data_dir, "incremental", store, files)
+    pipe = _pipeline(spark, data_dir, "incremental", store, files, key_buckets=key_buckets)
     if batch_id:
         pipe.load_batch(batch_id)
     else:

@@ -38,13 +38,6 @@ def build_session(master: str | None = None, app_name: str = "pitlane",
     return builder.getOrCreate()
 
 
-def apply_runtime_conf(spark: SparkSession) -> None:
-    """Apply the SQL settings that can change on a running session."""
-    for key, value in DEFAULT_CONF.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by the cluster, if any."""
     found = spark.sparkContext.getCheckpointDir()
