@@ -236,17 +236,14 @@ def top_drivers_by_wins(race_fact: DataFrame, drivers: DataFrame,
     wins = (race_fact.where(_win()).groupBy("driver_id")
                      .agg(F.count(F.lit(1)).alias("wins"))
                      .join(drivers.select("driver_id", "driver_name"), "driver_id"))
-    # The smallest win count among the first ``top`` rows bounds the answer;
-    # ``limit`` after a sort is a distributed top-k, then one scalar is read.
-    cut = wins.orderBy(F.col("wins").desc()).limit(top).agg(F.min("wins")).first()[0]
-    if cut is None:
-        return wins.select("driver_id", "driver_name", "wins",
-                           F.lit(None).cast("int").alias("rank")).limit(0)
-    head = wins.where(F.col("wins") >= cut)
-    ranked = head.withColumn("rank", F.rank().over(
-        Window.orderBy(F.col("wins").desc())))
-    return ranked.where(F.col("rank") <= top).select(
-        "driver_id", "driver_name", "wins", "rank")
+    # Distinct numbers of wins are ranked, one row each however many drivers
+    # share one, and joined back.
+    ahead = Window.orderBy(F.col("wins").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (wins.groupBy("wins").agg(F.count(F.lit(1)).alias("_drivers"))
+                 .select("wins", (F.coalesce(F.sum("_drivers").over(ahead), F.lit(0)) + 1)
+                         .cast("int").alias("rank"))
+                 .where(F.col("rank") <= top))
+    return wins.join(ranks, "wins").select("driver_id", "driver_name", "wins", "rank")
 
 
 def season_summary(fact: DataFrame) -> DataFrame:

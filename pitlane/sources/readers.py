@@ -71,11 +71,15 @@ def with_lineage(df: DataFrame, now=None) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """A stored Parquet table ``<data_dir>/<name>.parquet``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A stored Parquet table ``<data_dir>/<name>.parquet``.  A column of
+    ``schema`` that the table lacks raises; Spark alone would read it as NULL."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    stored = spark.read.parquet(path)
+    if schema is None:
+        return stored
+    if missing := sorted(set(schema.names) - set(stored.columns)):
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
 
 
 LANDING_SCHEMAS: dict[str, T.StructType] = {

@@ -13,8 +13,8 @@ from pitlane.session import fresh_folder
 from pitlane.sources import schemas
 from pitlane.sources.lakehouse import Lakehouse
 from pitlane.sources.quarantine import quarantine_report, read_quarantined
-from pitlane.sources.readers import (LandingFiles, scan_csv, scan_json_multiline,
-                                     with_lineage)
+from pitlane.sources.readers import (LandingFiles, LandingTables, scan_csv,
+                                     scan_json_multiline, with_lineage)
 
 HEADER = "circuitId,url,circuitName,lat,long,locality,country\n"
 GOOD = "monza,u1,autodromo,45.6,9.28,monza,Italy\n"
@@ -57,6 +57,13 @@ def test_folder_batches_and_lineage(spark, tmp_path):
     assert empty.count() == 0 and "batch_id" in empty.columns
 
 
+def test_tables_without_a_declared_column_are_refused(spark, tmp_path):
+    spark.createDataFrame([("monza", "2025-01")], "circuitId string, batch_id string").write.parquet(
+        str(tmp_path / "circuits.parquet"))
+    with pytest.raises(ValueError, match="circuitName"):
+        LandingTables(spark, str(tmp_path)).read("circuits")
+
+
 def test_multiline_array_gives_a_row_per_element(spark, tmp_path):
     f = tmp_path / "2025-03" / "sprints" / "p000.json"
     _write(f, '[\n  {"driverId": "a", "points": 8.0, "season": 2024, "round": 1},\n'
