@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.llm.anchors import segments
-from pitlane.llm.stored import input_columns, stored
+from pitlane.llm.stored import input_columns, made, remove_made, stored
 from pitlane.llm.textbytes import Chunk, Fingerprints, chunks, mix
 
 GRAM = 128              # bytes in the q-gram that opens a bucket, at most a third of a window
@@ -196,9 +196,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = 400, id_col: str = "d
     """
     text = F.col(f"`{text_col}`")
     key = F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("print")).alias("doc")
+    before = set(made)
     ranges = repeated_ranges(input_columns(docs, id=id_col, text=text_col).select(
         F.struct("id", F.xxhash64("text").alias("print")).alias("doc"), "text"), width)
-    listed = ranges.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    listed = stored(ranges.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "ranges")
+    remove_made(docs.sparkSession, [path for path in made if path not in before], listed)
     held = docs.select(key, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("held"),
                        text.alias("text")).join(listed, "doc", "left").select("held", "text", "ranges")
 
