@@ -2,7 +2,7 @@
 
 ``STAGES`` lists the steps in order.  Each takes the documents that the step
 before kept and returns documents with the same columns; the last returns their
-tokens.
+tokens and places.
 """
 
 from __future__ import annotations
@@ -73,8 +73,20 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 @_stage
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, in the order given."""
-    return encode_texts(docs)
+    """Token ids of every document, in the order in which ``docs`` was written,
+    and ``place``, by which to sort for that order.
+
+    Spark reads large part files first, so the order is taken from the number and
+    name of each row's file and the row's index in it.
+    """
+    name = F.col("_metadata.file_name")
+    place = F.struct(F.expr("try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)', 1) as long)").alias("part"),
+                     name.alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = docs.select(F.struct(place.alias("place"), "doc_id").alias("key"), "text")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = placed.repartitionByRange(parts, "key.place").sortWithinPartitions("key.place")
+    tokens = encode_texts(ordered, id_col="key")
+    return tokens.select("key.doc_id", *(c for c in tokens.columns if c != "key"), "key.place")
 
 
 STAGES = [("toxicity", drop_toxic), ("near duplicates", drop_near_duplicates),
