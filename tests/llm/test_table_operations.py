@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitlane.llm.components import connected_components
 from pitlane.llm.sliced_search import top_inner_products
-from pitlane.llm.source_mixing import mix_sources
+from pitlane.llm.source_mixing import block_slots, mix_sources
 from pitlane.llm.url_rules import judge_urls
 from pitlane.llm.vector_links import vector_links
 from pitlane.llm.web_archive import read_archive, write_archive
@@ -93,6 +93,27 @@ def test_mixed_order_stays_within_one_block(spark):
     assert mix_sources(table.limit(0), F.lit(1)).count() == 0
 
 
+def test_exact_weights_are_kept_over_long_orders():
+    weights = [1 / 3] + [2 / 60] * 20
+    seen = [0] * 21
+    for source, _, slot, _, _ in block_slots((i, 1 / w, 20_000) for i, w in enumerate(weights)):
+        if slot == 50_000:
+            break
+        seen[source] += 1
+        assert abs(seen[source] - weights[source] * (slot + 1)) < 1.001
+        assert slot % 997 or all(abs(n - w * (slot + 1)) < 1.001 for n, w in zip(seen, weights))
+
+
+def test_many_sources_are_mixed(spark):
+    table = spark.range(6000).selectExpr("id as doc_id", "if(id < 3000, 'large', concat('site', id % 1500)) as source")
+    got = mix_sources(table, F.lit(1), block_bytes=1).select("doc_id", "source", "mix.*").collect()
+    assert len({r["doc_id"] for r in got}) == len({r["slot"] for r in got}) == 6000
+    whole = 3000 ** 0.5 + 1500 * 2 ** 0.5
+    assert all(abs(r["weight"] - (3000 if r["source"] == "large" else 2) ** 0.5 / whole) < 1e-12 for r in got)
+    with pytest.raises(ValueError):
+        mix_sources(table, F.lit(1), weights={"large": 1})
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (5, 5)], "a long, b long")
     got = dict(connected_components(edges).collect())
