@@ -1,12 +1,17 @@
 """Text likelihood by logistic mixing of bit predictors.
 
-Texts are predicted bit by bit.  One predictor for each context length (1 to 5
-bytes) looks up how often the next bit was 0 and 1 after that context, in one
-hashed table.  Their opinions are mixed in the logistic domain by weights that a
-gate picks from the bit's position and the longest context known; the weights
-are learned online over everything counted, and a last stage corrects the mixed
-probability by how such probabilities came out.  The sum of the bits' logarithms
-is the text's score.
+Texts are predicted bit by bit.  One predictor for each context length (1 to 7
+bytes) knows how often the next bit was 0 and 1 after that context.  Their
+opinions are mixed in the logistic domain by weights that a gate picks from the
+bit's position and the longest context known; the weights are learned online over
+everything counted, and a last stage corrects the mixed probability by how such
+probabilities came out.  The sum of the bits' logarithms is the text's score.
+
+The counts are exact and grow with the texts, so they stay spread over all
+machines: grams (a byte and the seven before it) are dealt by their three nearest
+context bytes, which puts the counts of all longer contexts beside them.  Only the
+counts after one and two bytes, whose number is bounded, are sent to every task.
+Each distinct gram is scored once, and its score joined back to the texts.
 
 For comparison every text also gets a score from the frequencies of its words.
 """
@@ -14,10 +19,12 @@ For comparison every text also gets a score from the frequencies of its words.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +33,11 @@ from pitlane.llm.stored import input_columns, spread, stored
 from pitlane.llm.textbytes import Chunk, chunks, mix, words
 from pitlane.llm.tiles import units
 
-LENGTHS = (1, 2, 3, 4, 5)           # bytes in the contexts
+LENGTHS = (1, 2, 3, 4, 5, 6, 7)     # bytes in the contexts
+SHARED = (1, 2)                     # those whose counts every task has
 ORDERS = len(LENGTHS)
 REACH = max(LENGTHS)
 BINS = 33               # steps of the last stage, over -8 .. 8 in the logistic domain
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _stretch(p: np.ndarray) -> np.ndarray:
@@ -42,9 +49,10 @@ def _squash(x: np.ndarray) -> np.ndarray:
 
 
 def byte_grams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the five before it, packed in one number, for all texts of
+    """Each byte with the seven before it, packed in one number, for all texts of
     a chunk and an end mark (0) after each; and the texts' bounds in that list.
-    Zeros stand before a text's start."""
+    The nearest byte before stands first, the byte itself last.  Zeros stand
+    before a text's start."""
     n = chunk.rows
     size = np.diff(chunk.bounds)
     spaced = np.zeros(len(chunk.data) + REACH * (n + 1), dtype=np.uint64)
@@ -52,7 +60,7 @@ def byte_grams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     spaced[np.arange(len(chunk.data)) + REACH * (row + 1)] = chunk.data
     grams = spaced[REACH:].copy()
     for back in range(1, REACH + 1):
-        grams |= spaced[REACH - back:len(spaced) - back] << np.uint64(8 * back)
+        grams |= spaced[REACH - back:len(spaced) - back] << np.uint64(64 - 8 * back)
     keep = np.ones(len(grams), dtype=bool)
     ends = np.cumsum(size) + REACH * np.arange(n)          # where each text's end mark stands
     for after in range(1, REACH):
@@ -60,39 +68,60 @@ def byte_grams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return grams[keep], np.append(0, np.cumsum(size + 1))
 
 
-def _slots(grams: np.ndarray, bits: int):
-    """For every bit of each gram's last byte, first bit first: the bit, and the
-    table slots of all context lengths."""
-    last = (grams & np.uint64(255)).astype(np.uint64)
-    contexts = [mix((grams >> np.uint64(8)) % np.uint64(1 << 8 * k) * _MULTIPLIER + np.uint64(k))
-                for k in LENGTHS]
-    for i in range(7, -1, -1):
-        node = (last | np.uint64(256)) >> np.uint64(i + 1)      # the bits already known, behind a 1
-        yield (last >> np.uint64(i) & np.uint64(1)).astype(np.int64), [
-            (mix(c + node * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits)).astype(np.int64) for c in contexts]
+def _after(grams: np.ndarray, length: int) -> np.ndarray:
+    """The last ``length`` bytes of the contexts, and the byte itself."""
+    return grams >> np.uint64(64 - 8 * length) << np.uint64(8) | grams & np.uint64(255)
+
+
+def _merge(keys: list[np.ndarray], numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(back, weights=np.concatenate(numbers), minlength=len(distinct))
+
+
+class Contexts:
+    """How often each byte came after each context of the given lengths."""
+
+    def __init__(self, grams: np.ndarray, times: np.ndarray, lengths: tuple[int, ...]):
+        self.tables = {}
+        for k in lengths:
+            keys, found = _merge([_after(grams, k)], [times])
+            self.tables[k] = keys, np.append(0, np.cumsum(found))
+
+    def bits(self, grams: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For every bit of each gram's last byte, first bit first: how often it
+        was 0 and 1 after the context and the bits before it."""
+        keys, below = self.tables[length]
+        own, back = np.unique(_after(grams, length), return_inverse=True)
+        low = below[np.searchsorted(keys, own & ~np.uint64(255))]
+        high = below[np.searchsorted(keys, own | np.uint64(255), side="right")]
+        for i in map(np.uint64, range(7, -1, -1)):
+            middle = below[np.searchsorted(keys, (own >> i | np.uint64(1)) << i)]
+            yield (middle - low)[back], (high - middle)[back]
+            one = (own >> i & np.uint64(1)).astype(bool)
+            low, high = np.where(one, middle, low), np.where(one, high, middle)
 
 
 @dataclass
 class Mixer:
-    """Bit counts by slot, mixing weights by gate, and the last stage's table."""
+    """Mixing weights by gate, and the last stage's table."""
 
-    counts: np.ndarray              # [2, slots]
     weights: np.ndarray             # [8 * (ORDERS + 1), ORDERS]
     outcomes: np.ndarray            # [2, 8, BINS]
 
     @classmethod
-    def fresh(cls, counts: np.ndarray) -> Mixer:
+    def fresh(cls) -> Mixer:
         prior = _squash(np.linspace(-8, 8, BINS)) * 20
-        return cls(counts, np.full((8 * (ORDERS + 1), ORDERS), 0.3),
+        return cls(np.full((8 * (ORDERS + 1), ORDERS), 0.3),
                    np.repeat(np.stack([20 - prior, prior])[:, None], 8, axis=1))
 
-    def _bits(self, grams: np.ndarray, seen: int):
+    def _bits(self, grams: np.ndarray, near: Contexts, far: Contexts, seen: int):
         """Per bit: its value, opinions, gate and mixed logit.  ``seen`` is taken
         off the counts of what happened, to judge counted text as if unseen."""
-        for i, (bit, slots) in enumerate(_slots(grams, int(self.counts.shape[1]).bit_length() - 1)):
+        found = zip(*((near if k in SHARED else far).bits(grams, k) for k in LENGTHS))
+        for i, counts in enumerate(found):
+            bit = (grams >> np.uint64(7 - i) & np.uint64(1)).astype(np.int64)
             opinions, known = np.empty((len(grams), ORDERS)), np.zeros(len(grams), dtype=np.int64)
-            for k, slot in enumerate(slots):
-                zero, one = self.counts[0, slot].astype(float), self.counts[1, slot].astype(float)
+            for k, (zero, one) in enumerate(counts):
                 if seen:
                     zero, one = np.maximum(0, zero - (1 - bit)), np.maximum(0, one - bit)
                 opinions[:, k] = _stretch((one + 0.05) / (zero + one + 0.1))
@@ -100,11 +129,12 @@ class Mixer:
             gate = i * (ORDERS + 1) + known
             yield i, bit, opinions, gate, np.clip((opinions * self.weights[gate]).sum(axis=1), -8, 8)
 
-    def learn(self, grams: np.ndarray, times: np.ndarray, rate: float = 0.4, batch: int = 4096) -> None:
+    def learn(self, grams: np.ndarray, times: np.ndarray, near: Contexts, far: Contexts,
+              rate: float = 0.4, batch: int = 4096) -> None:
         """One online step for each batch of counted grams."""
         for at in range(0, len(grams), batch):
-            share = times[at:at + batch].astype(float)
-            for i, bit, opinions, gate, logit in self._bits(grams[at:at + batch], 1):
+            share = times[at:at + batch]
+            for i, bit, opinions, gate, logit in self._bits(grams[at:at + batch], near, far, 1):
                 error = (bit - _squash(logit)) * share
                 total = np.bincount(gate, weights=share, minlength=len(self.weights))
                 for k in range(ORDERS):
@@ -114,11 +144,11 @@ class Mixer:
                 for value in (0, 1):
                     self.outcomes[value, i] += np.bincount(place, weights=share * (bit == value), minlength=BINS)
 
-    def log10(self, grams: np.ndarray) -> np.ndarray:
+    def log10(self, grams: np.ndarray, near: Contexts, far: Contexts) -> np.ndarray:
         """Logarithm of each gram's last byte after the others."""
         out = np.zeros(len(grams))
         refined = _stretch((self.outcomes[1] + 0.5) / (self.outcomes.sum(axis=0) + 1))
-        for i, bit, _, _, logit in self._bits(grams, 0):
+        for i, bit, _, _, logit in self._bits(grams, near, far, 0):
             place = np.clip((logit + 8) * (BINS - 1) / 16, 0, BINS - 1.000001)
             low = place.astype(np.int64)
             part = place - low
@@ -128,73 +158,64 @@ class Mixer:
         return out
 
 
-class Remembering:
-    """Scores of grams, kept in a table of fixed size while a task runs."""
-
-    def __init__(self, model: Mixer, bits: int = 20):
-        self.model, self.shift = model, np.uint64(64 - bits)
-        self.keys = np.full(1 << bits, 2**64 - 1, dtype=np.uint64)
-        self.values = np.zeros(1 << bits)
-
-    def __call__(self, grams: np.ndarray) -> np.ndarray:
-        slot = ((grams * _MULTIPLIER) >> self.shift).astype(np.int64)
-        out = self.values[slot]
-        new = np.flatnonzero(self.keys[slot] != grams)
-        if len(new):
-            distinct, back = np.unique(grams[new], return_inverse=True)
-            found = np.concatenate([self.model.log10(distinct[a:a + 16384]) for a in range(0, len(distinct), 16384)])
-            out[new] = found[back]
-            place = ((distinct * _MULTIPLIER) >> self.shift).astype(np.int64)
-            self.values[place], self.keys[place] = found, distinct
-            # of grams with one slot the last stays in both tables
-        return out
+def _packed(**columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(columns, row)) for row in zip(*columns.values())])
 
 
-_latest: dict[str, object] = {}
+def _shares(part: np.ndarray, parts: int) -> list[np.ndarray]:
+    part = part.astype(np.min_scalar_type(parts))       # short numbers are sorted faster
+    order = np.argsort(part, kind="stable")
+    return np.split(order, np.searchsorted(part[order], np.arange(1, parts)))
 
 
-def _remembering(model: Mixer) -> Remembering:
-    """One table for all tasks that a Python worker runs with a model."""
-    if _latest.get("model") is not model:
-        _latest.update(model=model, scores=Remembering(model))
-    return _latest["scores"]
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """Compressed byte by byte: the high bytes of small numbers take no room."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T)
+    return planes.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _merge(keys: list[np.ndarray], numbers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(back, weights=np.concatenate(numbers), minlength=len(distinct))
+def _restore(data: bytes, kind: str) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def _packed(**columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([dict(zip(columns, row)) for row in zip(*columns.values())])
+def _squeeze_sorted(keys: np.ndarray) -> bytes:
+    """Distinct keys by their distances, then how often each stands."""
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    distances = _squeeze(np.diff(keys[first], prepend=np.uint64(0)))
+    return len(distances).to_bytes(8, "little") + distances + _squeeze(np.diff(np.append(first, len(keys))).astype("u4"))
 
 
-def _shares(part: np.ndarray, parts: int) -> list[np.ndarray]:
-    order = np.argsort(part, kind="stable")
-    return np.split(order, np.searchsorted(part[order], np.arange(1, parts)))
+def _restore_sorted(data: bytes) -> np.ndarray:
+    end = 8 + int.from_bytes(data[:8], "little")
+    return np.repeat(np.cumsum(_restore(data[8:end], "u8"), dtype=np.uint64), _restore(data[end:], "u4"))
 
 
 def _count_grams(parts: int):
-    """Counts of all grams of a task's texts, dealt by gram."""
+    """All grams of a task's texts, dealt by their nearest context bytes, and how
+    often each is in texts to learn from."""
     def run(batches):
         keys, times = [np.zeros(0, np.uint64)], [np.zeros(0)]
         for batch in batches:
-            for chunk in chunks(batch.column("text")):
-                own = np.sort(byte_grams(chunk)[0])
-                first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                keys.append(own[first])
-                times.append(np.diff(np.append(first, len(own))).astype(float))
-                if sum(map(len, keys)) > 4_000_000:
-                    keys, times = ([x] for x in _merge(keys, times))
-                    if len(keys[0]) > 3_000_000:
-                        yield from deal(keys[0], times[0])
-                        keys, times = [np.zeros(0, np.uint64)], [np.zeros(0)]
+            for held in (False, True):
+                here = batch.filter(pc.equal(batch.column("held_out"), held))
+                for chunk in chunks(here.column("text")):
+                    own = np.sort(byte_grams(chunk)[0])
+                    first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                    keys.append(own[first])
+                    times.append(np.diff(np.append(first, len(own))) * (0.0 if held else 1.0))
+                    if sum(map(len, keys)) > 4_000_000:
+                        keys, times = ([x] for x in _merge(keys, times))
+                        if len(keys[0]) > 3_000_000:
+                            yield from deal(keys[0], times[0])
+                            keys, times = [np.zeros(0, np.uint64)], [np.zeros(0)]
         yield from deal(*_merge(keys, times))
 
     def deal(keys, times):
-        for p, own in enumerate(_shares((mix(keys) % np.uint64(parts)).astype(np.int64), parts)):
+        for p, own in enumerate(_shares((mix(keys >> np.uint64(40)) % np.uint64(parts)).astype(np.int64), parts)):
             if len(own):
-                yield _packed(unit=[p], keys=[keys[own].tobytes()], times=[times[own].tobytes()])
+                yield _packed(unit=[p], keys=[_squeeze_sorted(keys[own])], times=[_squeeze(times[own].astype("i8"))])
     return run
 
 
@@ -202,92 +223,92 @@ def _arrays(table: pa.Table, column: str, kind: str) -> list[np.ndarray]:
     return [np.frombuffer(x, kind) for x in table.column(column).to_pylist()]
 
 
+def _counted(table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for keys, times in zip(table.column("keys").to_pylist(), table.column("times").to_pylist()):
+        yield _restore_sorted(keys), _restore(times, "i8").astype(float)
+
+
 def _sum_grams(batches):
     for table in units(batches):
-        keys, times = _merge(_arrays(table, "keys", "u8"), _arrays(table, "times", "f8"))
-        order = np.argsort(mix(keys))               # no order for the learning to lean on
-        for at in range(0, len(order), 250_000):
-            own = order[at:at + 250_000]
-            yield _packed(keys=[keys[own].tobytes()], times=[times[own].tobytes()])
+        keys, times = _merge(*zip(*_counted(table)))
+        yield _packed(keys=[_squeeze_sorted(keys)], times=[_squeeze(times.astype("i8"))])
 
 
-def _count_bits(bits: int, ranges: int):
-    """Sums by table slot, dealt by range of slots."""
-    def run(batches):
-        counts = np.zeros((2, 1 << bits))
-        for batch in batches:
-            for keys, times in zip(_arrays(batch, "keys", "u8"), _arrays(batch, "times", "f8")):
-                for bit, slots in _slots(keys, bits):
-                    for slot in slots:
-                        for value in (0, 1):
-                            here = bit == value
-                            np.add.at(counts[value], slot[here], times[here])
-        for r, part in enumerate(np.split(counts, ranges, axis=1)):
-            at = np.flatnonzero(part.any(axis=0))
-            if len(at):
-                yield _packed(unit=[r], at=[at.astype("u4").tobytes()], found=[part[:, at].astype("f4").tobytes()])
-    return run
+def _short_contexts(batches):
+    for batch in batches:
+        for keys, times in _counted(batch):
+            near, found = _merge([keys & np.uint64(0xFFFF0000000000FF)], [times])
+            yield _packed(keys=[_squeeze_sorted(near)], times=[_squeeze(found.astype("i8"))])
 
 
-def _sum_bits(width: int):
-    def run(batches):
-        for table in units(batches):
-            total = np.zeros((2, width), dtype=np.float32)
-            for at, found in zip(_arrays(table, "at", "u4"), _arrays(table, "found", "f4")):
-                total[:, at] += found.reshape(2, -1)
-            yield _packed(unit=[table.column("unit")[0].as_py()], total=[total.tobytes()])
-    return run
+def gram_counts(rows: DataFrame) -> DataFrame:
+    """Distinct grams of all ``rows`` (text, held_out), each with its number in
+    those not held out; all that share three context bytes are in one row."""
+    parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.select("text", "held_out").mapInArrow(_count_grams(parts), "unit long, keys binary, times binary")
+    return stored(spread(dealt, "unit").sortWithinPartitions("unit")
+                  .mapInArrow(_sum_grams, "keys binary, times binary"), "gram-counts", 64)
 
 
-def train(texts: DataFrame, slot_bits: int = 22) -> Mixer:
-    """Learn from all rows of ``texts`` (column text).  Counts are summed by
-    Spark; what reaches the caller is the table of 2**slot_bits slots."""
-    spark = texts.sparkSession
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = stored(texts.mapInArrow(_count_grams(parts), "unit long, keys binary, times binary"), "grams")
-    grams = stored(spread(dealt, "unit").sortWithinPartitions("unit")
-                   .mapInArrow(_sum_grams, "keys binary, times binary"), "gram-counts", 16)
-    ranges = 64
-    slots = stored(grams.mapInArrow(_count_bits(slot_bits, ranges), "unit long, at binary, found binary"), "bits")
-    counts = np.zeros((2, 1 << slot_bits), dtype=np.float32)
-    width = (1 << slot_bits) // ranges
-    for row in stored(spread(slots, "unit").sortWithinPartitions("unit")
-                      .mapInArrow(_sum_bits(width), "unit long, total binary"), "bit-counts", 16).toLocalIterator():
-        counts[:, row["unit"] * width:(row["unit"] + 1) * width] = np.frombuffer(row["total"], "f4").reshape(2, -1)
-    fresh = spark.sparkContext.broadcast(counts)
+def gram_scores(grams: DataFrame, parts: int) -> DataFrame:
+    """Scores of all distinct grams, dealt by gram: unit, keys, scores."""
+    spark = grams.sparkSession
+    keys, times = [np.zeros(0, np.uint64)], [np.zeros(0)]
+    for row in grams.mapInArrow(_short_contexts, "keys binary, times binary").toLocalIterator():
+        keys.append(_restore_sorted(bytes(row["keys"])))
+        times.append(_restore(bytes(row["times"]), "i8").astype(float))
+        if sum(map(len, keys[1:])) > 2_000_000:
+            keys, times = ([x] for x in _merge(keys, times))
+    short = spark.sparkContext.broadcast(_merge(keys, times))
 
     def learn(batches):
-        model, seen = Mixer.fresh(fresh.value), 0.0
+        model, seen, near = Mixer.fresh(), 0.0, Contexts(*short.value, SHARED)
         for batch in batches:
-            for keys, times in zip(_arrays(batch, "keys", "u8"), _arrays(batch, "times", "f8")):
-                model.learn(keys, times)
+            for keys, times in _counted(batch):
+                far = Contexts(keys, times, LENGTHS[len(SHARED):])
+                order = np.argsort(mix(keys))               # no order for the learning to lean on
+                order = order[times[order] > 0]
+                model.learn(keys[order], times[order], near, far)
                 seen += times.sum()
         yield _packed(seen=[seen], weights=[(model.weights * seen).ravel().tolist()],
                       outcomes=[model.outcomes.ravel().tolist()])
     lessons = stored(grams.mapInArrow(learn, "seen double, weights array<double>, outcomes array<double>"), "weights", 16)
-    model = Mixer.fresh(counts)
+    model = Mixer.fresh()
     seen = lessons.agg(F.sum("seen")).first()[0]
     if seen:
         for name, scale in (("weights", seen), ("outcomes", 1)):
-            rows = lessons.select(F.posexplode(name)).groupBy("pos").agg(F.sum("col").alias("x")).collect()
-            total = np.array([r["x"] for r in sorted(rows, key=lambda r: r["pos"])]) / scale
+            found = lessons.select(F.posexplode(name)).groupBy("pos").agg(F.sum("col").alias("x")).collect()
+            total = np.array([r["x"] for r in sorted(found, key=lambda r: r["pos"])]) / scale
             setattr(model, name, total.reshape(getattr(model, name).shape))
-    return model
+
+    def score(batches):
+        near = Contexts(*short.value, SHARED)
+        for batch in batches:
+            for keys, times in _counted(batch):
+                far = Contexts(keys, times, LENGTHS[len(SHARED):])
+                found = np.concatenate([model.log10(keys[a:a + 16384], near, far) for a in range(0, len(keys), 16384)])
+                for p, own in enumerate(_shares(_gram_unit(keys, parts), parts)):
+                    if len(own):
+                        yield _packed(unit=[p], keys=[_squeeze_sorted(keys[own])], scores=[found[own].astype("f4").tobytes()])
+    return grams.mapInArrow(score, "unit long, keys binary, scores binary")
+
+
+def _gram_unit(grams: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(grams) % np.uint64(parts)).astype(np.int64)
 
 
 _END = np.uint64(0x0123456789ABCDEF)        # stands for the end token among word fingerprints
 
 
-def _score(shared, parts: int):
-    """Rows of two kinds: one per text (place, id, score) and, per group of texts
-    and part of the vocabulary, which text has which word how often."""
+def _postings(parts: int):
+    """Rows of three kinds: one per text (place, id) and, per group of texts, which
+    text has which word how often (by part of the vocabulary), and which has which
+    gram (by part of the grams, in units from ``parts`` on)."""
     def run(batches):
-        score, group = _remembering(shared.value), TaskContext.get().partitionId() << 32
+        group = TaskContext.get().partitionId() << 32
         for batch in batches:
             learned = ~batch.column("held_out").to_numpy(zero_copy_only=False)
             for chunk in chunks(batch.column("text"), 1 << 22):
-                grams, bounds = byte_grams(chunk)
-                found = np.add.reduceat(score(grams), bounds[:-1])
                 code, at = words(chunk)
                 count = np.diff(at)
                 text = np.append(np.repeat(np.arange(chunk.rows), count), np.arange(chunk.rows))
@@ -297,10 +318,10 @@ def _score(shared, parts: int):
                 rows = slice(chunk.first, chunk.first + chunk.rows)
                 none = pa.nulls(chunk.rows, pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(chunk.rows, group)), pa.nulls(chunk.rows, pa.int64()),
+                    [pa.array(np.full(chunk.rows, group)), pa.array(np.full(chunk.rows, -1 - group % parts)),
                      pa.array(np.arange(chunk.rows, dtype=np.int64)), batch.column("id").slice(chunk.first, chunk.rows),
-                     pa.array(~learned[rows]), pa.array(count + 1), pa.array(found), none, none, none],
-                    ["group", "unit", "place", "id", "held_out", "n_tokens", "score", "words", "texts", "times"])
+                     pa.array(~learned[rows]), pa.array(count + 1), none, none, none],
+                    ["group", "unit", "place", "id", "held_out", "n_tokens", "words", "texts", "times"])
                 part = (distinct[word] >> np.uint64(20)).astype(np.int64) % parts
                 for p, own in enumerate(_shares(part, parts)):
                     if len(own):
@@ -309,52 +330,95 @@ def _score(shared, parts: int):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([group]), pa.array([p]), pa.nulls(1, pa.int64()),
                              pa.nulls(1, batch.schema.field("id").type), pa.nulls(1, pa.bool_()), pa.nulls(1, pa.int64()),
-                             pa.nulls(1, pa.float64()), pa.array([distinct[word[own]].tobytes()]),
-                             pa.array([text[own].astype("u4").tobytes()]),
-                             pa.array([(times[own] * sign).astype("i4").tobytes()])],
-                            ["group", "unit", "place", "id", "held_out", "n_tokens", "score", "words", "texts", "times"])
+                             pa.array([_squeeze_sorted(distinct[word[own]])]),
+                             pa.array([_squeeze(text[own].astype("u4"))]),
+                             pa.array([_squeeze((times[own] * sign).astype("i4"))])],
+                            ["group", "unit", "place", "id", "held_out", "n_tokens", "words", "texts", "times"])
+                grams, bounds = byte_grams(chunk)
+                text = np.repeat(np.arange(chunk.rows, dtype="u4"), np.diff(bounds))
+                order = np.argsort(grams, kind="stable")
+                grams, text = grams[order], text[order]
+                for p, own in enumerate(_shares(_gram_unit(grams, parts), parts)):
+                    if len(own):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([group]), pa.array([parts + p]), pa.nulls(1, pa.int64()),
+                             pa.nulls(1, batch.schema.field("id").type), pa.nulls(1, pa.bool_()), pa.nulls(1, pa.int64()),
+                             pa.array([_squeeze_sorted(grams[own])]), pa.array([_squeeze(text[own])]), pa.nulls(1, pa.binary())],
+                            ["group", "unit", "place", "id", "held_out", "n_tokens", "words", "texts", "times"])
                 group += 1
     return run
 
 
-def _word_sums(batches):
+def _word_sums(table: pa.Table) -> Iterator[dict]:
     """For a part of the vocabulary and each group of texts: every text's sum of
     log10(count + 0.1) over its words, and how many of them were counted.  The
     part's own totals are a row of group -1."""
-    for table in units(batches):
-        groups = table.column("group").to_pylist()
-        keys, times = _arrays(table, "words", "u8"), _arrays(table, "times", "i4")
-        distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
-        count = np.bincount(back, weights=np.maximum(0, -np.concatenate(times)), minlength=len(distinct))
-        yield _packed(unit=[-1], logs=[np.array([count.sum()]).tobytes()],
-                      known=[np.array([(count > 0).sum()], dtype=float).tobytes()])
-        at = 0
-        for group, own, text in zip(groups, times, _arrays(table, "texts", "u4")):
-            here = count[back[at:at + len(own)]]
-            at += len(own)
-            n = np.abs(own)
-            yield _packed(unit=[group], logs=[np.bincount(text, weights=n * np.log10(here + 0.1)).tobytes()],
-                          known=[np.bincount(text, weights=n * (here > 0)).tobytes()])
+    groups = table.column("group").to_pylist()
+    keys = [_restore_sorted(x) for x in table.column("words").to_pylist()]
+    times, texts = ([_restore(x, kind) for x in table.column(c).to_pylist()] for c, kind in (("times", "i4"), ("texts", "u4")))
+    distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
+    count = np.bincount(back, weights=np.maximum(0, -np.concatenate(times)), minlength=len(distinct))
+    yield {"group": -1, "logs": np.array([count.sum()]).tobytes(),
+           "known": np.array([(count > 0).sum()], dtype=float).tobytes(), "score": b""}
+    at = 0
+    for group, own, text in zip(groups, times, texts):
+        here = count[back[at:at + len(own)]]
+        at += len(own)
+        n = np.abs(own)
+        yield {"group": group, "logs": np.bincount(text, weights=n * np.log10(here + 0.1)).tobytes(),
+               "known": np.bincount(text, weights=n * (here > 0)).tobytes(), "score": b""}
+
+
+def _gram_sums(table: pa.Table) -> Iterator[dict]:
+    """For a part of the grams and each group of texts: every text's sum of scores."""
+    rows = table.select(["group", "words", "texts", "times"]).to_pylist()
+    scored = [r for r in rows if r["group"] < 0]
+    keys = np.concatenate([_restore_sorted(r["words"]) for r in scored])
+    order = np.argsort(keys)
+    keys, scores = keys[order], np.concatenate([np.frombuffer(r["times"], "f4") for r in scored])[order]
+    for r in rows:
+        if r["group"] >= 0:
+            found = scores[np.searchsorted(keys, _restore_sorted(r["words"]))]
+            yield {"group": r["group"], "logs": b"", "known": b"",
+                   "score": np.bincount(_restore(r["texts"], "u4"), weights=found).tobytes()}
+
+
+def _sums(parts: int):
+    """Sums by group for words and grams; rows of single texts pass through."""
+    def run(batches):
+        for table in units(batches):
+            kind = pa.schema([("group", pa.int64()), ("place", pa.int64()), ("id", table.schema.field("id").type),
+                              ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
+                              *((c, pa.binary()) for c in ("logs", "known", "score"))])
+            unit = table.column("unit")[0].as_py()
+            if unit < 0:
+                for batch in table.select(kind.names[:5]).to_batches():
+                    yield pa.RecordBatch.from_arrays(
+                        [*batch.columns, *[pa.nulls(len(batch), pa.binary())] * 3], kind.names)
+            else:
+                for row in _word_sums(table) if unit < parts else _gram_sums(table):
+                    yield pa.RecordBatch.from_pylist([row], schema=kind)
+    return run
 
 
 def _text_sums(batches):
     """Sums over the parts of the vocabulary, a row for each text of a group."""
     for table in units(batches):
         found = []
-        for column in ("logs", "known"):
-            parts = _arrays(table, column, "f8")
-            total = np.zeros(max(map(len, parts)))
+        columns = [_arrays(table, c, "f8") for c in ("logs", "known", "score")]
+        n = max(len(part) for parts in columns for part in parts)
+        for parts in columns:
+            total = np.zeros(n)
             for part in parts:
                 total[:len(part)] += part
             found.append(total)
-        n = len(found[0])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(n, table.column("unit")[0].as_py())), pa.array(np.arange(n)), pa.array(found[0]),
-             pa.array(np.rint(found[1]).astype(np.int64))], ["group", "place", "logs", "n_known"])
+             pa.array(np.rint(found[1]).astype(np.int64)), pa.array(found[2])],
+            ["group", "place", "logs", "n_known", "score"])
 
 
-def likelihoods(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text",
-                slot_bits: int = 22) -> DataFrame:
+def likelihoods(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: id, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``,
     ``base_score`` and ``score``, both log10 probabilities of the whole text.
 
@@ -366,20 +430,23 @@ def likelihoods(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     rows = input_columns(docs.withColumn("_held", F.coalesce(held_out, F.lit(False))),
                          id=id_col, text=text_col, held_out="_held")
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = rows.sparkSession.sparkContext.broadcast(train(rows.where("not held_out").select("text"), slot_bits))
     kind = rows.schema["id"].dataType.simpleString()
-    found = stored(rows.mapInArrow(_score(model, parts), (
-        f"group long, unit long, place long, id {kind}, held_out boolean, n_tokens long, score double,"
-        "words binary, texts binary, times binary")), "scores", 4096)
-    postings = found.where("unit is not null").select("unit", "group", "words", "texts", "times")
-    sums = stored(spread(postings, "unit").sortWithinPartitions("unit").mapInArrow(
-        _word_sums, "unit long, logs binary, known binary"), "word-sums", 64)
-    by_text = stored(spread(sums, "unit").sortWithinPartitions("unit").mapInArrow(
-        _text_sums, "group long, place long, logs double, n_known long"), "text-sums", 64)
+    columns = f"group long, unit long, place long, id {kind}, held_out boolean, n_tokens long"
+    scores = gram_scores(gram_counts(rows), parts).select(
+        F.lit(-1).cast("long").alias("group"), (F.col("unit") + parts).alias("unit"),
+        F.col("keys").alias("words"), F.col("scores").alias("times"))
+    found = (rows.mapInArrow(_postings(parts), f"{columns}, words binary, texts binary, times binary")
+             .unionByName(scores, allowMissingColumns=True))
+    sums = stored(spread(found, "unit").sortWithinPartitions("unit").mapInArrow(_sums(parts), (
+        f"group long, place long, id {kind}, held_out boolean, n_tokens long, logs binary, known binary, score binary")),
+        "sums", 512)
+    by_text = stored(spread(sums.where("place is null").select(F.col("group").alias("unit"), "logs", "known", "score"), "unit")
+                     .sortWithinPartitions("unit").mapInArrow(
+        _text_sums, "group long, place long, logs double, n_known long, score double"), "text-sums", 64)
     totals = by_text.where("group < 0").first()
     tokens, kinds = (totals["logs"], totals["n_known"]) if totals else (0, 0)
     scale = float(np.log10(tokens + 0.1 * (kinds + 1)))
-    return (found.where("unit is null").select("group", "place", "id", "held_out", "n_tokens", "score")
+    return (sums.where("place is not null").select("group", "place", "id", "held_out", "n_tokens")
             .join(by_text, ["group", "place"])
             .select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
                     F.lit(int(tokens)).cast("long").alias("train_tokens"),

@@ -9,13 +9,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pitlane.llm.bit_mixing import likelihoods
+from pitlane.llm.bit_mixing import Contexts, byte_grams, likelihoods
 from pitlane.llm.minhash_links import near_duplicate_texts
 from pitlane.llm.passage_removal import remove_repeated_passages
 from pitlane.llm.streaming_bpe import Codec, Encoder, default_tokenizer, encode_texts
+from pitlane.llm.textbytes import chunks
 from pitlane.llm.toxicity import score_texts, train
 
 
@@ -103,15 +105,25 @@ def test_toxicity_finds_insults_it_learned(spark, texts):
 
 def test_likelihood_is_higher_for_familiar_text(texts):
     rows = [(i, made_up(60, i % 7)) for i in range(60)] + [(100, "QZXJ @@ 9182 " * 20), (101, None)]
-    got = {r["doc_id"]: r for r in likelihoods(texts(rows), F.col("doc_id") >= 50, slot_bits=16).collect()}
+    got = {r["doc_id"]: r for r in likelihoods(texts(rows), F.col("doc_id") >= 50).collect()}
     assert got[50]["held_out"] and not got[1]["held_out"] and got[101]["n_tokens"] == 1
     assert got[50]["n_known"] == 61 and got[50]["score"] / 60 > got[100]["score"] / 60
     assert all(r["score"] < 0 for r in got.values())
 
 
+def test_bits_are_counted_exactly_after_seven_bytes():
+    grams, _ = byte_grams(next(chunks(pa.array(["1234567a", "1234567a", "1234567b", "x234567b"]))))
+    own = np.unique(grams[[7]])
+    counts = Contexts(grams, np.ones(len(grams)), (6, 7))
+    # a and b differ in their last two bits
+    assert [(int(z[0]), int(o[0])) for z, o in counts.bits(own, 7)] == [
+        (3, 0), (0, 3), (0, 3), (3, 0), (3, 0), (3, 0), (2, 1), (0, 2)]
+    assert [(int(z[0]), int(o[0])) for z, o in counts.bits(own, 6)][-2:] == [(2, 2), (0, 2)]
+
+
 @pytest.mark.parametrize("operation", [
     near_duplicate_texts, remove_repeated_passages, encode_texts,
-    lambda d: likelihoods(d, d["doc_id"] > 0, slot_bits=12)])
+    lambda d: likelihoods(d, d["doc_id"] > 0)])
 def test_empty_tables_give_no_rows(texts, operation):
     assert operation(texts([])).count() == 0
 
