@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from pitlane.llm.stored import input_columns, spread, stored
 from pitlane.llm.tiles import units
 
-LARGEST = 1 << 24       # quantised components are held within +-this, so that scores fit 64 bits
-
-
 def _pack(bits: np.ndarray) -> np.ndarray:
     """Rows of 0/1 (padded to a multiple of 64) as 64-bit words."""
     return np.packbits(bits, axis=-1, bitorder="little").view(np.uint64)
@@ -119,6 +116,9 @@ def _search(k: int, at_once: int = 16):
             values = table.column("values").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
             if asks.all() or not asks.any():
                 continue
+            largest = [int(np.abs(values[x].astype(float)).max()) for x in (asks, ~asks)]
+            if 4 * values.shape[1] * largest[0] * largest[1] >= 1 << 62:
+                raise ValueError("vector components are too large for scores of 64 bits")
             block = SlicedBlock(ids[~asks], values[~asks])
             wanted, queries = ids[asks], values[asks]
             found = [(int(wanted[at + q]), row, score) for at in range(0, len(wanted), at_once)
@@ -139,7 +139,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     Vectors that are NULL, empty or hold NULL or non-finite components, and rows
     without id, take no part.  Only vectors of equal length meet.  Of rows that
     repeat an id and vector one takes part, and no row with the query's own id
-    is a candidate.  An empty table gives no rows.
+    is a candidate.  Components of any size count in full; those too large for
+    scores of 64 bits raise an error.  An empty table gives no rows.
     """
     rows = input_columns(vectors.withColumn("asks", F.coalesce(is_query, F.lit(False))),
                          id=id_col, vector=vector_col, asks="asks")
@@ -147,8 +148,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, id_col: str = "vec_
     usable = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = stored(
         rows.where(F.col("id").isNotNull() & (F.size("vector") > 0) & usable)
-        .select(F.col("id").cast("long").alias("id"), "asks", F.transform(number, lambda x: F.floor(
-            F.least(F.greatest(x, F.lit(-float(LARGEST))), F.lit(float(LARGEST))))).alias("values"))
+        .select(F.col("id").cast("long").alias("id"), "asks", F.transform(number, lambda x: F.floor(x)).alias("values"))
         .dropDuplicates(["id", "values"]), "quantised")
     n, asked = rows.agg(F.count(F.lit(1)), F.count_if("asks")).first()
     row_blocks = max(1, -(-n // max(512, min(rows_per_block, -(-n // 24)))))

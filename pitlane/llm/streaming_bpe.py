@@ -180,20 +180,25 @@ class Codec:
         return b"".join(np.array([self.encoder.special[part]], "<u4").tobytes() if part in self.encoder.special
                         else self._plain(part) for part in self.special.split(text))
 
-    def decode_names(self, ids: bytes) -> bytes:
-        """The tokens' own names with spaces between, as UTF-8: what a tokenizer
-        file without a decoder section stands for."""
-        return b" ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
-    def decode_text(self, ids: bytes, at_once: int = 4096) -> Iterator[str]:
-        """The normalised text with a space after each word, in pieces.  Bytes of
-        a letter cut by a token border wait for the next token."""
+    def _decode(self, ids: bytes, tokens: list[bytes], between: bytes, at_once: int) -> Iterator[str]:
+        """Text in pieces, whatever its length.  Bytes of a letter cut by a border
+        between tokens wait for the next token."""
         machine = codecs.getincrementaldecoder("utf-8")("replace")
         numbers = np.frombuffer(ids, "<u4")
         for at in range(0, len(numbers), at_once):
-            yield machine.decode(b"".join(map(self.bytes.__getitem__, numbers[at:at + at_once].tolist())))
+            piece = between.join(map(tokens.__getitem__, numbers[at:at + at_once].tolist()))
+            yield machine.decode(between + piece if at else piece)
         yield machine.decode(b"", final=True)
 
+    def decode_names(self, ids: bytes, at_once: int = 4096) -> Iterator[str]:
+        """The tokens' own names with spaces between: what a tokenizer file without
+        a decoder section stands for."""
+        return self._decode(ids, self.names, b" ", at_once)
+
+    def decode_text(self, ids: bytes, at_once: int = 4096) -> Iterator[str]:
+        """The normalised text with a space after each word."""
+        return self._decode(ids, self.bytes, b"", at_once)
+
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -219,7 +224,10 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, id_col: str = "d
             for text in batch.column("text"):
                 ids.append(codec.encode(text.as_py() or ""))
                 inside.append(hashlib.sha256(ids[-1]).hexdigest())
-                outside.append(hashlib.sha256(codec.decode_names(ids[-1])).hexdigest())
+                decoded = hashlib.sha256()
+                for piece in codec.decode_names(ids[-1]):
+                    decoded.update(piece.encode())
+                outside.append(decoded.hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(x) // 4 for x in ids], type=pa.int64()),
                  pa.array(inside), pa.array(outside), pa.array(ids, type=pa.binary())],

@@ -84,8 +84,9 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
 
 
 def _value(name: str) -> Column:
-    """The value of a header line, NULL where the line is missing."""
-    found = F.regexp_extract("text", rf"(?m)^{name}: ([^\r\n]*)", 1)
+    """The value of a header line, NULL where the line is missing.  Only \\n ends a
+    line, not the other line ends of Unicode, which a URL may hold."""
+    found = F.regexp_extract("text", rf"(?md)^{name}: ([^\r\n]*)", 1)
     return F.when(F.contains("text", F.lit(f"\n{name}: ")), found)
 
 

@@ -118,3 +118,20 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (5, 5)], "a long, b long")
     got = dict(connected_components(edges).collect())
     assert got == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
+
+
+def test_search_counts_large_components_in_full(spark):
+    rows = [(i, [30_000.0 + 7 * i, -5_000.0 * (i % 4)]) for i in range(40)]
+    got = top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 3, k=3)
+    whole = {i: [int(np.floor(1024 * x)) for x in v] for i, v in rows}
+    scores = {i: sum(x * y for x, y in zip(v, whole[3])) for i, v in whole.items() if i != 3}
+    best = sorted(scores, key=lambda i: (-scores[i], i))[:3]
+    assert [(r["vec_id"], r["score"]) for r in got.orderBy("rank").collect()] == [(i, scores[i]) for i in best]
+
+
+def test_archive_survives_line_ends_of_unicode_in_urls(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://x.example/\u2028X-Page: 999", "a"), (2, "http://x.example/\x85WARC-Type: no", "b")],
+                                  "page_id long, url string, html string")
+    write_archive(pages, str(tmp_path / "archive"))
+    got = read_archive(spark, str(tmp_path / "archive")).orderBy("page").collect()
+    assert [(r["page"], r["record_type"], r["url"]) for r in got] == [(str(p["page_id"]), "response", p["url"]) for p in pages.collect()]
