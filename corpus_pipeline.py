@@ -22,6 +22,9 @@ from pitlane.llm.streaming_bpe import encode_texts
 from pitlane.llm.toxicity import score_texts, train
 
 
+#: Fifty words of running text rarely take fewer bytes.
+PASSAGE_BYTES = 240
+
 _working: list[str] = []        # tables that the latest stage worked with
 
 
@@ -47,18 +50,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @_stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.  Rows
-    that repeat it are dropped too; rows without id stay."""
-    kept = near_duplicate_texts(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    numbered = docs.where("doc_id is not null").join(kept, "doc_id").select(*docs.columns).dropDuplicates(["doc_id"])
-    return numbered.unionByName(docs.where("doc_id is null"))
+    """One document of each group of near copies: that with the smallest id, one
+    without id only where the group has no other.
+
+    Rows are told apart by id and text, so different texts under one id are
+    documents of their own, and of rows that repeat both one stays.  NULL and
+    empty texts are no copies of each other unless their ids are equal too.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64("text").alias("print"))
+    keyed = docs.withColumn("_row", row)
+    kept = near_duplicate_texts(keyed, id_col="_row").where("kept").select("_row").distinct()
+    return keyed.join(kept, "_row").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 @_stage
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages of 400 bytes that occur elsewhere; those
-    of which nothing is left go."""
-    cut = remove_repeated_passages(docs)
+    """Documents without the passages of at least PASSAGE_BYTES that occur
+    elsewhere; those of which nothing is left go.  NULL and empty texts stay."""
+    cut = remove_repeated_passages(docs, PASSAGE_BYTES)
     whole = cut.where("removal.n_removed = 0 or removal.n_removed < removal.n_bytes")
     return (whole.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
             .select(*docs.columns))
