@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators.quality import null_profile as _null_profile
-from pitlane.plans import analytics, audit, gold, ledger, models, setup, standings
+from pitlane.plans import (analytics, audit, changes, gold, history, ledger, models, setup,
+                           standings, strengths)
 from pitlane.plans import silver as silver_plan
 from pitlane.plans.entities import ENTITIES, SILVER_COLUMNS
 from pitlane.plans.loads import Pipeline
-from pitlane.plans.model import StarModel
+from pitlane.plans.model import StarModel, StoredModel
 from pitlane.session import fresh_folder
 from pitlane.sources.lakehouse import Lakehouse
 from pitlane.sources.readers import LANDING_SCHEMAS, LandingFiles, LandingTables
@@ -26,7 +27,11 @@ LANDING_ENTITIES = ("circuits", "races", "constructors", "drivers",
                     "race_results", "sprint_results")
 
 
-def model(spark: SparkSession, data_dir: str) -> StarModel:
+def model(spark: SparkSession, data_dir: str, store: str | None = None) -> StarModel | StoredModel:
+    """The star model over landing tables or, with ``store``, as loads left it in
+    that lakehouse."""
+    if store:
+        return StoredModel(Lakehouse(spark, store))
     return StarModel(LandingTables(spark, data_dir))
 
 
@@ -114,35 +119,35 @@ def fact_session_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- standings -------------------------------------------------------------
 
-def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def driver_standings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Drivers ranked per season by points then wins, published as the
     view ``vw_driver_standing``."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return standings.publish_view(
         standings.driver_standings(m.fact, m.dim_drivers), "vw_driver_standing")
 
 
-def constructor_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def constructor_standings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Constructors ranked per season, published as
     ``constructors_standing_vw``."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return standings.publish_view(
         standings.constructor_standings(m.fact, m.dim_constructors),
         "constructors_standing_vw")
 
 
 def season_driver_table(spark: SparkSession, data_dir: str,
-                        season: int = 2024) -> DataFrame:
+                        season: int = 2024, store: str | None = None) -> DataFrame:
     """One season's driver championship table (default: 2024)."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return standings.season_table(
         standings.driver_standings(m.fact, m.dim_drivers), season, "driver_id")
 
 
 def season_constructor_table(spark: SparkSession, data_dir: str,
-                             season: int = 2025) -> DataFrame:
+                             season: int = 2025, store: str | None = None) -> DataFrame:
     """One season's constructor table (default: the running 2025 season)."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return standings.season_table(
         standings.constructor_standings(m.fact, m.dim_constructors), season,
         "constructor_id")
@@ -150,13 +155,13 @@ def season_constructor_table(spark: SparkSession, data_dir: str,
 
 def compare_drivers(spark: SparkSession, data_dir: str,
                     names: list[str] | None = None,
-                    since: int = 2015) -> DataFrame:
+                    since: int = 2015, store: str | None = None) -> DataFrame:
     """Chosen drivers' standings from ``since`` onward.
 
     Without ``names``, the drivers compared are the champions of the two
     latest seasons (2024 and 2025), every driver carrying such a name.
     """
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     table = standings.driver_standings(m.fact, m.dim_drivers)
     if names is None:
         chosen = (table.where((F.col("standing") == 1)
@@ -185,100 +190,100 @@ def _driver_table(m: StarModel) -> DataFrame:
     return standings.driver_standings(m.fact, m.dim_drivers)
 
 
-def career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def career_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Career span, starts, wins, podiums, points and titles per driver."""
-    return analytics.career_summary(_driver_table(model(spark, data_dir)))
+    return analytics.career_summary(_driver_table(model(spark, data_dir, store)))
 
 
-def champions_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def champions_by_season(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Driver and constructor champions of every season."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return analytics.champions_by_season(
         _driver_table(m), standings.constructor_standings(m.fact, m.dim_constructors))
 
 
-def standings_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+def standings_progression(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Running points and wins per driver, session by session."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return analytics.standings_progression(m.fact, m.dim_drivers)
 
 
-def points_share_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_share_by_season(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Season points as a share of the leader's, comparable across scales."""
-    return analytics.points_share_by_season(_driver_table(model(spark, data_dir)))
+    return analytics.points_share_by_season(_driver_table(model(spark, data_dir, store)))
 
 
-def greatness_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def greatness_score(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Era-neutral career score and rank of drivers with 10+ race starts."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return analytics.greatness_score(m.fact, _driver_table(m), m.dim_drivers,
                                      store=_lakehouse(spark, "greatness"))
 
 
-def circuit_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+def circuit_winners(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Most successful driver(s) at each circuit."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return analytics.circuit_winners(m.race_fact, m.races, m.circuits, m.dim_drivers)
 
 
-def grid_to_finish_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_to_finish_gain(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Places gained from grid to finish per season and driver."""
-    return analytics.grid_to_finish_gain(model(spark, data_dir).race_fact)
+    return analytics.grid_to_finish_gain(model(spark, data_dir, store).race_fact)
 
 
-def constructor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+def constructor_reliability(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Share of unclassified race entries per season and constructor."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return analytics.constructor_reliability(m.race_fact, m.dim_constructors)
 
 
-def region_decade_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_decade_wins(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Race wins by the winner's region per decade."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return analytics.region_decade_wins(m.race_fact, m.dim_drivers)
 
 
-def age_at_first_win(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_at_first_win(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each winner's first race win and age that day."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return analytics.age_at_first_win(m.race_fact, m.dim_drivers)
 
 
-def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def win_streaks(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Longest run of consecutive race wins per driver."""
-    return analytics.win_streaks(model(spark, data_dir).race_fact)
+    return analytics.win_streaks(model(spark, data_dir, store).race_fact)
 
 
-def top_drivers_by_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_drivers_by_wins(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """All-time top ten race winners (ties at tenth included)."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return analytics.top_drivers_by_wins(m.race_fact, m.dim_drivers)
 
 
-def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_summary(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Races, sprints, entries, drivers, constructors, winners per season."""
-    return analytics.season_summary(model(spark, data_dir).fact)
+    return analytics.season_summary(model(spark, data_dir, store).fact)
 
 
-def sprint_vs_race_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def sprint_vs_race_points(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Season points split between races and sprints."""
-    return analytics.sprint_vs_race_points(model(spark, data_dir).fact)
+    return analytics.sprint_vs_race_points(model(spark, data_dir, store).fact)
 
 
-def team_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_dominance(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Leading constructor's share of each season's race wins."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return analytics.team_dominance(m.race_fact, m.dim_constructors)
 
 
-def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+def teammate_head_to_head(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Head-to-head finishing record of team-mates."""
-    return analytics.teammate_head_to_head(model(spark, data_dir).race_fact)
+    return analytics.teammate_head_to_head(model(spark, data_dir, store).race_fact)
 
 
-def session_results_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_results_wide(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """One wide row per session result for dashboards."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return analytics.session_results_wide(m.fact, m.dim_races, m.dim_drivers,
                                           m.dim_constructors)
 
@@ -289,14 +294,14 @@ def approx_drivers_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
         LandingTables(spark, data_dir).read("race_results"))
 
 
-def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_points_quantiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile of classified points per decade."""
-    return analytics.approx_points_quantiles(model(spark, data_dir).race_fact)
+    return analytics.approx_points_quantiles(model(spark, data_dir, store).race_fact)
 
 
-def title_decider_round(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_decider_round(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Session after which each season's driver title was settled."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return analytics.title_decider_round(m.fact, m.dim_drivers)
 
 
@@ -322,16 +327,16 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.load_history(LandingTables(spark, data_dir).read("race_results"))
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """References to entities that do not exist."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return audit.orphan_references(m.fact, m.drivers, m.constructors, m.races,
                                    m.circuits)
 
 
-def unmapped_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_nationalities(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Nationalities the region lookup does not cover."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return audit.unmapped_nationalities(m.dim_drivers, m.dim_constructors, m.lookup)
 
 
@@ -466,6 +471,60 @@ def fact_differences(full: DataFrame, incremental: DataFrame) -> DataFrame:
         side.alias("side"))
 
 
+# -- changes and history ---------------------------------------------------------
+
+def landing_batches(spark: SparkSession, data_dir: str, entities) -> list[str]:
+    """The batches that hold rows of any of the entities, in order."""
+    landing = LandingTables(spark, data_dir)
+    ids = None
+    for name in entities:
+        found = landing.read(name).select("batch_id")
+        ids = found if ids is None else ids.unionByName(found)
+    return sorted(r[0] for r in ids.distinct().collect())
+
+
+def standings_changes_by_batch(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Which drivers' season figures each batch changed, with the values before
+    and after it, late results and corrections of old seasons included.
+
+    Every batch is loaded by a run of its own into one lasting store."""
+    store = store or fresh_folder(spark, "standings-changes")
+    feeds = ["drivers", "race_results", "sprint_results"]
+    for batch in landing_batches(spark, data_dir, feeds):
+        _pipeline(spark, data_dir, "changes", store, entities=feeds, track_standings=True).load_batch(batch)
+    return Lakehouse(spark, store).read("gold", changes.CHANGES).select(*changes.COLUMNS)
+
+
+def withdraw_bad_batch(spark: SparkSession, data_dir: str, batch_id: str = "2025-05",
+                       store: str | None = None) -> DataFrame:
+    """Take one batch back out of bronze, silver and gold while later ones stay,
+    and return the wide session rows that are left.
+
+    A ``store`` is taken as loaded; without one, all batches are loaded first."""
+    if store is None:
+        store = fresh_folder(spark, "withdrawal")
+        pipe = _pipeline(spark, data_dir, "withdrawal", store)
+        for batch in landing_batches(spark, data_dir, LANDING_ENTITIES):
+            pipe.load_batch(batch)
+    _pipeline(spark, data_dir, "withdrawal", store).withdraw_batch(batch_id)
+    return session_results_wide(spark, data_dir, store)
+
+
+def standings_as_of_time(spark: SparkSession, data_dir: str,
+                         moment: str = "2025-06-15 00:00:00") -> DataFrame:
+    """Driver and constructor standings as they stood at a moment (UTC), from the
+    batches that the ledger says were completed by then."""
+    landing = LandingTables(spark, data_dir)
+    return history.standings_of(StarModel(history.LandingAsOf(landing, landing.read("batch_control"), moment)))
+
+
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name and nationality that drivers and constructors had, and from
+    which batch to which."""
+    landing = LandingTables(spark, data_dir)
+    return history.dimension_history(landing, model(spark, data_dir).lookup)
+
+
 # -- bronze --------------------------------------------------------------------
 
 BRONZE_COLUMNS = ["ingestion_timestamp", "data_source"]
@@ -648,17 +707,22 @@ def streaming_standings(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{store.root}/_checkpoints/standings")
 
 
+def driver_versus_car(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Each driver's own strength, apart from that of their cars."""
+    return strengths.driver_versus_car(model(spark, data_dir, store).results, _lakehouse(spark, "strengths"))
+
+
 # -- ratings and models ------------------------------------------------------------
 
-def elo_driver_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def elo_driver_rating(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Sequential pairwise rating of drivers, race by race."""
-    return models.elo_driver_rating(model(spark, data_dir).race_fact,
+    return models.elo_driver_rating(model(spark, data_dir, store).race_fact,
                                     _lakehouse(spark, "elo"))
 
 
-def podium_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def podium_probability_model(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Podium probability of held-out entries from grid, team and driver form."""
-    return models.podium_probability_model(model(spark, data_dir).race_fact)
+    return models.podium_probability_model(model(spark, data_dir, store).race_fact)
 
 
 def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -671,12 +735,12 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                         "column_name", "value")
 
 
-def pole_to_win_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def pole_to_win_conversion(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Share of starts from grid slot 1 that each driver converted to wins."""
-    m = model(spark, data_dir)
+    m = model(spark, data_dir, store)
     return analytics.pole_to_win_conversion(m.race_fact, m.dim_drivers)
 
 
-def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_form(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Points over each driver's last five race entries, entry by entry."""
-    return analytics.rolling_form(model(spark, data_dir).race_fact)
+    return analytics.rolling_form(model(spark, data_dir, store).race_fact)

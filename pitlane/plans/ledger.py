@@ -25,7 +25,7 @@ from pitlane.operators.upsert import update_matched
 from pitlane.sources import schemas
 from pitlane.sources.lakehouse import Lakehouse
 
-IN_PROGRESS, COMPLETED = "in_progress", "completed"
+IN_PROGRESS, COMPLETED, WITHDRAWN = "in_progress", "completed", "withdrawn"
 FLAG_PATTERN = r"^landing/\d{4}-\d{2}/flags/[^/]+\.flag$"
 
 
@@ -127,10 +127,11 @@ class Ledger:
                       self.LAYER, self.TABLE)
 
     def begin(self, batch_id: str) -> bool:
-        """Open a batch as ``in_progress`` once; True when a row was added."""
+        """Open a batch as ``in_progress`` once; True when a row was added.  A
+        withdrawn batch can be opened again."""
         batch_id = validate_batch_id(batch_id)
         ledger = self.read()
-        if ledger.where(F.col("batch_id") == batch_id).limit(1).count():
+        if not ledger.where((F.col("batch_id") == batch_id) & (F.col("status") != WITHDRAWN)).isEmpty():
             return False
         now = self._now()
         row = (self.spark.range(1)
@@ -141,14 +142,24 @@ class Ledger:
         self.lh.append(row, self.LAYER, self.TABLE)
         return True
 
+    def is_open(self, batch_id: str) -> bool:
+        """Whether a run opened the batch and never completed it."""
+        return not self.read().where((F.col("batch_id") == batch_id)
+                                     & (F.col("status") == IN_PROGRESS)).isEmpty()
+
     def complete(self, batch_id: str) -> None:
         """Move the batch's ``in_progress`` rows to ``completed``."""
+        self._move(batch_id, F.col("status") == IN_PROGRESS, COMPLETED)
+
+    def withdraw(self, batch_id: str) -> None:
+        """Mark all of the batch's rows as withdrawn, which makes it pending."""
+        self._move(batch_id, F.col("status") != WITHDRAWN, WITHDRAWN)
+
+    def _move(self, batch_id: str, condition, status: str) -> None:
         batch_id = validate_batch_id(batch_id)
-        ledger = self.read()
         hit = self.spark.range(1).select(F.lit(batch_id).alias("batch_id"))
-        updated = update_matched(
-            ledger, ["batch_id"], hit, F.col("status") == IN_PROGRESS,
-            {"status": F.lit(COMPLETED), "updated_timestamp": self._now()})
+        updated = update_matched(self.read(), ["batch_id"], hit, condition,
+                                 {"status": F.lit(status), "updated_timestamp": self._now()})
         self.lh.write(updated, self.LAYER, self.TABLE)
 
     def reset(self) -> None:

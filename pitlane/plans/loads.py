@@ -9,14 +9,19 @@ The incremental load of batch ``b``:
 1. opens ``b`` in the ledger (once; a resumed batch keeps its row);
 2. replaces bronze partition ``batch_id=b`` of every entity, so a rerun
    never duplicates rows;
-3. cleans the batch's rows and upserts them into silver: new keys are
-   inserted, a stored key is replaced (every non-key column, NULLs
+3. cleans the batch's rows once, stores them and upserts them into silver: new
+   keys are inserted, a stored key is replaced (every non-key column, NULLs
    included) only when ``b`` is not older than its stored batch;
-4. carries the silver rows that now carry ``b`` into gold (dimensions and
-   fact, last write wins) and recomputes every race whose own row or whose
-   circuit changed, removing races that lost their circuit;
+4. carries the silver rows that now carry ``b`` into the dimensions, rebuilds the
+   fact's touched partitions from silver, and recomputes every race whose own row
+   or whose circuit changed, removing races that lost their circuit;
 5. closes ``b`` only after gold is written.
 
+Entities don't depend on each other, so each step handles them side by side.
+A batch found still open was broken off, perhaps while partitions were being
+swapped; its touched partitions are then rebuilt from bronze rather than merged.
+Withdrawing a batch rebuilds them in the same way, without that batch's rows.
+
 Results, sprints and the fact are partitioned by ``season`` and by
 ``key_bucket``, a hash of (driver, constructor, round) into a fixed number of
 buckets.  A batch rewrites only the (season, bucket) partitions its keys fall
@@ -31,19 +36,20 @@ same landing rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pitlane.functions.batches import validate_batch_id
 from pitlane.operators.quality import cleaning_report
 from pitlane.operators.sets import null_safe_on
-from pitlane.operators.upsert import (DuplicateSourceKeys, add_audit_stamps,
-                                      upsert)
-from pitlane.plans import gold, silver
+from pitlane.operators.upsert import add_audit_stamps, upsert
+from pitlane.plans import changes, gold, silver
 from pitlane.plans.entities import ENTITIES, SILVER_COLUMNS, Entity
 from pitlane.plans.ledger import Ledger, next_batch
-from pitlane.sources.lakehouse import Lakehouse
+from pitlane.sources.lakehouse import Lakehouse, parts_predicate
 
 ALL_ENTITIES = ("circuits", "races", "constructors", "drivers", "race_results",
                 "sprint_results")
@@ -65,12 +71,20 @@ def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(hashed, F.lit(buckets)).cast("int"))
 
 
-def parts_predicate(parts: dict[int, list[int]]):
-    """Filter on the touched (season, bucket) partitions; prunes statically."""
-    cond = F.lit(False)
-    for season, buckets in sorted(parts.items()):
-        cond = cond | ((F.col("season") == season) & F.col(BUCKET).isin(sorted(buckets)))
-    return cond
+def result_partitions(touched: dict) -> dict[int, set]:
+    """The partitions touched in results or sprints, as ``{season: buckets}``."""
+    parts: dict[int, set] = {}
+    for name in ("race_results", "sprint_results"):
+        for season, buckets in (touched.get(name) or {}).items():
+            parts.setdefault(season, set()).update(buckets)
+    return parts
+
+
+def side_by_side(work: Callable, items: Iterable) -> list:
+    """``work`` on every item, as Spark jobs that run at the same time."""
+    items = list(items)
+    with ThreadPoolExecutor(max(1, len(items))) as pool:
+        return list(pool.map(work, items))
 
 
 class Pipeline:
@@ -78,12 +92,15 @@ class Pipeline:
 
     ``landing`` is a landing source (:class:`LandingTables` or
     :class:`LandingFiles`).  ``entities`` limits the load to some feeds;
-    ``build_gold=False`` stops after silver.
+    ``build_gold=False`` stops after silver.  ``track_standings`` keeps stored
+    driver standings and what each batch changed in them
+    (:mod:`pitlane.plans.changes`).
     """
 
     def __init__(self, spark: SparkSession, landing, lakehouse: Lakehouse,
                  entities: Iterable[str] = ALL_ENTITIES, build_gold: bool = True,
-                 clock=None, report: bool = False, key_buckets: int | None = None):
+                 clock=None, report: bool = False, key_buckets: int | None = None,
+                 track_standings: bool = False):
         self.spark = spark
         self.landing = landing
         self.lh = lakehouse
@@ -94,6 +111,7 @@ class Pipeline:
         self._names = {e.name for e in self.entities}
         self._lookup_written = False
         self.report = report
+        self.track_standings = track_standings
         self._asked_buckets = key_buckets
         self._layout: int | None = None
 
@@ -123,29 +141,31 @@ class Pipeline:
     def bronze(self, name: str) -> DataFrame:
         return self.lh.read("bronze", name)
 
-    def silver_table(self, entity: Entity) -> DataFrame | None:
-        return self.lh.read_or_none("silver", entity.silver)
-
     def fact(self) -> DataFrame:
         """The stored session fact, business columns only."""
         if not self.lh.exists(GOLD, "fact_session_result"):
             from pitlane.plans.setup import table_schemas
-            schema, parts = table_schemas(self.spark)[(GOLD, "fact_session_result")]
-            self.lh.ensure(GOLD, "fact_session_result", schema, parts)
+            schema, _ = table_schemas(self.spark)[(GOLD, "fact_session_result")]
+            self.lh.ensure(GOLD, "fact_session_result", schema)
         return self.lh.read(GOLD, "fact_session_result").select(*gold.FACT_COLUMNS)
 
     # -- full refresh ----------------------------------------------------------
     def full_refresh(self) -> DataFrame:
         """Rebuild every bronze, silver and gold table from all landing rows."""
         now = self._now()
-        for e in self.entities:
+        _ = self.key_buckets            # settled before the entities share it
+
+        def refresh(e: Entity) -> None:
             rows = self.landing.read_with_lineage(e.name, now=now)
             self.lh.write(rows, "bronze", e.name, partition_by=["batch_id"])
-        for e in self.entities:
             cleaned = self._bucketed(e, add_audit_stamps(silver.clean(e, self.bronze(e.name)), now))
             self.lh.write(cleaned, "silver", e.silver, partition_by=e.partition)
             if self.report:
-                self.write_quality_report(e, now)
+                reported.append(self.quality_of(e, now))
+        reported: list[DataFrame] = []
+        side_by_side(refresh, self.entities)
+        for rows in reported:
+            self.lh.append(rows, "control", "quality_report")
         if self.build_gold:
             self._gold_full(now)
         if self.build_gold and {"race_results", "sprint_results"} <= self._names:
@@ -153,37 +173,53 @@ class Pipeline:
         return None
 
     def _gold_full(self, now) -> None:
-        lookup = gold.nationality_region_lookup(self.landing.read("nationality_regions"))
-        # The lookup is written before the dimensions that read it.
-        self.lh.write(lookup, GOLD, "ref_nationality_region")
+        self._write_lookup()
+        work = [self.write_dimensions]
+        if {"race_results", "sprint_results"} <= self._names:
+            work.append(lambda now: self.write_fact(None, now))
+        side_by_side(lambda step: step(now), work)
+
+    def _write_lookup(self) -> None:
+        """The region lookup, written before the dimensions that read it."""
+        self.lh.write(gold.nationality_region_lookup(self.landing.read("nationality_regions")),
+                      GOLD, "ref_nationality_region")
+        self._lookup_written = True
+
+    def write_dimensions(self, now) -> None:
+        """All dimensions anew from silver."""
         lookup = self.lh.read(GOLD, "ref_nationality_region")
         s = {e.name: self.lh.read("silver", e.silver) for e in self.entities}
+        tables = {}
         if {"races", "circuits"} <= self._names:
-            self.lh.write(add_audit_stamps(gold.dim_races(s["races"], s["circuits"]), now),
-                          GOLD, "dim_races")
+            tables["dim_races"] = gold.dim_races(s["races"], s["circuits"])
         if "constructors" in s:
-            self.lh.write(add_audit_stamps(
-                gold.dim_constructors(s["constructors"], lookup), now),
-                GOLD, "dim_constructors")
+            tables["dim_constructors"] = gold.dim_constructors(s["constructors"], lookup)
         if "drivers" in s:
-            self.lh.write(add_audit_stamps(gold.dim_drivers(s["drivers"], lookup), now),
-                          GOLD, "dim_drivers")
-        if {"race_results", "sprint_results"} <= self._names:
-            fact = gold.fact_session_result(s["race_results"].drop(*AUDIT),
-                                            s["sprint_results"].drop(*AUDIT))
-            fact = with_bucket(add_audit_stamps(fact, now), self.key_buckets)
+            tables["dim_drivers"] = gold.dim_drivers(s["drivers"], lookup)
+        side_by_side(lambda name: self.lh.write(add_audit_stamps(tables[name], now), GOLD, name), tables)
+
+    def write_fact(self, parts: dict | None, now) -> None:
+        """The session fact from silver: the given partitions, or all of it."""
+        where = F.lit(True) if parts is None else parts_predicate(parts)
+        stamps = AUDIT if parts is not None else []
+        frames = [self.lh.read("silver", ENTITIES[name].silver).where(where)
+                  .select(*SILVER_COLUMNS[name], *stamps) for name in ("race_results", "sprint_results")]
+        fact = with_bucket(gold.fact_session_result(*frames), self.key_buckets)
+        if parts is None or not self.lh.exists(GOLD, "fact_session_result"):
+            fact = fact if stamps else add_audit_stamps(fact, now)
             self.lh.write(fact, GOLD, "fact_session_result", partition_by=FACT_PARTITION)
+        else:
+            self.lh.overwrite_partitions(fact, GOLD, "fact_session_result", FACT_PARTITION, parts)
 
-    def write_quality_report(self, entity: Entity, now) -> None:
-        """Store NULL counts and duplicate keys before and after cleaning
-        (``control.quality_report``, one set of rows per entity and run)."""
+    def quality_of(self, entity: Entity, now) -> DataFrame:
+        """NULL counts and duplicate keys before and after cleaning, as kept in
+        ``control.quality_report`` (one set of rows per entity and run)."""
         landing = self.bronze(entity.name).select(*entity.landing_columns, "batch_id")
         stored = self.lh.read("silver", entity.silver)
         rep = cleaning_report(landing, stored, entity.keys, entity.required,
                               entity.silver_keys)
-        rep = rep.select(F.lit(entity.name).alias("table_name"), "*",
-                         now.alias("checked_at"))
-        self.lh.append(rep, "control", "quality_report")
+        return rep.select(F.lit(entity.name).alias("table_name"), "*",
+                          now.alias("checked_at"))
 
     def quality_report(self) -> DataFrame:
         return self.lh.read("control", "quality_report")
@@ -209,154 +245,157 @@ class Pipeline:
 
     def load_batch(self, batch_id: str) -> None:
         """Carry one batch through bronze, silver and gold, then close it."""
-        self.ledger.begin(batch_id)
+        broken_off = not self.ledger.begin(batch_id) and self.ledger.is_open(batch_id)
         now = self._now()
+        _ = self.key_buckets            # settled before the entities share it
         self.replace_bronze(batch_id, now)
-        sources = {e.name: silver.clean(e, self.bronze(e.name)
-                                         .where(F.col("batch_id") == batch_id))
-                   for e in self.entities}
-        stats = self._batch_stats(sources)
-        touched = {e.name: self._merge_clean(e, sources[e.name], stats[e.name], now)
-                   for e in self.entities}
+
+        def merge(e: Entity):
+            rows = self.bronze(e.name).where(F.col("batch_id") == batch_id)
+            return e.name, self.merge_silver(e, rows, now, rebuild=broken_off)
+        touched = dict(side_by_side(merge, self.entities))
         if self.build_gold:
             self.merge_gold(batch_id, touched, now)
         self.ledger.complete(batch_id)
 
     def replace_bronze(self, batch_id: str, now=None) -> None:
         now = now if now is not None else self._now()
-        for e in self.entities:
-            rows = self.landing.read_with_lineage(e.name, batch_id, now=now)
-            self.lh.replace_partition(rows, "bronze", e.name, "batch_id", batch_id)
-
-    def merge_silver(self, entity: Entity, rows: DataFrame, now) -> list | None:
-        """Clean ``rows`` and upsert them into the entity's silver table.
-
-        Returns the touched partitions as ``{season: buckets}`` (``{}`` when
-        the rows hold nothing for the entity; None for unpartitioned tables
-        with rows).
-        """
-        src = silver.clean(entity, rows)
-        stats = self._batch_stats({entity.name: src})[entity.name]
-        return self._merge_clean(entity, src, stats, now)
+        side_by_side(lambda e: self.lh.replace_partition(
+            self.landing.read_with_lineage(e.name, batch_id, now=now),
+            "bronze", e.name, "batch_id", batch_id), self.entities)
 
     def _bucketed(self, entity: Entity, df: DataFrame) -> DataFrame:
         return with_bucket(df, self.key_buckets) if BUCKET in entity.partition else df
 
-    def _merge_clean(self, entity: Entity, src: DataFrame, stats: dict,
-                     now) -> dict | None:
-        keys = entity.silver_keys
-        src = self._bucketed(entity, src)
-        if stats["rows"] == 0:
-            if not self.lh.exists("silver", entity.silver):
-                # A typed empty table, so later layers can always read it.
-                self.lh.write(add_audit_stamps(src, now), "silver", entity.silver,
-                              partition_by=entity.partition)
-            return {}
-        if stats["max_per_key"] > 1:
-            raise DuplicateSourceKeys(
-                f"{entity.name}: the incoming rows hold two rows for one key")
-        target = self.silver_table(entity)
-        parts = stats["parts"]
-        if target is None:
+    def merge_silver(self, entity: Entity, rows: DataFrame, now, rebuild: bool = False) -> dict | None:
+        """Clean ``rows`` and upsert them into the entity's silver table.
+
+        The cleaned rows are stored first, so that cleaning runs once; the write
+        counts them, and its folders name the touched partitions.  Returns those
+        as ``{season: buckets}`` (``{}`` without rows; None for unpartitioned
+        tables with rows).  With ``rebuild`` these partitions are made anew from
+        bronze.
+        """
+        counted = Observation()
+        cleaned = self._bucketed(entity, silver.clean(entity, rows))
+        self.lh.write(cleaned.observe(counted, F.count(F.lit(1)).alias("rows")),
+                      "staging", entity.silver, partition_by=entity.partition)
+        src = self.lh.read("staging", entity.silver)
+        parts = self.lh.partitions("staging", entity.silver) if entity.partition else None
+        if not self.lh.exists("silver", entity.silver):
             self.lh.write(add_audit_stamps(src, now), "silver", entity.silver,
                           partition_by=entity.partition)
-            return parts if entity.partition else None
-        if entity.partition:
-            slice_ = target.where(parts_predicate(parts))
-            merged = upsert(slice_, src, keys, version="batch_id", now=now)
-            self.lh.overwrite_partitions(merged, "silver", entity.silver,
-                                         entity.partition)
+            return parts if counted.get["rows"] else {}
+        if not counted.get["rows"]:
+            return {}
+        if rebuild and entity.partition:
+            self.rebuild_silver(entity, parts, self.bronze(entity.name), now)
             return parts
-        merged = upsert(target, src, keys, version="batch_id", now=now)
-        self.lh.write(merged, "silver", entity.silver)
-        return None
-
-    def _batch_stats(self, sources: dict[str, DataFrame]) -> dict[str, dict]:
-        """Rows, largest key group and touched (season, bucket) partitions of
-        each entity's incoming rows, for all entities in one Spark job.
-
-        The result has one row per entity and partition: bounded by seasons
-        times buckets.
-        """
-        parts_out = []
-        for name, src in sources.items():
-            e = ENTITIES[name]
-            src = self._bucketed(e, src)
-            if e.partition:
-                season, bucket = F.col("season").cast("int"), F.col(BUCKET)
-            else:
-                season = bucket = F.lit(None).cast("int")
-            per_key = (src.withColumns({"_season": season, "_bucket": bucket})
-                          .groupBy(*e.silver_keys, "_season", "_bucket")
-                          .agg(F.count(F.lit(1)).alias("n")))
-            parts_out.append(per_key.groupBy("_season", "_bucket")
-                                    .agg(F.sum("n").alias("rows"), F.max("n").alias("top"))
-                                    .select(F.lit(name).alias("entity"), "_season",
-                                            "_bucket", "rows", "top"))
-        union = parts_out[0]
-        for part in parts_out[1:]:
-            union = union.unionByName(part)
-        stats = {name: {"rows": 0, "max_per_key": 0,
-                        "parts": {} if ENTITIES[name].partition else None}
-                 for name in sources}
-        for row in union.collect():
-            s = stats[row["entity"]]
-            s["rows"] += row["rows"]
-            s["max_per_key"] = max(s["max_per_key"], row["top"])
-            if s["parts"] is not None and row["_season"] is not None:
-                s["parts"].setdefault(row["_season"], set()).add(row["_bucket"])
-        return stats
+        target = self.lh.read("silver", entity.silver)
+        if entity.partition:
+            merged = upsert(target.where(parts_predicate(parts)), src, entity.silver_keys,
+                            version="batch_id", now=now)
+            self.lh.overwrite_partitions(merged, "silver", entity.silver, entity.partition)
+        else:
+            self.lh.write(upsert(target, src, entity.silver_keys, version="batch_id", now=now),
+                          "silver", entity.silver)
+        return parts
+
+    def rebuild_silver(self, entity: Entity, parts: dict | None, retained: DataFrame, now) -> None:
+        """Make partitions of a silver table (or, without ``parts``, the table)
+        anew from bronze rows.  Keys keep their time of creation where it is
+        still stored, and else take the time their row was ingested."""
+        if parts is not None:
+            retained = retained.where(F.col("season").isin(sorted(parts)))
+        fresh = self._bucketed(entity, silver.clean(entity, retained))
+        old = self.lh.read("silver", entity.silver)
+        if parts is not None:
+            fresh, old = fresh.where(parts_predicate(parts)), old.where(parts_predicate(parts))
+        keys = entity.silver_keys
+        old = old.select(*[F.col(k).alias(f"old_{k}") for k in keys], "created_timestamp")
+        same = F.lit(True)
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"old_{k}"))
+        rebuilt = fresh.join(old, same, "left").select(
+            *fresh.columns, F.coalesce("created_timestamp", "ingestion_timestamp").alias("created_timestamp"),
+            now.alias("updated_timestamp"))
+        if parts is None:
+            self.lh.write(rebuilt, "silver", entity.silver)
+        else:
+            self.lh.overwrite_partitions(rebuilt, "silver", entity.silver, entity.partition, parts)
 
     def merge_gold(self, batch_id: str, touched: dict, now) -> None:
         if not self._lookup_written:
-            # The lookup is rewritten once per run, before the dimensions.
-            lookup = gold.nationality_region_lookup(
-                self.landing.read("nationality_regions"))
-            self.lh.write(lookup, GOLD, "ref_nationality_region")
-            self._lookup_written = True
+            self._write_lookup()        # once per run
         lookup = self.lh.read(GOLD, "ref_nationality_region")
         changed = {e.name: self.lh.read("silver", e.silver)
                    .where(F.col("batch_id") == batch_id) for e in self.entities
                    if not e.partition and touched.get(e.name) != {}}
+        work = []
         if {"races", "circuits"} <= self._names and (
                 "races" in changed or "circuits" in changed):
-            none = self.lh.read("silver", "races").limit(0)
-            self._merge_dim_races(
-                changed.get("races", none),
-                changed.get("circuits", self.lh.read("silver", "circuits").limit(0)),
-                now)
+            none = {n: self.lh.read("silver", n).limit(0) for n in ("races", "circuits")}
+            work.append(lambda: self._merge_dim_races(
+                changed.get("races", none["races"]), changed.get("circuits", none["circuits"]), now))
         if "constructors" in changed:
-            self._upsert_gold(gold.dim_constructors(changed["constructors"], lookup),
-                              "dim_constructors", ["constructor_id"], now)
+            work.append(lambda: self._upsert_gold(
+                gold.dim_constructors(changed["constructors"], lookup), "dim_constructors",
+                ["constructor_id"], now))
         if "drivers" in changed:
-            self._upsert_gold(gold.dim_drivers(changed["drivers"], lookup),
-                              "dim_drivers", ["driver_id"], now)
-        if {"race_results", "sprint_results"} <= self._names:
+            work.append(lambda: self._upsert_gold(
+                gold.dim_drivers(changed["drivers"], lookup), "dim_drivers", ["driver_id"], now))
+        parts = result_partitions(touched)
+        if {"race_results", "sprint_results"} <= self._names and parts:
+            work.append(lambda: self.write_fact(parts, now))
+        side_by_side(lambda step: step(), work)
+        if self.track_standings:
+            changes.update(self.lh, batch_id, parts)
+
+    # -- withdrawal --------------------------------------------------------------
+    def withdraw_batch(self, batch_id: str) -> None:
+        """Take a batch back out of every layer, as if it had never arrived.
+
+        What the batch may have changed is rebuilt from the other batches' bronze
+        rows; later batches stay.  Its own bronze rows go once silver and gold are
+        right, so a withdrawal that breaks off can be repeated, and then the batch
+        is pending again.
+        """
+        batch_id = validate_batch_id(batch_id)
+        now = self._now()
+
+        def rebuild(e: Entity):
+            bronze = self.bronze(e.name)
+            bad = bronze.where(F.col("batch_id") == batch_id)
+            if not e.partition:
+                if bad.isEmpty():
+                    return e.name, {}
+                self.rebuild_silver(e, None, bronze.where(F.col("batch_id") != batch_id), now)
+                return e.name, None
+            # One row for each season and bucket the batch reaches: a bounded list.
+            keyed = self._bucketed(e, bad.where(F.col("season").isNotNull()).withColumnsRenamed(e.renames))
             parts: dict[int, set] = {}
-            for name in ("race_results", "sprint_results"):
-                for season, buckets in (touched.get(name) or {}).items():
-                    parts.setdefault(season, set()).update(buckets)
+            for season, bucket in keyed.select("season", BUCKET).distinct().collect():
+                parts.setdefault(season, set()).add(bucket)
             if parts:
-                where = parts_predicate(parts) & (F.col("batch_id") == batch_id)
-                frames = [self.lh.read("silver", ENTITIES[name].silver).where(where)
-                              .select(*SILVER_COLUMNS[name])
-                          for name in ("race_results", "sprint_results")]
-                fact = with_bucket(gold.fact_session_result(*frames), self.key_buckets)
-                self._upsert_gold(fact, "fact_session_result", gold.FACT_KEYS, now,
-                                  parts=parts)
-
-    def _upsert_gold(self, src: DataFrame, name: str, keys: list[str], now,
-                     parts: dict | None = None) -> None:
+                self.rebuild_silver(e, parts, bronze.where(F.col("batch_id") != batch_id), now)
+            return e.name, parts
+        touched = dict(side_by_side(rebuild, self.entities))
+        parts = result_partitions(touched)
+        if self.build_gold:
+            if any(found is None for found in touched.values()):
+                self.write_dimensions(now)
+            if parts:
+                self.write_fact(parts, now)
+            if self.track_standings:
+                changes.update(self.lh, batch_id, parts, withdrawn=True)
+        side_by_side(lambda e: self.lh.replace_partition(
+            self.bronze(e.name).limit(0), "bronze", e.name, "batch_id", batch_id), self.entities)
+        self.ledger.withdraw(batch_id)
+
+    def _upsert_gold(self, src: DataFrame, name: str, keys: list[str], now) -> None:
         target = self.lh.read_or_none(GOLD, name)
-        if target is None:
-            self.lh.write(add_audit_stamps(src, now), GOLD, name,
-                          partition_by=FACT_PARTITION if parts is not None else ())
-            return
-        if parts is not None:
-            merged = upsert(target.where(parts_predicate(parts)), src, keys, now=now)
-            self.lh.overwrite_partitions(merged, GOLD, name, FACT_PARTITION)
-        else:
-            self.lh.write(upsert(target, src, keys, now=now), GOLD, name)
+        merged = add_audit_stamps(src, now) if target is None else upsert(target, src, keys, now=now)
+        self.lh.write(merged, GOLD, name)
 
     def _merge_dim_races(self, races_changed: DataFrame, circuits_changed: DataFrame,
                          now) -> None:

@@ -1,4 +1,4 @@
-"""The star model computed from landing rows, without storing anything.
+"""The star model, computed from landing rows or read from a lakehouse.
 
 ``StarModel`` derives every silver and gold frame lazily from a landing
 source (tables or files).  Analytics build on it; the loads in
@@ -10,9 +10,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitlane.functions.flags import outcome_flags
 from pitlane.plans import gold, silver
+from pitlane.plans.entities import ENTITIES, SILVER_COLUMNS
+from pitlane.sources.lakehouse import Lakehouse
 
 
 class StarModel:
@@ -72,3 +75,35 @@ class StarModel:
     def race_fact(self) -> DataFrame:
         """RACE rows only, straight from silver results (no sprint scan)."""
         return outcome_flags(gold.session_rows(self.results, gold.RACE))
+
+
+class StoredModel:
+    """The same frames as a load left them in a lakehouse; nothing is cleaned again."""
+
+    SILVER = {"circuits": "circuits", "races": "races", "constructors": "constructors",
+              "drivers": "drivers", "results": "race_results", "sprints": "sprint_results"}
+
+    def __init__(self, lakehouse: Lakehouse):
+        self.lakehouse = lakehouse
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in self.SILVER:
+            entity = ENTITIES[self.SILVER[name]]
+            return self.lakehouse.read("silver", entity.silver).select(*SILVER_COLUMNS[entity.name])
+        if name.startswith("dim_"):
+            table = self.lakehouse.read("gold", name)
+            return table.drop("created_timestamp", "updated_timestamp")
+        raise AttributeError(name)
+
+    @property
+    def lookup(self) -> DataFrame:
+        return self.lakehouse.read("gold", "ref_nationality_region")
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.lakehouse.read("gold", "fact_session_result").select(*gold.FACT_COLUMNS)
+
+    @property
+    def race_fact(self) -> DataFrame:
+        """RACE rows only."""
+        return self.fact.where(F.col("session_type") == gold.RACE)

@@ -5,40 +5,37 @@ A lakehouse is a root folder with one sub-folder per layer (``bronze``,
 partitioned (bronze by ``batch_id``, results and the fact by ``season``) so a
 batch or a set of seasons can be rewritten without touching the rest.
 
-A table's rows lie in a version folder.  Replacing the whole table writes a new
-version folder beside the old one and then adds a small record to
-``_versions``; the record with the highest number names the folder to read,
-its columns and its partitioning.  A write that breaks off therefore leaves the
-table as it was, and a query may read the table that it replaces.  Versions
-written by the same :class:`Lakehouse` object are removed once replaced; those
-of earlier runs stay.
-
-Partition rewrites use Spark's dynamic partition overwrite, which stages by
-itself.  The store takes one writer at a time.
+Replacing a whole table writes its rows to a new numbered folder.  The newest
+folder that Spark has marked as written (``_SUCCESS``) holds the table, so a
+write that breaks off leaves the table as it was, and a query may read the table
+that it replaces.  Folders written by the same :class:`Lakehouse` object are
+removed once replaced; those of earlier runs stay.
+
+Partition rewrites use Spark's dynamic partition overwrite.  Breaking off while
+it swaps partitions in can lose some of them; a load that is resumed rebuilds
+them (see :mod:`pitlane.plans.loads`).  The store takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAYERS = ("bronze", "silver", "gold", "control")
+# Types of partition columns, which folder names don't tell.
+PARTITION_TYPES = {"batch_id": T.StringType(), "season": T.IntegerType(),
+                   "key_bucket": T.IntegerType(), "epoch_id": T.LongType()}
 
 
-@dataclass(frozen=True)
-class Version:
-    """Where a table's current rows lie, and how they are laid out."""
-
-    number: int
-    folder: str
-    schema: T.StructType
-    partition_by: tuple[str, ...]
+def parts_predicate(parts: dict[int, list[int]]):
+    """Filter on the touched (season, bucket) partitions; prunes statically."""
+    cond = F.lit(False)
+    for season, buckets in sorted(parts.items()):
+        cond = cond | ((F.col("season") == season) & F.col("key_bucket").isin(sorted(buckets)))
+    return cond
 
 
 class Lakehouse:
@@ -47,78 +44,46 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._made: set[str] = set()            # version folders of this object
+        self._made: set[str] = set()            # folders of rows written by this object
+        self._schemas: dict[str, T.StructType] = {}     # by folder of rows
         self._registered: set[tuple[str, str]] = set()
+        self._planned: dict[tuple[str, str], list[str]] = {}    # partitioning of tables without rows
 
-    # -- versions --------------------------------------------------------------
+    # -- folders ---------------------------------------------------------------
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
     def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        return hpath.getFileSystem(conf), hpath
-
-    def current(self, layer: str, name: str) -> Version | None:
-        """The table's latest version, or None when it was never written."""
-        fs, records = self._fs(f"{self.path(layer, name)}/_versions")
-        if not fs.exists(records):
-            return None
-        numbers = [int(f.getPath().getName()[:-5]) for f in fs.listStatus(records)
-                   if f.getPath().getName().endswith(".json")]
-        if not numbers:
-            return None
-        _, record = self._fs(f"{self.path(layer, name)}/_versions/{max(numbers)}.json")
-        stream = fs.open(record)
-        try:
-            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(
-                stream, "UTF-8")
-        finally:
-            stream.close()
-        found = json.loads(text)
-        return Version(max(numbers), f"{self.path(layer, name)}/{found['folder']}",
-                       T.StructType.fromJson(found["schema"]), tuple(found["partition_by"]))
-
-    def _new_folder(self, layer: str, name: str) -> str:
-        folder = f"{self.path(layer, name)}/rows-{uuid.uuid4().hex[:12]}"
-        self._made.add(folder)
-        return folder
-
-    def _publish(self, layer: str, name: str, folder: str, schema: T.StructType,
-                 partition_by: Sequence[str]) -> Version:
-        """Make ``folder`` the table's current version by renaming one file."""
-        old = self.current(layer, name)
-        number = old.number + 1 if old else 1
-        data = [f for f in schema.fields if f.name not in partition_by]
-        columns = T.StructType(data + [schema[c] for c in partition_by])
-        record = json.dumps({"folder": folder.rsplit("/", 1)[-1],
-                             "schema": columns.jsonValue(),
-                             "partition_by": list(partition_by)})
-        records = f"{self.path(layer, name)}/_versions"
-        fs, draft = self._fs(f"{records}/draft-{uuid.uuid4().hex[:12]}")
-        out = fs.create(draft)
-        out.write(bytearray(record, "utf-8"))
-        out.close()
-        if not fs.rename(draft, self._fs(f"{records}/{number}.json")[1]):
-            raise RuntimeError(f"could not publish version {number} of {layer}.{name}")
-        if (layer, name) in self._registered:
-            self._register_table(layer, name)
-        if old and old.folder in self._made:
-            fs.delete(self._fs(old.folder)[1], True)
-            self._made.remove(old.folder)
-        return Version(number, folder, columns, tuple(partition_by))
-
-    def _created(self, layer: str, name: str, schema: T.StructType,
-                 partition_by: Sequence[str]) -> Version:
-        """The current version; an empty one is made for a new table."""
-        found = self.current(layer, name)
-        if found is None:
-            folder = self._new_folder(layer, name)
-            fs, hpath = self._fs(folder)
-            fs.mkdirs(hpath)
-            found = self._publish(layer, name, folder, schema, partition_by)
-        return found
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def _children(self, path: str) -> list[str]:
+        fs, hpath = self._fs(path)
+        return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+    def current(self, layer: str, name: str) -> str | None:
+        """The folder of the table's rows, or None when it was never written."""
+        table = self.path(layer, name)
+        for folder in sorted(self._children(table), reverse=True):
+            fs, mark = self._fs(f"{table}/{folder}/_SUCCESS")
+            if fs.exists(mark):
+                return f"{table}/{folder}"
+        return None
+
+    def partition_columns(self, folder: str) -> list[str]:
+        """The partition columns that a folder's rows are stored by."""
+        columns = []
+        while found := [c for c in self._children(folder) if "=" in c]:
+            columns.append(found[0].split("=")[0])
+            folder = f"{folder}/{found[0]}"
+        return columns
+
+    def partitions(self, layer: str, name: str) -> dict[int, set[int]]:
+        """The stored partitions of a table kept by season and key bucket, as
+        ``{season: buckets}``, taken from its folders."""
+        folder = self.current(layer, name)
+        return {int(season.split("=")[1]): {int(b.split("=")[1]) for b in self._children(f"{folder}/{season}") if "=" in b}
+                for season in self._children(folder) if "=" in season}
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None
@@ -133,52 +98,79 @@ class Lakehouse:
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         """The table, or None when it was never written; a table that can't be
         read raises."""
-        found = self.current(layer, name)
-        if found is None:
+        folder = self.current(layer, name)
+        if folder is None:
             return None
-        # Declared columns keep partition values' types ('2025-01' stays text).
-        return self.spark.read.schema(found.schema).parquet(found.folder)
+        if folder not in self._schemas:
+            parts = self.partition_columns(folder)
+            self._schemas[folder] = T.StructType([
+                T.StructField(f.name, PARTITION_TYPES.get(f.name, f.dataType) if f.name in parts else f.dataType)
+                for f in self.spark.read.parquet(folder).schema.fields])
+        return self.spark.read.schema(self._schemas[folder]).parquet(folder)
 
     # -- writes --------------------------------------------------------------
     def _clustered(self, df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Range-partition rows on the table's partition columns before a
-        partitioned write.
-
-        Hash-distributed rows would make every task write a file into every
-        partition (tasks × partitions small files).  Ranges give each task a
-        contiguous slice of partition values; the deterministic row hash as
-        a second range key lets one very large partition value (the history
-        batch, a busy season) still split over several tasks, and keeps
-        ranges identical when a task is retried.
+        """Bring the rows of a partition together before a partitioned write.
+
+        Otherwise every task would write a file into every partition.  Spark
+        rebalances by measured sizes: a very large partition still splits over
+        several tasks, and small ones share one.
         """
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartitionByRange(n, *[F.col(c) for c in partition_by],
-                                     F.xxhash64(*[F.col(c) for c in df.columns]))
+        return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
     def write(self, df: DataFrame, layer: str, name: str,
               partition_by: Sequence[str] = ()) -> None:
         """Create or wholly replace a table; ``df`` may read the old rows."""
-        folder = self._new_folder(layer, name)
+        table, old = self.path(layer, name), self.current(layer, name)
+        numbers = [int(c.split("-")[1]) for c in self._children(table) if c.startswith("rows-")]
+        folder = f"{table}/rows-{max(numbers, default=0) + 1:06d}"
         if partition_by:
             (self._clustered(df, partition_by).write
                  .partitionBy(*partition_by).parquet(folder))
+            if not self.partition_columns(folder):      # no rows: keep the columns at least
+                self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(folder)
         else:
             df.write.parquet(folder)
-        self._publish(layer, name, folder, df.schema, partition_by)
+        self._made.add(folder)
+        self._schemas[folder] = T.StructType(
+            [T.StructField(f.name, f.dataType) for f in df.schema.fields if f.name not in partition_by]
+            + [T.StructField(c, df.schema[c].dataType) for c in partition_by])
+        if (layer, name) in self._registered:
+            self._register_table(layer, name)
+        if old in self._made:
+            fs, hpath = self._fs(old)
+            fs.delete(hpath, True)
+            self._made.remove(old)
+
+    def _partitioned(self, layer: str, name: str) -> str | None:
+        """The folder to rewrite partitions in, None while it has none."""
+        folder = self.current(layer, name)
+        return folder if folder and self.partition_columns(folder) else None
 
     def overwrite_partitions(self, df: DataFrame, layer: str, name: str,
-                             partition_by: Sequence[str]) -> None:
-        """Replace only the partitions present in ``df``.
+                             partition_by: Sequence[str],
+                             parts: dict[int, set[int]] | None = None) -> None:
+        """Replace only the partitions present in ``df``, and empty those of
+        ``parts`` (seasons and their key buckets) that it has no rows for.
 
         Dynamic partition overwrite writes the job's files to a staging
         folder and swaps the touched partitions in at commit, after every
         task has finished reading, so ``df`` may read the table it replaces.
         """
-        target = self._created(layer, name, df.schema, partition_by)
+        folder = self._partitioned(layer, name)
+        if folder is None:
+            self.write(df, layer, name, partition_by)
+            return
+        if parts:
+            self.write(df, "staging", f"{layer}_{name}", partition_by)
+            df, filled = self.read("staging", f"{layer}_{name}"), self.partitions("staging", f"{layer}_{name}")
+            empty = self.spark.createDataFrame([], df.drop(*partition_by).schema)
+            for season, buckets in parts.items():
+                for bucket in buckets - filled.get(season, set()):
+                    empty.write.mode("overwrite").parquet(f"{folder}/season={season}/key_bucket={bucket}")
         (self._clustered(df, partition_by).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*partition_by)
-           .parquet(target.folder))
+           .partitionBy(*partition_by).parquet(folder))
 
     def replace_partition(self, df: DataFrame, layer: str, name: str,
                           column: str, value: str) -> None:
@@ -187,23 +179,30 @@ class Lakehouse:
         Writing to the partition's own folder leaves every other partition
         untouched, and a rerun replaces instead of duplicating.
         """
-        target = self._created(layer, name, df.schema, [column])
-        df.drop(column).write.mode("overwrite").parquet(f"{target.folder}/{column}={value}")
+        folder = self._partitioned(layer, name)
+        if folder is None:
+            self.write(df, layer, name, [column])
+            return
+        df.drop(column).write.mode("overwrite").parquet(f"{folder}/{column}={value}")
 
     def append(self, df: DataFrame, layer: str, name: str,
                partition_by: Sequence[str] = ()) -> None:
-        target = self._created(layer, name, df.schema, partition_by)
+        folder = self._partitioned(layer, name) if partition_by else self.current(layer, name)
+        if folder is None:
+            self.write(df, layer, name, partition_by)
+            return
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(target.folder)
+        writer.parquet(folder)
 
     def ensure(self, layer: str, name: str, schema: T.StructType,
                partition_by: Sequence[str] = ()) -> bool:
         """Create a typed empty table if missing; True when created."""
+        self._planned[layer, name] = list(partition_by)
         if self.exists(layer, name):
             return False
-        self._created(layer, name, schema, partition_by)
+        self.write(self.spark.createDataFrame([], schema), layer, name)
         return True
 
     # -- catalog ------------------------------------------------------------
@@ -228,11 +227,12 @@ class Lakehouse:
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} is a table of its own, not one of a lakehouse")
             self.spark.sql(f"DROP TABLE {table}")       # external: its files stay
-        found = self.current(layer, name)
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema.fields)
-        parts = ", ".join(found.partition_by)
+        folder = self.current(layer, name)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                         for f in self.read(layer, name).schema.fields)
+        parts = ", ".join(self.partition_columns(folder) or self._planned.get((layer, name), []))
         spec = f" PARTITIONED BY ({parts})" if parts else ""
         self.spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{spec} "
-                       f"LOCATION '{found.folder}'")
+                       f"LOCATION '{folder}'")
         if parts:
             self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
