@@ -530,9 +530,10 @@ def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
 BRONZE_COLUMNS = ["ingestion_timestamp", "data_source"]
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    """Load one landing entity into bronze with lineage; every row kept."""
-    pipe = _pipeline(spark, data_dir, f"bronze-{entity}", entities=[entity],
+def bronze_ingest(spark: SparkSession, data_dir: str, entity: str, files: bool = False) -> DataFrame:
+    """Load one landing entity, from tables or files, into bronze with lineage;
+    every row kept."""
+    pipe = _pipeline(spark, data_dir, f"bronze-{entity}", files=files, entities=[entity],
                      build_gold=False)
     now = pipe._now()
     rows = pipe.landing.read_with_lineage(entity, now=now)
@@ -566,9 +567,10 @@ def bronze_ingest_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_ingest(spark, data_dir, "race_results")
 
 
-def bronze_ingest_sprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sprint results into bronze, lineage added, every row kept."""
-    return bronze_ingest(spark, data_dir, "sprint_results")
+def bronze_ingest_sprints(spark: SparkSession, data_dir: str, files: bool = False) -> DataFrame:
+    """Sprint results into bronze, lineage added, every row kept.  As ``files``
+    they are multi-line documents, each an array of rows."""
+    return bronze_ingest(spark, data_dir, "sprint_results", files)
 
 
 def bronze_replace_batch(spark: SparkSession, data_dir: str,
