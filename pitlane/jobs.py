@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators.quality import null_profile as _null_profile
-from pitlane.plans import (analytics, audit, changes, gold, history, ledger, models, setup,
-                           standings, strengths)
+from pitlane.plans import (analytics, audit, changes, gold, history, ledger, models, records,
+                           setup, standings, strengths)
 from pitlane.plans import silver as silver_plan
 from pitlane.plans.entities import ENTITIES, SILVER_COLUMNS
 from pitlane.plans.loads import Pipeline
@@ -305,6 +305,34 @@ def title_decider_round(spark: SparkSession, data_dir: str, store: str | None =
     return analytics.title_decider_round(m.fact, m.dim_drivers)
 
 
+def rescored_championships(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Each season's driver table as landed and under today's points scale."""
+    m = model(spark, data_dir, store)
+    return records.rescored_championships(m.fact, m.dim_drivers)
+
+
+def constructor_head_to_head(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Constructors compared by their best finishers, race by race."""
+    return records.constructor_head_to_head(model(spark, data_dir, store).race_fact)
+
+
+def dashboard_totals(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Season and region totals with every subtotal."""
+    m = model(spark, data_dir, store)
+    return records.dashboard_totals(m.fact, m.dim_drivers, m.dim_constructors)
+
+
+def record_progression(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """How the record for race wins moved through history."""
+    m = model(spark, data_dir, store)
+    return records.record_progression(m.race_fact, m.dim_drivers)
+
+
+def points_scale_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Points that each finishing place earned, and when that changed."""
+    return records.points_scale_history(model(spark, data_dir, store).fact)
+
+
 # -- audits ----------------------------------------------------------------
 
 def duplicate_result_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,6 +362,14 @@ def orphan_references(spark: SparkSession, data_dir: str, store: str | None = No
                                    m.circuits)
 
 
+def classification_contradictions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Sessions whose classification contradicts itself or the calendar."""
+    m = model(spark, data_dir, store)
+    rows = _lakehouse(spark, "classification")
+    rows.write(m.fact.select(*records.SESSION, "driver_id", "position", "points", "date"), "staging", "sessions")
+    return records.classification_contradictions(rows.read("staging", "sessions"), m.races)
+
+
 def unmapped_nationalities(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Nationalities the region lookup does not cover."""
     m = model(spark, data_dir, store)

@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from pitlane.session import fresh_folder
 
 
-def period_totals(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: starts, points (double, NULL if all NULL), wins, podiums."""
+def period_totals(fact: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Per group: starts, points (double, NULL if all NULL), wins, podiums, and
+    ``more`` aggregates."""
     pos = F.col("position")
     return fact.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("race_starts"),
         F.sum(F.col("points").cast("double")).alias("total_points"),
         F.count_if(pos == 1).alias("number_of_wins"),
         F.count_if(pos.between(1, 3)).alias("number_of_podiums"),
+        *more,
     )
 
 
