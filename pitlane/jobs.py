@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators.quality import null_profile as _null_profile
-from pitlane.plans import (analytics, audit, changes, gold, history, ledger, models, records,
+from pitlane.plans import (analytics, audit, changes, gate, gold, history, ledger, models, records,
                            setup, standings, strengths)
 from pitlane.plans import silver as silver_plan
 from pitlane.plans.entities import ENTITIES, SILVER_COLUMNS
@@ -546,6 +546,16 @@ def withdraw_bad_batch(spark: SparkSession, data_dir: str, batch_id: str = "2025
     return session_results_wide(spark, data_dir, store)
 
 
+def gated_batch_load(spark: SparkSession, data_dir: str, limit: float = 0.02,
+                     store: str | None = None) -> DataFrame:
+    """Load all batches in order but keep those out of silver and gold in which
+    more than ``limit`` of the race results fail; one row per decision."""
+    pipe = _pipeline(spark, data_dir, "gated", store)
+    for batch in landing_batches(spark, data_dir, LANDING_ENTITIES):
+        gate.load_gated(pipe, batch, limit)
+    return pipe.lh.read("control", "gate_decisions").select(*gate.DECISION)
+
+
 def standings_as_of_time(spark: SparkSession, data_dir: str,
                          moment: str = "2025-06-15 00:00:00") -> DataFrame:
     """Driver and constructor standings as they stood at a moment (UTC), from the
@@ -750,6 +760,14 @@ def driver_versus_car(spark: SparkSession, data_dir: str, store: str | None = No
     return strengths.driver_versus_car(model(spark, data_dir, store).results, _lakehouse(spark, "strengths"))
 
 
+def stream_results_with_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race results published with their race while both feeds stream in."""
+    store = _lakehouse(spark, "results-with-race")
+    return live.stream_results_with_race(
+        spark, _stream_of(spark, data_dir, "race_results"), _stream_of(spark, data_dir, "races"),
+        store, f"{store.root}/_checkpoints/results-with-race")
+
+
 # -- ratings and models ------------------------------------------------------------
 
 def elo_driver_rating(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -66,41 +66,33 @@ def require_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def cleaning_report(landing: DataFrame, cleaned: DataFrame, keys: Sequence[str],
+def null_counts(cols: Sequence[str], required: Sequence[str]) -> list:
+    """NULL counts per column over all rows and over those with the required
+    columns, as aggregates that a write can observe."""
+    kept = F.lit(True)
+    for c in required:
+        kept = kept & F.col(c).isNotNull()
+    return [F.count_if(F.col(c).isNull() & among).alias(f"{stage} {c}")
+            for stage, among in (("before_filter", F.lit(True)), ("after_filter", kept)) for c in cols]
+
+
+def cleaning_report(nulls: dict[str, int], landing: DataFrame, cleaned: DataFrame, keys: Sequence[str],
                     required: Sequence[str], silver_keys: Sequence[str]) -> DataFrame:
     """NULL counts and duplicate keys before and after cleaning.
 
     Rows ``stage, check, column_name, value``: ``before_filter`` and
-    ``after_filter`` NULL counts per landing column (one pass computes
-    both), and the number of keys seen more than once before the dedup and
-    in the cleaned table (0 when the dedup holds).
+    ``after_filter`` NULL counts per landing column, as :func:`null_counts` found
+    them, and the number of keys seen more than once before the dedup and in the
+    cleaned table (0 when the dedup holds).
     """
-    kept = F.lit(True)
-    for c in required:
-        kept = kept & F.col(c).isNotNull()
-    cols = [c for c in landing.columns]
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"b{i}"))
-        aggs.append(F.count_if(F.col(c).isNull() & kept).alias(f"a{i}"))
-    wide = landing.agg(*aggs)
-    entries = []
-    for i, c in enumerate(cols):
-        entries.append(F.struct(F.lit("before_filter").alias("stage"),
-                                F.lit("null_count").alias("check"),
-                                F.lit(c).alias("column_name"),
-                                F.col(f"b{i}").alias("value")))
-        entries.append(F.struct(F.lit("after_filter").alias("stage"),
-                                F.lit("null_count").alias("check"),
-                                F.lit(c).alias("column_name"),
-                                F.col(f"a{i}").alias("value")))
-    nulls = wide.select(F.inline(F.array(*entries)))
-    filtered = landing.where(kept)
+    rows = [(*name.split(" ", 1), value) for name, value in nulls.items()]
+    counted = landing.sparkSession.createDataFrame(rows, "stage string, column_name string, value long").select(
+        "stage", F.lit("null_count").alias("check"), "column_name", "value")
 
     def dup_count(df, k, stage):
         return (duplicate_keys(df, k).agg(F.count(F.lit(1)).alias("value"))
                 .select(F.lit(stage).alias("stage"), F.lit("duplicate_keys").alias("check"),
                         F.lit(",".join(k)).alias("column_name"), "value"))
 
-    return (nulls.unionByName(dup_count(filtered, list(keys), "before_dedup"))
-                 .unionByName(dup_count(cleaned, list(silver_keys), "after_dedup")))
+    return (counted.unionByName(dup_count(require_keys(landing, required), list(keys), "before_dedup"))
+                   .unionByName(dup_count(cleaned, list(silver_keys), "after_dedup")))

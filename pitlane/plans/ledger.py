@@ -25,7 +25,7 @@ from pitlane.operators.upsert import update_matched
 from pitlane.sources import schemas
 from pitlane.sources.lakehouse import Lakehouse
 
-IN_PROGRESS, COMPLETED, WITHDRAWN = "in_progress", "completed", "withdrawn"
+IN_PROGRESS, COMPLETED, WITHDRAWN, HELD = "in_progress", "completed", "withdrawn", "held"
 FLAG_PATTERN = r"^landing/\d{4}-\d{2}/flags/[^/]+\.flag$"
 
 
@@ -44,7 +44,7 @@ def next_batch(listing: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """
     folders = batch_folders(listing)
     if ledger is not None:
-        tracked = ledger.where(F.col("status").isin(IN_PROGRESS, COMPLETED))
+        tracked = ledger.where(F.col("status").isin(IN_PROGRESS, COMPLETED, HELD))
         folders = except_keys(folders, tracked, ["batch_id"])
     smallest = first_by(folders, "batch_id").withColumnRenamed("batch_id", "b")
     return smallest.select(
@@ -151,6 +151,10 @@ class Ledger:
         """Move the batch's ``in_progress`` rows to ``completed``."""
         self._move(batch_id, F.col("status") == IN_PROGRESS, COMPLETED)
 
+    def hold(self, batch_id: str) -> None:
+        """Mark an open batch as kept out; it is not offered for loading again."""
+        self._move(batch_id, F.col("status") == IN_PROGRESS, HELD)
+
     def withdraw(self, batch_id: str) -> None:
         """Mark all of the batch's rows as withdrawn, which makes it pending."""
         self._move(batch_id, F.col("status") != WITHDRAWN, WITHDRAWN)

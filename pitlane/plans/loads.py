@@ -43,7 +43,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.functions.batches import validate_batch_id
-from pitlane.operators.quality import cleaning_report
+from pitlane.operators.quality import cleaning_report, null_counts
 from pitlane.operators.sets import null_safe_on
 from pitlane.operators.upsert import add_audit_stamps, upsert
 from pitlane.plans import changes, gold, silver
@@ -156,12 +156,15 @@ class Pipeline:
         _ = self.key_buckets            # settled before the entities share it
 
         def refresh(e: Entity) -> None:
-            rows = self.landing.read_with_lineage(e.name, now=now)
+            rows, nulls = self.landing.read_with_lineage(e.name, now=now), None
+            if self.report:             # the write itself counts them
+                nulls = Observation()
+                rows = rows.observe(nulls, *null_counts([*e.landing_columns, "batch_id"], e.required))
             self.lh.write(rows, "bronze", e.name, partition_by=["batch_id"])
             cleaned = self._bucketed(e, add_audit_stamps(silver.clean(e, self.bronze(e.name)), now))
             self.lh.write(cleaned, "silver", e.silver, partition_by=e.partition)
             if self.report:
-                reported.append(self.quality_of(e, now))
+                reported.append(self.quality_of(e, nulls.get, now))
         reported: list[DataFrame] = []
         side_by_side(refresh, self.entities)
         for rows in reported:
@@ -211,12 +214,12 @@ class Pipeline:
         else:
             self.lh.overwrite_partitions(fact, GOLD, "fact_session_result", FACT_PARTITION, parts)
 
-    def quality_of(self, entity: Entity, now) -> DataFrame:
+    def quality_of(self, entity: Entity, nulls: dict[str, int], now) -> DataFrame:
         """NULL counts and duplicate keys before and after cleaning, as kept in
         ``control.quality_report`` (one set of rows per entity and run)."""
         landing = self.bronze(entity.name).select(*entity.landing_columns, "batch_id")
         stored = self.lh.read("silver", entity.silver)
-        rep = cleaning_report(landing, stored, entity.keys, entity.required,
+        rep = cleaning_report(nulls, landing, stored, entity.keys, entity.required,
                               entity.silver_keys)
         return rep.select(F.lit(entity.name).alias("table_name"), "*",
                           now.alias("checked_at"))
@@ -243,12 +246,18 @@ class Pipeline:
         self.load_batch(batch_id)
         return [batch_id] + self.run_pending()
 
-    def load_batch(self, batch_id: str) -> None:
-        """Carry one batch through bronze, silver and gold, then close it."""
+    def load_batch(self, batch_id: str, gate: Callable[[Pipeline, str], bool] | None = None) -> None:
+        """Carry one batch through bronze, silver and gold, then close it.
+
+        A ``gate`` judges the batch once it is in bronze; one that it turns down
+        goes no further and is marked as held."""
         broken_off = not self.ledger.begin(batch_id) and self.ledger.is_open(batch_id)
         now = self._now()
         _ = self.key_buckets            # settled before the entities share it
         self.replace_bronze(batch_id, now)
+        if gate is not None and not gate(self, batch_id):
+            self.ledger.hold(batch_id)
+            return
 
         def merge(e: Entity):
             rows = self.bronze(e.name).where(F.col("batch_id") == batch_id)

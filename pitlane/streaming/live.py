@@ -25,6 +25,8 @@ from pitlane.plans.standings import driver_standings
 from pitlane.sources.lakehouse import Lakehouse
 
 STATE = "silver"
+RESULT_WITH_RACE = ["season", "round", "driver_id", "constructor_id", "position", "points", "status",
+                    "race_name", "race_date", "circuit_id"]
 
 
 def _state_name(entity: Entity) -> str:
@@ -106,6 +108,34 @@ def stream_standings(spark: SparkSession, results: DataFrame, sprints: DataFrame
     return store.read("gold", "driver_standings").select(*cols)
 
 
+def stream_results_with_race(spark: SparkSession, results: DataFrame, races: DataFrame,
+                             store: Lakehouse, checkpoint: str) -> DataFrame:
+    """Publish each result with its race as soon as both have arrived.
+
+    Both feeds run as one stream.  The current row of every result and race is
+    kept, so a result waits for its race however long it takes, over restarts too,
+    and corrections on either side replace what was published.  A micro-batch
+    publishes only the seasons it touches.
+    """
+    feeds = {name: ENTITIES[name] for name in ("race_results", "races")}
+    tagged = [frame.select(F.lit(name).alias("_feed"), F.struct("*").alias(name))
+              for name, frame in zip(feeds, (results, races))]
+    both = tagged[0].unionByName(tagged[1], allowMissingColumns=True)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        touched: set[int] = set()
+        for name, entity in feeds.items():
+            touched |= set(merge_current(store, entity, batch.where(F.col("_feed") == name).select(f"{name}.*")))
+        if touched and all(store.exists(STATE, _state_name(e)) for e in feeds.values()):
+            mine = F.col("season").isin(sorted(touched))
+            joined = current_silver(store, feeds["race_results"]).drop("race_name").where(mine).join(
+                current_silver(store, feeds["races"]).drop("batch_id").where(mine), ["season", "round"])
+            store.overwrite_partitions(joined.select(*RESULT_WITH_RACE), "gold", "results_with_race", ["season"])
+
+    _run(both, handle, checkpoint)
+    return store.read("gold", "results_with_race").select(*RESULT_WITH_RACE)
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler)
                    .option("checkpointLocation", checkpoint)

@@ -148,3 +148,23 @@ def test_versions_begin_where_the_cleaned_row_changes(spark):
         ("constructor", "a", "Blue", "Dutch", "2025-04", "2025-05", False),
         ("constructor", "a", "Red", "Dutch", "2025-05", None, True),
         ("constructor", None, "X", None, "2025-01", None, True)])
+
+
+def test_batches_that_miss_the_threshold_stay_out(spark):
+    store = fresh_folder(spark, "test-gate")
+    landing = LandingTables(spark, sf_dir("sf0.01"))
+    rows = {name: landing.read(name).select("batch_id", *cols).collect() for name, cols in (
+        ("race_results", ["season", "round", "driverId", "constructorId"]), ("drivers", ["driverId"]))}
+    known, want = set(), []
+    for batch in jobs.landing_batches(spark, sf_dir("sf0.01"), jobs.LANDING_ENTITIES):
+        own = {r.driverId for r in rows["drivers"] if r.batch_id == batch}
+        results = [r for r in rows["race_results"] if r.batch_id == batch]
+        failed = sum(None in r[1:] or r.driverId not in known | own for r in results)
+        want.append((batch, len(results), failed, failed <= 0.02 * len(results)))
+        if want[-1][3]:
+            known |= own
+    got = jobs.gated_batch_load(spark, sf_dir("sf0.01"), store=store)
+    assert sorted(tuple(r)[:4] for r in got.collect()) == want
+    assert {True, False} == {w[3] for w in want}
+    passed = StarModel(Some(landing, F.col("batch_id").isin([w[0] for w in want if w[3]])))
+    assert _bag(StoredModel(Lakehouse(spark, store)).fact) == _bag(passed.fact)

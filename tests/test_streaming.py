@@ -60,3 +60,21 @@ def test_tables_stored_as_folders_stream_like_files(spark, tmp_path):
     rows.repartition(3).write.parquet(str(tmp_path / "race_results.parquet"))
     got = jobs.streaming_results_to_silver(spark, str(tmp_path))
     assert _bag(got) == _bag(jobs.silver_results(spark, sf_dir(SMALL)))
+
+
+def test_results_wait_for_their_race_in_any_order(spark, tmp_path):
+    landing = LandingTables(spark, sf_dir(SMALL))
+    store = Lakehouse(spark, fresh_folder(spark, "test-waiting"))
+    feeds = {n: landing.read(n) for n in ("race_results", "races")}
+    halves = {n: df.randomSplit([1.0, 1.0], seed=3) for n, df in feeds.items()}
+    # Results arrive first, then races; the run stops in between and starts again.
+    for i in (0, 1):
+        for name in feeds:
+            halves[name][i].coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
+        if i == 0:
+            feeds["races"].limit(0).coalesce(1).write.mode("append").parquet(f"{tmp_path}/races")
+        streams = [triggers.table_stream(spark, f"{tmp_path}/{n}", LANDING_SCHEMAS[n], 1) for n in feeds]
+        got = live.stream_results_with_race(spark, *streams, store, f"{store.root}/_cp")
+    results, races = jobs.model(spark, sf_dir(SMALL)).results, jobs.model(spark, sf_dir(SMALL)).races
+    want = results.drop("race_name").join(races.drop("batch_id"), ["season", "round"]).select(*got.columns)
+    assert _bag(got) == _bag(want)
