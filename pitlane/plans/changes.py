@@ -65,7 +65,8 @@ def update(lakehouse: Lakehouse, batch_id: str, parts: dict[int, set], withdrawn
     """
     if parts:
         fact = lakehouse.read(GOLD, "fact_session_result").where(parts_predicate(parts))
-        lakehouse.overwrite_partitions(period_totals(fact, [*PARTITION, "driver_id"]), GOLD, TOTALS, PARTITION, parts)
+        lakehouse.overwrite_partitions(period_totals(fact, [*PARTITION, "driver_id"]), GOLD, TOTALS, PARTITION,
+                                       parts if withdrawn else None)
     if not lakehouse.exists(GOLD, TOTALS) or not lakehouse.exists(GOLD, "dim_drivers"):
         return
     # A driver who becomes known, or unknown, changes every season of theirs.

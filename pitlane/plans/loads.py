@@ -201,8 +201,9 @@ class Pipeline:
             tables["dim_drivers"] = gold.dim_drivers(s["drivers"], lookup)
         side_by_side(lambda name: self.lh.write(add_audit_stamps(tables[name], now), GOLD, name), tables)
 
-    def write_fact(self, parts: dict | None, now) -> None:
-        """The session fact from silver: the given partitions, or all of it."""
+    def write_fact(self, parts: dict | None, now, may_empty: bool = False) -> None:
+        """The session fact from silver: the given partitions, or all of it.  Only
+        a withdrawal may leave a partition without rows (``may_empty``)."""
         where = F.lit(True) if parts is None else parts_predicate(parts)
         stamps = AUDIT if parts is not None else []
         frames = [self.lh.read("silver", ENTITIES[name].silver).where(where)
@@ -212,7 +213,8 @@ class Pipeline:
             fact = fact if stamps else add_audit_stamps(fact, now)
             self.lh.write(fact, GOLD, "fact_session_result", partition_by=FACT_PARTITION)
         else:
-            self.lh.overwrite_partitions(fact, GOLD, "fact_session_result", FACT_PARTITION, parts)
+            self.lh.overwrite_partitions(fact, GOLD, "fact_session_result", FACT_PARTITION,
+                                         parts if may_empty else None)
 
     def quality_of(self, entity: Entity, nulls: dict[str, int], now) -> DataFrame:
         """NULL counts and duplicate keys before and after cleaning, as kept in
@@ -394,7 +396,7 @@ class Pipeline:
             if any(found is None for found in touched.values()):
                 self.write_dimensions(now)
             if parts:
-                self.write_fact(parts, now)
+                self.write_fact(parts, now, may_empty=True)
             if self.track_standings:
                 changes.update(self.lh, batch_id, parts, withdrawn=True)
         side_by_side(lambda e: self.lh.replace_partition(
