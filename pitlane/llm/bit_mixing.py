@@ -11,16 +11,20 @@ The counts are exact and grow with the texts, so they stay spread over all
 machines: grams (a byte and the seven before it) are dealt by their three nearest
 context bytes, which puts the counts of all longer contexts beside them.  Only the
 counts after one and two bytes, whose number is bounded, are sent to every task.
-Each distinct gram is scored once, and its score joined back to the texts.
+Each distinct gram is scored once, and its score joined back to the texts.  That
+join would write several times the texts' size, so it works through the grams in
+``SHARES`` steps: each stores one sum per text and then frees its shuffle files.
 
 For comparison every text also gets a score from the frequencies of its words.
 """
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,8 @@ LENGTHS = (1, 2, 3, 4, 5, 6, 7)     # bytes in the contexts
 SHARED = (1, 2)                     # those whose counts every task has
 ORDERS = len(LENGTHS)
 REACH = max(LENGTHS)
+SHARES = 4              # steps in which grams are joined with their scores
+GROUP_BYTES = 1 << 22   # of texts that are worked on together
 BINS = 33               # steps of the last stage, over -8 .. 8 in the logistic domain
 
 
@@ -55,12 +61,12 @@ def byte_grams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     before a text's start."""
     n = chunk.rows
     size = np.diff(chunk.bounds)
-    spaced = np.zeros(len(chunk.data) + REACH * (n + 1), dtype=np.uint64)
+    spaced = np.zeros(len(chunk.data) + REACH * (n + 1), dtype=np.uint8)
     row = np.repeat(np.arange(n), size)
     spaced[np.arange(len(chunk.data)) + REACH * (row + 1)] = chunk.data
-    grams = spaced[REACH:].copy()
-    for back in range(1, REACH + 1):
-        grams |= spaced[REACH - back:len(spaced) - back] << np.uint64(64 - 8 * back)
+    # eight bytes from each place on, read as one number: the last stands first
+    runs = np.ndarray(len(spaced) - REACH, "<u8", spaced, strides=(1,))
+    grams = runs << np.uint64(8) | runs >> np.uint64(56)
     keep = np.ones(len(grams), dtype=bool)
     ends = np.cumsum(size) + REACH * np.arange(n)          # where each text's end mark stands
     for after in range(1, REACH):
@@ -170,7 +176,7 @@ def _shares(part: np.ndarray, parts: int) -> list[np.ndarray]:
 
 def _squeeze(numbers: np.ndarray) -> bytes:
     """Compressed byte by byte: the high bytes of small numbers take no room."""
-    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), -1).T)
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
     return planes.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
@@ -187,9 +193,18 @@ def _squeeze_sorted(keys: np.ndarray) -> bytes:
     return len(distances).to_bytes(8, "little") + distances + _squeeze(np.diff(np.append(first, len(keys))).astype("u4"))
 
 
-def _restore_sorted(data: bytes) -> np.ndarray:
+def _restore_distinct(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     end = 8 + int.from_bytes(data[:8], "little")
-    return np.repeat(np.cumsum(_restore(data[8:end], "u8"), dtype=np.uint64), _restore(data[end:], "u4"))
+    return np.cumsum(_restore(data[8:end], "u8"), dtype=np.uint64), _restore(data[end:], "u4")
+
+
+def _restore_sorted(data: bytes) -> np.ndarray:
+    return np.repeat(*_restore_distinct(data))
+
+
+def _near_unit(grams: np.ndarray, parts: int) -> np.ndarray:
+    """Where grams are counted: one place for all that share three context bytes."""
+    return (mix(grams >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
 
 
 def _count_grams(parts: int):
@@ -213,7 +228,7 @@ def _count_grams(parts: int):
         yield from deal(*_merge(keys, times))
 
     def deal(keys, times):
-        for p, own in enumerate(_shares((mix(keys >> np.uint64(40)) % np.uint64(parts)).astype(np.int64), parts)):
+        for p, own in enumerate(_shares(_near_unit(keys, parts), parts)):
             if len(own):
                 yield _packed(unit=[p], keys=[_squeeze_sorted(keys[own])], times=[_squeeze(times[own].astype("i8"))])
     return run
@@ -231,7 +246,8 @@ def _counted(table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _sum_grams(batches):
     for table in units(batches):
         keys, times = _merge(*zip(*_counted(table)))
-        yield _packed(keys=[_squeeze_sorted(keys)], times=[_squeeze(times.astype("i8"))])
+        yield _packed(share=[table.column("unit")[0].as_py() % SHARES],
+                      keys=[_squeeze_sorted(keys)], times=[_squeeze(times.astype("i8"))])
 
 
 def _short_contexts(batches):
@@ -244,14 +260,14 @@ def _short_contexts(batches):
 def gram_counts(rows: DataFrame) -> DataFrame:
     """Distinct grams of all ``rows`` (text, held_out), each with its number in
     those not held out; all that share three context bytes are in one row."""
-    parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = SHARES * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = rows.select("text", "held_out").mapInArrow(_count_grams(parts), "unit long, keys binary, times binary")
     return stored(spread(dealt, "unit").sortWithinPartitions("unit")
-                  .mapInArrow(_sum_grams, "keys binary, times binary"), "gram-counts", 64)
+                  .mapInArrow(_sum_grams, "share long, keys binary, times binary"), "gram-counts", 64, free_shuffles=True)
 
 
-def gram_scores(grams: DataFrame, parts: int) -> DataFrame:
-    """Scores of all distinct grams, dealt by gram: unit, keys, scores."""
+def gram_scores(grams: DataFrame, parts: int) -> list[DataFrame]:
+    """Scores of the distinct grams of each share, dealt by gram: unit, keys, scores."""
     spark = grams.sparkSession
     keys, times = [np.zeros(0, np.uint64)], [np.zeros(0)]
     for row in grams.mapInArrow(_short_contexts, "keys binary, times binary").toLocalIterator():
@@ -290,7 +306,8 @@ def gram_scores(grams: DataFrame, parts: int) -> DataFrame:
                 for p, own in enumerate(_shares(_gram_unit(keys, parts), parts)):
                     if len(own):
                         yield _packed(unit=[p], keys=[_squeeze_sorted(keys[own])], scores=[found[own].astype("f4").tobytes()])
-    return grams.mapInArrow(score, "unit long, keys binary, scores binary")
+    return [grams.where(F.col("share") == share).mapInArrow(score, "unit long, keys binary, scores binary")
+            for share in range(SHARES)]
 
 
 def _gram_unit(grams: np.ndarray, parts: int) -> np.ndarray:
@@ -300,122 +317,145 @@ def _gram_unit(grams: np.ndarray, parts: int) -> np.ndarray:
 _END = np.uint64(0x0123456789ABCDEF)        # stands for the end token among word fingerprints
 
 
-def _postings(parts: int):
-    """Rows of three kinds: one per text (place, id) and, per group of texts, which
-    text has which word how often (by part of the vocabulary), and which has which
-    gram (by part of the grams, in units from ``parts`` on)."""
-    def run(batches):
-        group = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            learned = ~batch.column("held_out").to_numpy(zero_copy_only=False)
-            for chunk in chunks(batch.column("text"), 1 << 22):
-                code, at = words(chunk)
-                count = np.diff(at)
-                text = np.append(np.repeat(np.arange(chunk.rows), count), np.arange(chunk.rows))
-                distinct, word = np.unique(np.append(code, np.full(chunk.rows, _END)), return_inverse=True)
-                pair, times = np.unique(word.astype(np.int64) << 32 | text, return_counts=True)
-                word, text = pair >> 32, pair & 0xFFFFFFFF
-                rows = slice(chunk.first, chunk.first + chunk.rows)
-                none = pa.nulls(chunk.rows, pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(chunk.rows, group)), pa.array(np.full(chunk.rows, -1 - group % parts)),
-                     pa.array(np.arange(chunk.rows, dtype=np.int64)), batch.column("id").slice(chunk.first, chunk.rows),
-                     pa.array(~learned[rows]), pa.array(count + 1), none, none, none],
-                    ["group", "unit", "place", "id", "held_out", "n_tokens", "words", "texts", "times"])
-                part = (distinct[word] >> np.uint64(20)).astype(np.int64) % parts
-                for p, own in enumerate(_shares(part, parts)):
-                    if len(own):
-                        # times below 0 mark texts that were learned from
-                        sign = np.where(learned[chunk.first + text[own]], -1, 1)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([group]), pa.array([p]), pa.nulls(1, pa.int64()),
-                             pa.nulls(1, batch.schema.field("id").type), pa.nulls(1, pa.bool_()), pa.nulls(1, pa.int64()),
-                             pa.array([_squeeze_sorted(distinct[word[own]])]),
-                             pa.array([_squeeze(text[own].astype("u4"))]),
-                             pa.array([_squeeze((times[own] * sign).astype("i4"))])],
-                            ["group", "unit", "place", "id", "held_out", "n_tokens", "words", "texts", "times"])
-                grams, bounds = byte_grams(chunk)
-                text = np.repeat(np.arange(chunk.rows, dtype="u4"), np.diff(bounds))
-                order = np.argsort(grams, kind="stable")
-                grams, text = grams[order], text[order]
-                for p, own in enumerate(_shares(_gram_unit(grams, parts), parts)):
-                    if len(own):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([group]), pa.array([parts + p]), pa.nulls(1, pa.int64()),
-                             pa.nulls(1, batch.schema.field("id").type), pa.nulls(1, pa.bool_()), pa.nulls(1, pa.int64()),
-                             pa.array([_squeeze_sorted(grams[own])]), pa.array([_squeeze(text[own])]), pa.nulls(1, pa.binary())],
-                            ["group", "unit", "place", "id", "held_out", "n_tokens", "words", "texts", "times"])
+def _pack(texts: pa.Table, group: int) -> Iterator[pa.RecordBatch]:
+    texts = texts.combine_chunks()
+    ids, text, held = (texts.column(c).chunk(0) for c in ("id", "text", "held_out"))
+    for number, chunk in enumerate(chunks(text, GROUP_BYTES)):
+        ends = pa.array([0, chunk.rows], pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([group + number]), pa.ListArray.from_arrays(ends, ids.slice(chunk.first, chunk.rows)),
+             pa.ListArray.from_arrays(ends, held.slice(chunk.first, chunk.rows)),
+             pa.array([_squeeze(chunk.data)]), pa.array([_squeeze(chunk.bounds)])],
+            ["group", "ids", "held_out", "data", "bounds"])
+
+
+def _group_texts(batches):
+    """Neighbouring texts in groups of about ``GROUP_BYTES``, a row for each."""
+    group = TaskContext.get().partitionId() << 32
+    waiting: list[pa.RecordBatch] = []
+    for batch in itertools.chain(batches, [None]):
+        if waiting and (batch is None or sum(b.nbytes for b in waiting) + batch.nbytes > GROUP_BYTES):
+            for row in _pack(pa.Table.from_batches(waiting), group):
+                yield row
                 group += 1
+            waiting = []
+        if batch is not None and len(batch):
+            waiting.append(batch)
+
+
+def _groups(batches) -> Iterator[tuple[int, Chunk, np.ndarray]]:
+    """Number, texts, and which of them are held out."""
+    for batch in batches:
+        for row in batch.select(["group", "held_out", "data", "bounds"]).to_pylist():
+            yield (row["group"], Chunk(0, _restore(row["data"], "u1"), _restore(row["bounds"], "i8")),
+                   np.array(row["held_out"], dtype=bool))
+
+
+_POSTINGS = "group long, unit long, rows long, keys binary, texts binary, times binary"
+
+
+def _word_postings(parts: int):
+    """Which text of a group has which word how often, by part of the vocabulary."""
+    def run(batches):
+        for group, chunk, held in _groups(batches):
+            code, at = words(chunk)
+            text = np.append(np.repeat(np.arange(chunk.rows), np.diff(at)), np.arange(chunk.rows))
+            distinct, word = np.unique(np.append(code, np.full(chunk.rows, _END)), return_inverse=True)
+            pair, times = np.unique(word.astype(np.int64) << 32 | text, return_counts=True)
+            word, text = pair >> 32, pair & 0xFFFFFFFF
+            times = np.where(held[text], times, -times)     # below 0: learned from
+            part = (distinct[word] >> np.uint64(20)).astype(np.int64) % parts
+            for p, own in enumerate(_shares(part, parts)):
+                if len(own):
+                    yield _packed(group=[group], unit=[p], rows=[chunk.rows], keys=[_squeeze_sorted(distinct[word[own]])],
+                                  texts=[_squeeze(text[own].astype("u4"))], times=[_squeeze(times[own].astype("i4"))])
     return run
 
 
-def _word_sums(table: pa.Table) -> Iterator[dict]:
-    """For a part of the vocabulary and each group of texts: every text's sum of
-    log10(count + 0.1) over its words, and how many of them were counted.  The
-    part's own totals are a row of group -1."""
-    groups = table.column("group").to_pylist()
-    keys = [_restore_sorted(x) for x in table.column("words").to_pylist()]
-    times, texts = ([_restore(x, kind) for x in table.column(c).to_pylist()] for c, kind in (("times", "i4"), ("texts", "u4")))
-    distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
-    count = np.bincount(back, weights=np.maximum(0, -np.concatenate(times)), minlength=len(distinct))
-    yield {"group": -1, "logs": np.array([count.sum()]).tobytes(),
-           "known": np.array([(count > 0).sum()], dtype=float).tobytes(), "score": b""}
-    at = 0
-    for group, own, text in zip(groups, times, texts):
-        here = count[back[at:at + len(own)]]
-        at += len(own)
-        n = np.abs(own)
-        yield {"group": group, "logs": np.bincount(text, weights=n * np.log10(here + 0.1)).tobytes(),
-               "known": np.bincount(text, weights=n * (here > 0)).tobytes(), "score": b""}
-
-
-def _gram_sums(table: pa.Table) -> Iterator[dict]:
-    """For a part of the grams and each group of texts: every text's sum of scores."""
-    rows = table.select(["group", "words", "texts", "times"]).to_pylist()
-    scored = [r for r in rows if r["group"] < 0]
-    keys = np.concatenate([_restore_sorted(r["words"]) for r in scored])
-    order = np.argsort(keys)
-    keys, scores = keys[order], np.concatenate([np.frombuffer(r["times"], "f4") for r in scored])[order]
-    for r in rows:
-        if r["group"] >= 0:
-            found = scores[np.searchsorted(keys, _restore_sorted(r["words"]))]
-            yield {"group": r["group"], "logs": b"", "known": b"",
-                   "score": np.bincount(_restore(r["texts"], "u4"), weights=found).tobytes()}
-
-
-def _sums(parts: int):
-    """Sums by group for words and grams; rows of single texts pass through."""
+def _gram_postings(share: int, near_parts: int, parts: int):
+    """Which text of a group has which gram of a share, by part of the grams."""
     def run(batches):
-        for table in units(batches):
-            kind = pa.schema([("group", pa.int64()), ("place", pa.int64()), ("id", table.schema.field("id").type),
-                              ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
-                              *((c, pa.binary()) for c in ("logs", "known", "score"))])
-            unit = table.column("unit")[0].as_py()
-            if unit < 0:
-                for batch in table.select(kind.names[:5]).to_batches():
-                    yield pa.RecordBatch.from_arrays(
-                        [*batch.columns, *[pa.nulls(len(batch), pa.binary())] * 3], kind.names)
-            else:
-                for row in _word_sums(table) if unit < parts else _gram_sums(table):
-                    yield pa.RecordBatch.from_pylist([row], schema=kind)
+        for group, chunk, _ in _groups(batches):
+            grams, bounds = byte_grams(chunk)
+            mine = np.flatnonzero(_near_unit(grams, near_parts) % SHARES == share)
+            text = np.repeat(np.arange(chunk.rows, dtype="u4"), np.diff(bounds))[mine]
+            grams = grams[mine]
+            order = np.argsort(grams, kind="stable")
+            grams, text = grams[order], text[order]
+            for p, own in enumerate(_shares(_gram_unit(grams, parts), parts)):
+                if len(own):
+                    yield _packed(group=[group], unit=[p], rows=[chunk.rows], keys=[_squeeze_sorted(grams[own])],
+                                  texts=[_squeeze(text[own])], times=[b""])
     return run
 
 
-def _text_sums(batches):
-    """Sums over the parts of the vocabulary, a row for each text of a group."""
+def _word_sums(batches):
+    """For a part of the vocabulary and each group of texts: every text's sum of
+    log10(count + 0.1) over its words, how many of them were counted, and how many
+    there are.  The part's own totals are a row of group -1."""
     for table in units(batches):
-        found = []
-        columns = [_arrays(table, c, "f8") for c in ("logs", "known", "score")]
-        n = max(len(part) for parts in columns for part in parts)
-        for parts in columns:
-            total = np.zeros(n)
-            for part in parts:
-                total[:len(part)] += part
-            found.append(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(n, table.column("unit")[0].as_py())), pa.array(np.arange(n)), pa.array(found[0]),
-             pa.array(np.rint(found[1]).astype(np.int64)), pa.array(found[2])],
-            ["group", "place", "logs", "n_known", "score"])
+        keys = [_restore_sorted(x) for x in table.column("keys").to_pylist()]
+        times, texts = ([_restore(x, kind) for x in table.column(c).to_pylist()] for c, kind in (("times", "i4"), ("texts", "u4")))
+        distinct, back = np.unique(np.concatenate(keys), return_inverse=True)
+        count = np.bincount(back, weights=np.maximum(0, -np.concatenate(times)), minlength=len(distinct))
+        yield _packed(unit=[-1], sums=[np.array([count.sum(), (count > 0).sum()], dtype=float).tobytes()])
+        at = 0
+        for group, rows, own, text in zip(table.column("group").to_pylist(), table.column("rows").to_pylist(), times, texts):
+            here = count[back[at:at + len(own)]]
+            at += len(own)
+            n = np.abs(own)
+            yield _packed(unit=[group], sums=[b"".join(
+                np.bincount(text, weights=w, minlength=rows).tobytes() for w in (n * np.log10(here + 0.1), n * (here > 0), n))])
+
+
+def _gram_sums(batches):
+    """For a part of the grams and each group of texts: every text's sum of scores.
+    A part's scores come first (group -1); only they are held."""
+    unit = None
+    for batch in batches:
+        for row in batch.to_pylist():
+            if row["unit"] != unit:
+                unit, keys, scores, ready = row["unit"], [], [], False
+            if row["group"] < 0:
+                keys.append(_restore_sorted(row["keys"]))
+                scores.append(np.frombuffer(row["times"], "f4"))
+                continue
+            if not ready:
+                keys, scores, ready = np.concatenate(keys), np.concatenate(scores), True
+                order = np.argsort(keys)
+                keys, scores = keys[order], scores[order]
+            distinct, times = _restore_distinct(row["keys"])
+            found = np.repeat(scores[np.searchsorted(keys, distinct)], times)
+            yield _packed(unit=[row["group"]], sums=[
+                np.bincount(_restore(row["texts"], "u4"), weights=found, minlength=row["rows"]).tobytes()])
+
+
+def _add(batches):
+    """Sums of the parts of each group."""
+    for table in units(batches):
+        total = 0
+        for part in table.column("sums").to_pylist():
+            total = total + np.frombuffer(part, "f8")
+        yield _packed(unit=[table.column("unit")[0].as_py()], sums=[total.tobytes()])
+
+
+def _sums(postings: DataFrame, add_up) -> DataFrame:
+    """One row for each group (``unit``), with the ``sums`` of its texts."""
+    kind = "unit long, sums binary"
+    found = spread(postings, "unit").sortWithinPartitions("unit", "group").mapInArrow(add_up, kind)
+    return stored(spread(found, "unit").sortWithinPartitions("unit").mapInArrow(_add, kind), "sums", 8, free_shuffles=True)
+
+
+def _by_text(batches):
+    """A row for each text from its group's sums over words and over each share of grams."""
+    for batch in batches:
+        for row in range(len(batch)):
+            ids, held = (batch.column(c).slice(row, 1).flatten() for c in ("ids", "held_out"))
+            logs, known, tokens = np.frombuffer(batch.column("words")[row].as_py(), "f8").reshape(3, -1)
+            score = sum(np.frombuffer(x, "f8") for x in batch.column("grams")[row].as_py())
+            yield pa.RecordBatch.from_arrays(
+                [ids, held, *(pa.array(np.rint(x).astype(np.int64)) for x in (tokens, known)), pa.array(logs), pa.array(score)],
+                ["id", "held_out", "n_tokens", "n_known", "logs", "score"])
 
 
 def likelihoods(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -431,26 +471,27 @@ def likelihoods(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
                          id=id_col, text=text_col, held_out="_held")
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = rows.schema["id"].dataType.simpleString()
-    columns = f"group long, unit long, place long, id {kind}, held_out boolean, n_tokens long"
-    scores = gram_scores(gram_counts(rows), parts).select(
-        F.lit(-1).cast("long").alias("group"), (F.col("unit") + parts).alias("unit"),
-        F.col("keys").alias("words"), F.col("scores").alias("times"))
-    found = (rows.mapInArrow(_postings(parts), f"{columns}, words binary, texts binary, times binary")
-             .unionByName(scores, allowMissingColumns=True))
-    sums = stored(spread(found, "unit").sortWithinPartitions("unit").mapInArrow(_sums(parts), (
-        f"group long, place long, id {kind}, held_out boolean, n_tokens long, logs binary, known binary, score binary")),
-        "sums", 512)
-    by_text = stored(spread(sums.where("place is null").select(F.col("group").alias("unit"), "logs", "known", "score"), "unit")
-                     .sortWithinPartitions("unit").mapInArrow(
-        _text_sums, "group long, place long, logs double, n_known long, score double"), "text-sums", 64)
-    totals = by_text.where("group < 0").first()
-    tokens, kinds = (totals["logs"], totals["n_known"]) if totals else (0, 0)
+    grams = gram_counts(rows)
+    groups = stored(rows.mapInArrow(_group_texts, (
+        f"group long, ids array<{kind}>, held_out array<boolean>, data binary, bounds binary")), "text-groups")
+    by_word = _sums(groups.mapInArrow(_word_postings(parts), _POSTINGS), _word_sums)
+    by_gram = []
+    for share, scores in enumerate(gram_scores(grams, parts)):
+        scores = scores.select(F.lit(-1).cast("long").alias("group"), "unit", "keys", F.col("scores").alias("times"))
+        postings = groups.mapInArrow(_gram_postings(share, SHARES * parts, parts), _POSTINGS)
+        by_gram.append(_sums(postings.unionByName(scores, allowMissingColumns=True), _gram_sums))
+    totals = by_word.where("unit < 0").first()
+    tokens, kinds = np.frombuffer(totals["sums"], "f8") if totals else (0, 0)
     scale = float(np.log10(tokens + 0.1 * (kinds + 1)))
-    return (sums.where("place is not null").select("group", "place", "id", "held_out", "n_tokens")
-            .join(by_text, ["group", "place"])
-            .select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
-                    F.lit(int(tokens)).cast("long").alias("train_tokens"),
-                    (F.col("logs") - F.col("n_tokens") * scale).alias("base_score"), "score"))
+    every = reduce(DataFrame.unionByName, by_gram).groupBy("unit").agg(F.collect_list("sums").alias("grams"))
+    texts = stored(
+        groups.select(F.col("group").alias("unit"), "ids", "held_out")
+        .join(by_word.withColumnRenamed("sums", "words"), "unit").join(every, "unit")
+        .mapInArrow(_by_text, f"id {kind}, held_out boolean, n_tokens long, n_known long, logs double, score double"),
+        "text-sums", 64, free_shuffles=True)
+    return texts.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
+                        F.lit(int(tokens)).cast("long").alias("train_tokens"),
+                        (F.col("logs") - F.col("n_tokens") * scale).alias("base_score"), "score")
 
 
 def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:

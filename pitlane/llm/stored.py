@@ -16,20 +16,25 @@ from pitlane.session import fresh_folder
 made: list[str] = []
 
 _BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+_FREE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, purpose: str, rows_per_batch: int = 512) -> DataFrame:
+def stored(df: DataFrame, purpose: str, rows_per_batch: int = 512, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` and return it as a table.  Python steps in it receive at
-    most ``rows_per_batch`` rows at once, so that long texts fit in memory."""
+    most ``rows_per_batch`` rows at once, so that long texts fit in memory.
+    With ``free_shuffles`` its shuffle files go as soon as it is written."""
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
     made.append(path)
-    before = spark.conf.get(_BATCH)
-    spark.conf.set(_BATCH, str(rows_per_batch))
+    wanted = {_BATCH: str(rows_per_batch)} | ({_FREE: "true"} if free_shuffles else {})
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         df.write.parquet(path)
     finally:
-        spark.conf.set(_BATCH, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

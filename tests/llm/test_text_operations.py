@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +113,18 @@ def test_likelihood_is_higher_for_familiar_text(texts):
     assert all(r["score"] < 0 for r in got.values())
 
 
+def test_word_figures_equal_a_plain_count(texts):
+    rows = [(i, made_up(30, i)) for i in range(40)] + [
+        (40, None), (41, ""), (42, " \t\n"), (43, "ÉCOLE école A a\u00a0a"), (44, "word " * 30_000), (3, "same id"), (3, "same id")]
+    tokens = [(i, [w.decode() for w in re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower())] + [""]) for i, t in rows]
+    count = Counter(w for i, own in tokens if i % 4 for w in own)
+    total = sum(count.values())
+    want = sorted((i, len(own), sum(w in count for w in own), total, round(sum(
+        math.log10((count[w] + 0.1) / (total + 0.1 * (len(count) + 1))) for w in own), 4)) for i, own in tokens)
+    got = likelihoods(texts(rows), F.col("doc_id") % 4 == 0).collect()
+    assert want == sorted((r["doc_id"], r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 4)) for r in got)
+
+
 def test_bits_are_counted_exactly_after_seven_bytes():
     grams, _ = byte_grams(next(chunks(pa.array(["1234567a", "1234567a", "1234567b", "x234567b"]))))
     own = np.unique(grams[[7]])
