@@ -41,7 +41,7 @@ LENGTHS = (1, 2, 3, 4, 5, 6, 7)     # bytes in the contexts
 SHARED = (1, 2)                     # those whose counts every task has
 ORDERS = len(LENGTHS)
 REACH = max(LENGTHS)
-SHARES = 4              # steps in which grams are joined with their scores
+SHARES = 4              # steps (a power of 2) in which grams are joined with their scores
 GROUP_BYTES = 1 << 22   # of texts that are worked on together
 BINS = 33               # steps of the last stage, over -8 .. 8 in the logistic domain
 
@@ -59,19 +59,16 @@ def byte_grams(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     a chunk and an end mark (0) after each; and the texts' bounds in that list.
     The nearest byte before stands first, the byte itself last.  Zeros stand
     before a text's start."""
-    n = chunk.rows
     size = np.diff(chunk.bounds)
-    spaced = np.zeros(len(chunk.data) + REACH * (n + 1), dtype=np.uint8)
-    row = np.repeat(np.arange(n), size)
-    spaced[np.arange(len(chunk.data)) + REACH * (row + 1)] = chunk.data
+    bounds = np.append(0, np.cumsum(size + 1))
+    marked = np.append(np.zeros(REACH, np.uint8), np.insert(chunk.data, chunk.bounds[1:], 0))
     # eight bytes from each place on, read as one number: the last stands first
-    runs = np.ndarray(len(spaced) - REACH, "<u8", spaced, strides=(1,))
+    runs = np.ndarray(len(marked) - REACH, "<u8", marked, strides=(1,))
     grams = runs << np.uint64(8) | runs >> np.uint64(56)
-    keep = np.ones(len(grams), dtype=bool)
-    ends = np.cumsum(size) + REACH * np.arange(n)          # where each text's end mark stands
-    for after in range(1, REACH):
-        keep[ends + after] = False
-    return grams[keep], np.append(0, np.cumsum(size + 1))
+    for own in range(REACH):        # so many bytes of the text itself stand before
+        at = bounds[:-1][size >= own] + own
+        grams[at] &= np.uint64((2**64 - 2**(64 - 8 * own)) | 255)
+    return grams, bounds
 
 
 def _after(grams: np.ndarray, length: int) -> np.ndarray:
@@ -96,14 +93,19 @@ class Contexts:
     def bits(self, grams: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For every bit of each gram's last byte, first bit first: how often it
         was 0 and 1 after the context and the bits before it."""
-        keys, below = self.tables[length]
         own, back = np.unique(_after(grams, length), return_inverse=True)
+        for _, zero, one in self.distinct_bits(own, length):
+            yield zero[back], one[back]
+
+    def distinct_bits(self, own: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The bits themselves and their counts, for distinct contexts with their byte."""
+        keys, below = self.tables[length]
         low = below[np.searchsorted(keys, own & ~np.uint64(255))]
         high = below[np.searchsorted(keys, own | np.uint64(255), side="right")]
         for i in map(np.uint64, range(7, -1, -1)):
             middle = below[np.searchsorted(keys, (own >> i | np.uint64(1)) << i)]
-            yield (middle - low)[back], (high - middle)[back]
             one = (own >> i & np.uint64(1)).astype(bool)
+            yield one, middle - low, high - middle
             low, high = np.where(one, middle, low), np.where(one, high, middle)
 
 
@@ -123,15 +125,16 @@ class Mixer:
     def _bits(self, grams: np.ndarray, near: Contexts, far: Contexts, seen: int):
         """Per bit: its value, opinions, gate and mixed logit.  ``seen`` is taken
         off the counts of what happened, to judge counted text as if unseen."""
-        found = zip(*((near if k in SHARED else far).bits(grams, k) for k in LENGTHS))
+        own, back = zip(*(np.unique(_after(grams, k), return_inverse=True) for k in LENGTHS))
+        found = zip(*((near if k in SHARED else far).distinct_bits(x, k) for k, x in zip(LENGTHS, own)))
         for i, counts in enumerate(found):
             bit = (grams >> np.uint64(7 - i) & np.uint64(1)).astype(np.int64)
             opinions, known = np.empty((len(grams), ORDERS)), np.zeros(len(grams), dtype=np.int64)
-            for k, (zero, one) in enumerate(counts):
+            for k, (value, zero, one) in enumerate(counts):
                 if seen:
-                    zero, one = np.maximum(0, zero - (1 - bit)), np.maximum(0, one - bit)
-                opinions[:, k] = _stretch((one + 0.05) / (zero + one + 0.1))
-                known = np.where(zero + one >= 2, k + 1, known)
+                    zero, one = np.maximum(0, zero - ~value), np.maximum(0, one - value)
+                opinions[:, k] = np.log((one + 0.05) / (zero + 0.05))[back[k]]
+                known[(zero + one >= 2)[back[k]]] = k + 1
             gate = i * (ORDERS + 1) + known
             yield i, bit, opinions, gate, np.clip((opinions * self.weights[gate]).sum(axis=1), -8, 8)
 
@@ -202,9 +205,14 @@ def _restore_sorted(data: bytes) -> np.ndarray:
     return np.repeat(*_restore_distinct(data))
 
 
+def _share(grams: np.ndarray) -> np.ndarray:
+    """The step in which grams are joined; one for all that share three context bytes."""
+    return (grams >> np.uint64(40)).astype(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(16) & np.uint32(SHARES - 1)
+
+
 def _near_unit(grams: np.ndarray, parts: int) -> np.ndarray:
     """Where grams are counted: one place for all that share three context bytes."""
-    return (mix(grams >> np.uint64(40)) % np.uint64(parts)).astype(np.int64)
+    return (mix(grams >> np.uint64(40)) % np.uint64(parts // SHARES)).astype(np.int64) * SHARES + _share(grams)
 
 
 def _count_grams(parts: int):
@@ -372,15 +380,15 @@ def _word_postings(parts: int):
     return run
 
 
-def _gram_postings(share: int, near_parts: int, parts: int):
+def _gram_postings(share: int, parts: int):
     """Which text of a group has which gram of a share, by part of the grams."""
     def run(batches):
         for group, chunk, _ in _groups(batches):
             grams, bounds = byte_grams(chunk)
-            mine = np.flatnonzero(_near_unit(grams, near_parts) % SHARES == share)
+            mine = np.flatnonzero(_share(grams) == share)
             text = np.repeat(np.arange(chunk.rows, dtype="u4"), np.diff(bounds))[mine]
             grams = grams[mine]
-            order = np.argsort(grams, kind="stable")
+            order = np.argsort(grams)
             grams, text = grams[order], text[order]
             for p, own in enumerate(_shares(_gram_unit(grams, parts), parts)):
                 if len(own):
@@ -478,7 +486,7 @@ def likelihoods(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     by_gram = []
     for share, scores in enumerate(gram_scores(grams, parts)):
         scores = scores.select(F.lit(-1).cast("long").alias("group"), "unit", "keys", F.col("scores").alias("times"))
-        postings = groups.mapInArrow(_gram_postings(share, SHARES * parts, parts), _POSTINGS)
+        postings = groups.mapInArrow(_gram_postings(share, parts), _POSTINGS)
         by_gram.append(_sums(postings.unionByName(scores, allowMissingColumns=True), _gram_sums))
     totals = by_word.where("unit < 0").first()
     tokens, kinds = np.frombuffer(totals["sums"], "f8") if totals else (0, 0)
