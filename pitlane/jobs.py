@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators.quality import null_profile as _null_profile
-from pitlane.plans import (analytics, audit, changes, gate, gold, history, ledger, models, records,
+from pitlane.plans import (analytics, audit, changes, forecast, gate, gold, history, ledger, models, records,
                            setup, standings, strengths)
 from pitlane.plans import silver as silver_plan
 from pitlane.plans.entities import ENTITIES, SILVER_COLUMNS
@@ -760,6 +760,13 @@ def driver_versus_car(spark: SparkSession, data_dir: str, store: str | None = No
     return strengths.driver_versus_car(model(spark, data_dir, store).results, _lakehouse(spark, "strengths"))
 
 
+def title_odds(spark: SparkSession, data_dir: str, season: int = 2025, last_batch: str = "2025-06") -> DataFrame:
+    """How likely each driver is to win the running season, from the batches up to
+    ``last_batch`` and the whole calendar."""
+    landing = LandingTables(spark, data_dir)
+    return forecast.title_odds(StarModel(forecast.LandingUpTo(landing, last_batch)), StarModel(landing).races, season)
+
+
 def stream_results_with_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race results published with their race while both feeds stream in."""
     store = _lakehouse(spark, "results-with-race")
