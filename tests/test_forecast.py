@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import sf_dir
 from pitlane import jobs
@@ -41,3 +42,26 @@ def test_chances_of_a_running_season_sum_to_one(spark):
     known = jobs.LandingTables(spark, sf_dir("sf0.01")).read("race_results").where("season = 2025 and batch_id <= '2025-06'")
     assert {r.driver_id for r in rows} <= {r.driverId for r in known.select("driverId").distinct().collect()} | {
         r.driverId for r in jobs.LandingTables(spark, sf_dir("sf0.01")).read("sprint_results").select("driverId").distinct().collect()}
+
+
+def shuffled_rows(node) -> list[int]:
+    """Rows that each shuffle of an executed plan wrote."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(node.executedPlan())
+    below = [node.plan()] if kind.endswith("QueryStageExec") else [node.children().apply(i) for i in range(node.children().size())]
+    own = [node.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+    return own + [n for child in below for n in shuffled_rows(child)]
+
+
+def test_a_long_season_of_many_drivers_moves_few_rows(spark):
+    """Made-up season: 1,200 races held, in each of which two of 600 drivers score."""
+    held = spark.range(1200).select((F.col("id") + 1).cast("int").alias("round"), F.explode(F.array(
+        F.struct(F.concat(F.lit("d"), F.col("id") % 600).alias("driver_id"), F.lit(25.0).alias("session_points")),
+        F.struct(F.lit("ace").alias("driver_id"), F.lit(1.0).alias("session_points")))).alias("r")).select("round", "r.*")
+    current = held.groupBy("driver_id").agg(F.sum("session_points").alias("current_points"))
+    chances = title_chances(current, held, 1300)
+    got = {r.driver_id: r.title_chance for r in chances.collect()}
+    assert len(got) == 601 and sum(got.values()) == pytest.approx(1) and got["ace"] == 1.0
+    # far fewer than a row for each of 10,000 simulated seasons and 601 drivers
+    assert max(shuffled_rows(chances._jdf.queryExecution().executedPlan())) < 600_000
