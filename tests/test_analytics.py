@@ -8,10 +8,12 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from support import sf_dir
 from pitlane import jobs
 from pitlane.plans import models
+from pitlane.sources.lakehouse import Lakehouse
 
 SETS = ["sf0.001", "odd"]
 
@@ -209,6 +211,20 @@ def test_podium_model_beats_chance_on_held_out_seasons(spark):
     assert auc.evaluate(scored.selectExpr("probability", "cast(podium as double) as podium")) > 0.6
 
 
+def test_podium_model_scores_in_a_session_that_observed_rows(spark, tmp_path):
+    """Made-up entries: the first three on the grid are on the podium, except in one race."""
+    from pyspark.sql import Observation
+    spark.range(1).observe(Observation(), F.count(F.lit(1)).alias("rows")).collect()
+    entries = spark.range(400).select(
+        (F.col("id") % 20 + 2000).cast("int").alias("season"), F.lit(1).alias("round"),
+        F.concat(F.lit("d"), (F.col("id") / 20).cast("int")).alias("driver_id"), F.lit("c").alias("constructor_id"),
+        (F.col("id") / 20 + 1).cast("int").alias("grid")).withColumn(
+        "is_podium", (F.col("grid") <= 3) | ((F.col("season") == 2001) & (F.col("grid") == 9)))
+    scored = models.podium_probability_model(entries, Lakehouse(spark, str(tmp_path)), 2015).collect()
+    assert len(scored) == 100
+    assert {r.grid for r in scored if r.probability > 0.5} == {1, 2, 3}
+
+
 def test_replay_season_is_a_plain_function():
     replay = models.season_replayer()
     out = replay(pd.DataFrame({"season": [2000] * 3, "round": [1, 1, 2],
