@@ -140,3 +140,13 @@ def test_broken_overwrite_leaves_table_and_ledger(spark):
     again = Lakehouse(spark, root)
     assert again.read("silver", "drivers").count() == 6
     assert [r.status for r in Ledger(again).read().collect()] == ["in_progress"]
+
+
+def test_gathered_rows_are_written_without_moving_them(spark, tmp_path):
+    lh = Lakehouse(spark, str(tmp_path))
+    rows = spark.range(300).select("id", (F.col("id") % 3 + 2000).cast("int").alias("season"))
+    lh.write(rows, "silver", "t", partition_by=["season"])
+    lh.write(lh.read("silver", "t"), "gold", "t", partition_by=["season"], gathered=True)
+    assert sorted(map(tuple, lh.read("gold", "t").collect())) == sorted(map(tuple, rows.collect()))
+    files = lh.read("gold", "t").inputFiles()
+    assert len(files) == 3
