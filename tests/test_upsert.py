@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitlane.operators.upsert import (DuplicateSourceKeys, add_audit_stamps,
                                       assert_unique_keys, update_matched, upsert,
-                                      upsert_ranked)
+                                      upsert_few, upsert_ranked)
 
 T0 = dt.datetime(2025, 1, 1)
 T1 = dt.datetime(2025, 2, 1)
@@ -102,3 +102,17 @@ def test_update_matched_never_inserts(spark):
                          {"status": F.lit("completed")})
     assert sorted(tuple(r) for r in out.collect()) == [
         ("2025-07", "completed"), ("2025-08", "completed"), ("2025-08", "completed")]
+
+
+def test_upsert_of_few_rows_equals_upsert_and_leaves_the_others_in_place(spark):
+    target = spark.createDataFrame([("a", 1, "2025-01"), ("b", 2, "2025-03"), (None, 3, "2025-01"), ("d", 4, "2025-01")],
+                                   "k string, v int, batch_id string")
+    source = spark.createDataFrame([("a", None, "2025-02"), ("b", 9, "2025-02"), (None, 8, "2025-02"), ("e", 5, "2025-02")],
+                                   "k string, v int, batch_id string")
+    merged = upsert_few(target, source, ["k"], version="batch_id")
+    assert merged.columns == target.columns
+    want = {("a", None, "2025-02"), ("b", 2, "2025-03"), (None, 8, "2025-02"), ("d", 4, "2025-01"), ("e", 5, "2025-02")}
+    assert {tuple(r) for r in merged.collect()} == want and merged.count() == len(want)
+    assert {tuple(r) for r in upsert(target, source, ["k"], version="batch_id").collect()} == want
+    kept = merged._jdf.queryExecution().executedPlan().toString().split("Union")[1]
+    assert "BroadcastHashJoin" in kept.split("FullOuter")[0]
