@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from support import sf_dir
 from pitlane import jobs
+from pitlane.plans import silver
 from pitlane.session import fresh_folder
 from pitlane.sources.lakehouse import Lakehouse
 from pitlane.sources.readers import LandingTables
@@ -29,6 +30,13 @@ def test_dedup_is_cut_before_the_shuffle(spark):
     assert partial < plan.rindex("Exchange")
 
 
+def test_results_stored_by_season_are_moved_once_and_without_their_url(spark):
+    rows = LandingTables(spark, sf_dir("sf0.001")).read("race_results")
+    plan = _plan(silver.clean("race_results", rows, by_season=True))
+    assert plan.count("Exchange") == 1 and "rangepartitioning(season" in plan
+    assert "url" not in plan
+
+
 def test_standings_aggregate_partially_and_stay_in_the_jvm(spark):
     df = jobs.driver_standings(spark, sf_dir("sf0.001"))
     plan = _formatted(df)
