@@ -37,6 +37,11 @@ def test_results_stored_by_season_are_moved_once_and_without_their_url(spark):
     assert "url" not in plan
 
 
+def test_references_are_counted_in_one_pass(spark):
+    plan = _plan(jobs.orphan_references(spark, sf_dir("sf0.001")))
+    assert sum("FileScan" in line and "race_results.parquet" in line for line in plan.splitlines()) == 1
+
+
 def test_standings_aggregate_partially_and_stay_in_the_jvm(spark):
     df = jobs.driver_standings(spark, sf_dir("sf0.001"))
     plan = _formatted(df)
