@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.operators.ranking import period_totals, rank_within, standing_order
+from pitlane.operators.sets import null_safe_on
 from pitlane.plans.gold import RACE, SPRINT
 
 SESSION = ["season", "round", "session_type"]
@@ -54,19 +56,32 @@ def dashboard_totals(fact: DataFrame, drivers: DataFrame, constructors: DataFram
     """Totals by season, driver's region and constructor's region, with every
     subtotal; a left-out column is NULL, an unknown region ``Unknown``.
 
-    Rows are summed per driver and constructor first, as counting distinct ids in
-    eight groupings multiplies what is left.
+    Rows are summed per driver and constructor first.  Distinct ids are counted by
+    bringing each id's rows together once, so that they are listed under every
+    subtotal, and repeats dropped, where they are; only counts move after that.
     """
     keys = ["season", "driver_id", "constructor_id"]
     totals = period_totals(fact, keys)
     for kind, table in (("driver", drivers), ("constructor", constructors)):
         region = table.select(f"{kind}_id", F.col("region").alias(f"{kind}_region"))
         totals = totals.join(region, f"{kind}_id", "left").fillna("Unknown", [f"{kind}_region"])
-    return totals.cube("season", "driver_region", "constructor_region").agg(
-        F.sum("race_starts").alias("entries"), F.count_distinct("driver_id").alias("drivers"),
-        F.count_distinct("constructor_id").alias("constructors"), F.sum("number_of_wins").alias("wins"),
-        F.sum("number_of_podiums").alias("podiums"),
-        F.coalesce(F.sum("total_points"), F.lit(0.0)).alias("total_points")).where("entries > 0")
+    groups = ["season", "driver_region", "constructor_region"]
+    level = [*groups, "left_out"]
+    subtotals = F.array(*[F.struct(
+        *[(F.col(c) if c in kept else F.lit(None).cast(totals.schema[c].dataType)).alias(c) for c in groups],
+        F.lit(",".join(c for c in groups if c not in kept)).alias("left_out"))
+        for n in range(len(groups) + 1) for kept in combinations(groups, n)])
+    sums = ["race_starts", "number_of_wins", "number_of_podiums", "total_points"]
+    found = totals.groupBy(*groups).agg(*[F.sum(c).alias(c) for c in sums])
+    found = found.select(F.inline(subtotals), *sums).groupBy(*level).agg(*[F.sum(c).alias(c) for c in sums])
+    for kind in ("driver", "constructor"):
+        ids = totals.select(f"{kind}_id", *groups).repartition(f"{kind}_id")
+        counts = (ids.select(f"{kind}_id", F.inline(subtotals)).distinct()
+                     .groupBy(*level).agg(F.count(f"{kind}_id").alias(f"{kind}s")))
+        found = found.join(counts, null_safe_on(found, counts, level)).select(found["*"], f"{kind}s")
+    return found.select(
+        *groups, F.col("race_starts").alias("entries"), "drivers", "constructors", F.col("number_of_wins").alias("wins"),
+        F.col("number_of_podiums").alias("podiums"), F.coalesce("total_points", F.lit(0.0)).alias("total_points"))
 
 
 def record_progression(races: DataFrame, drivers: DataFrame) -> DataFrame:
