@@ -36,14 +36,7 @@ class LandingAsOf:
 
 def standings_of(model) -> DataFrame:
     """Driver and constructor standings of a model in one table."""
-    tables = []
-    for kind, table in (("driver", standings.driver_standings(model.fact, model.dim_drivers)),
-                        ("constructor", standings.constructor_standings(model.fact, model.dim_constructors))):
-        tables.append(table.select(
-            F.lit(kind).alias("kind"), "season", F.col(f"{kind}_id").alias("id"),
-            F.col(f"{kind}_name").alias("name"), "nationality", "standing", "race_starts",
-            "total_points", "number_of_wins", "number_of_podiums"))
-    return tables[0].unionByName(tables[1])
+    return standings.both_standings(model.fact, model.dim_drivers, model.dim_constructors)
 
 
 def entity_versions(kind: str, rows: DataFrame) -> DataFrame:

@@ -42,6 +42,15 @@ def test_references_are_counted_in_one_pass(spark):
     assert sum("FileScan" in line and "race_results.parquet" in line for line in plan.splitlines()) == 1
 
 
+def test_both_standings_come_from_one_pass(spark):
+    plan = _plan(jobs.standings_as_of_time(spark, sf_dir("sf0.001")))
+    assert sum("FileScan" in line and "race_results.parquet" in line for line in plan.splitlines()) == 1
+
+
+def test_dashboard_totals_list_ids_under_subtotals_where_they_are(spark):
+    assert "Expand" not in _plan(jobs.dashboard_totals(spark, sf_dir("sf0.001")))
+
+
 def test_standings_aggregate_partially_and_stay_in_the_jvm(spark):
     df = jobs.driver_standings(spark, sf_dir("sf0.001"))
     plan = _formatted(df)
