@@ -150,3 +150,38 @@ def test_gathered_rows_are_written_without_moving_them(spark, tmp_path):
     assert sorted(map(tuple, lh.read("gold", "t").collect())) == sorted(map(tuple, rows.collect()))
     files = lh.read("gold", "t").inputFiles()
     assert len(files) == 3
+
+
+def test_late_corrections_leave_stored_files_alone(spark):
+    """A batch that corrects old seasons writes its own rows, not those seasons."""
+    pipe = jobs._pipeline(spark, sf_dir(SMALL), "test-late", entities=["race_results", "sprint_results"])
+    pipe.load_batch("2025-01")
+    tables = [("silver", "results"), ("gold", "fact_session_result")]
+    before = [set(pipe.lh.read(*table).inputFiles()) for table in tables]
+    pipe.load_batch("2025-03")
+    for table, files in zip(tables, before):
+        assert files < set(pipe.lh.read(*table).inputFiles())
+    rows = LandingTables(spark, sf_dir(SMALL)).read("race_results").where("batch_id in ('2025-01', '2025-03')")
+    assert _bag(pipe.lh.read("silver", "results"), SILVER_COLUMNS["race_results"]) == _bag(silver.silver_results(rows))
+
+
+def test_merged_rows_replace_stored_ones(spark):
+    lh = Lakehouse(spark, fresh_folder(spark, "test-merge"))
+
+    def rows(*found):
+        return spark.createDataFrame(found, "k string, v int, season int, key_bucket int")
+    by = ["season", "key_bucket"]
+    lh.write(rows(*[(f"k{i}", i, 2000 + i % 2, 0) for i in range(5000)], (None, 1, 2000, 0)), "silver", "t", by)
+    want = {(f"k{i}", 2000 + i % 2): i for i in range(5000)} | {(None, 2000): 1}
+    for found in ([("k2", -1, 2000, 0), (None, None, 2000, 0), ("new", 7, 2002, 0)],
+                  [("k2", -2, 2000, 0), ("k3", -3, 2001, 0), ("new", 8, 2002, 0)],
+                  [("other", 1, 2000, 0)],
+                  [(f"k{i}", -i, 2000 + i % 2, 0) for i in range(4000)]):      # too many to keep apart
+        lh.merge(rows(*found), "silver", "t", ["k", "season"], by)
+        want |= {(k, season): v for k, v, season, _ in found}
+        assert _bag(lh.read("silver", "t"), ["k", "season", "v"]) == Counter((*k, v) for k, v in want.items())
+    assert lh.current("silver", "t").endswith("rows-000002")
+    lh.merge(rows(("k2", 5, 2000, 0), ("k3", 6, 2001, 0)), "silver", "t", ["k", "season"], by)
+    lh.overwrite_partitions(rows(("only", 1, 2000, 0)), "silver", "t", by)
+    want = {k: v for k, v in want.items() if k[1] != 2000} | {("k3", 2001): 6, ("only", 2000): 1}
+    assert _bag(lh.read("silver", "t"), ["k", "season", "v"]) == Counter((*k, v) for k, v in want.items())
