@@ -185,3 +185,14 @@ def test_merged_rows_replace_stored_ones(spark):
     lh.overwrite_partitions(rows(("only", 1, 2000, 0)), "silver", "t", by)
     want = {k: v for k, v in want.items() if k[1] != 2000} | {("k3", 2001): 6, ("only", 2000): 1}
     assert _bag(lh.read("silver", "t"), ["k", "season", "v"]) == Counter((*k, v) for k, v in want.items())
+
+
+def test_repeated_keys_are_counted_before_and_after_cleaning(spark):
+    landing = LandingTables(spark, sf_dir(SMALL)).read("race_results").where("season is not null and round is not null")
+    keys = ENTITIES["race_results"].keys
+    want = landing.groupBy(*keys).count().where("count > 1").count()
+    pipe = jobs._pipeline(spark, sf_dir(SMALL), "test-report", entities=["race_results"], build_gold=False, report=True)
+    pipe.full_refresh()
+    found = {r.stage: r.value for r in pipe.quality_report().where("check = 'duplicate_keys'").collect()}
+    assert want and found == {"before_dedup": want, "after_dedup": 0}
+    assert pipe.lh.read("staging", "race_results_landed_repeated").count() == want      # only their rows are grouped
