@@ -187,6 +187,27 @@ def test_merged_rows_replace_stored_ones(spark):
     assert _bag(lh.read("silver", "t"), ["k", "season", "v"]) == Counter((*k, v) for k, v in want.items())
 
 
+def test_differences_of_facts_are_listed(spark):
+    """Values that moved to another column, changed, or whose row is on one side only;
+    sessions that are the same on both sides aren't compared row by row."""
+    fact = silver.silver_results(LandingTables(spark, sf_dir(SMALL)).read("race_results"))
+    fact = gold.fact_session_result(fact, fact.limit(0)).where("driver_id is not null").limit(400).localCheckpoint()
+    grid, points, gone, *_ = fact.orderBy("season", "round", "driver_id").collect()[::60]
+
+    def at(row):
+        return (F.col("driver_id") == row.driver_id) & (F.col("season") == row.season) & (F.col("round") == row["round"])
+    full = fact.withColumns({"grid": F.when(at(grid), None).otherwise(F.col("grid")),
+                             "laps": F.when(at(grid), 5).otherwise(F.col("laps"))})
+    other = fact.withColumns({"grid": F.when(at(grid), 5).otherwise(F.col("grid")),
+                              "laps": F.when(at(grid), None).otherwise(F.col("laps")),
+                              "points": F.when(at(points), F.lit(-1).cast("float")).otherwise(F.col("points"))}).where(~at(gone))
+    found = {(r.driver_id, r.season, r["round"]): r.side for r in jobs.fact_differences(full, other).collect()}
+    assert found == {(r.driver_id, r.season, r["round"]): side for r, side in (
+        (grid, "both_differ"), (points, "both_differ"), (gone, "full_only"))}
+    assert jobs._differing_sessions(full, other).count() == len({(r.season, r["round"]) for r in (grid, points, gone)})
+    assert jobs.fact_differences(full, full).isEmpty()
+
+
 def test_repeated_keys_are_counted_before_and_after_cleaning(spark):
     landing = LandingTables(spark, sf_dir(SMALL)).read("race_results").where("season is not null and round is not null")
     keys = ENTITIES["race_results"].keys
