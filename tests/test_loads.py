@@ -217,3 +217,11 @@ def test_repeated_keys_are_counted_before_and_after_cleaning(spark):
     found = {r.stage: r.value for r in pipe.quality_report().where("check = 'duplicate_keys'").collect()}
     assert want and found == {"before_dedup": want, "after_dedup": 0}
     assert pipe.lh.read("staging", "race_results_landed_repeated").count() == want      # only their rows are grouped
+
+
+def test_first_partition_is_written_where_its_rows_are(spark):
+    lh = Lakehouse(spark, fresh_folder(spark, "test-in-place"))
+    rows = spark.range(300).repartition(3).withColumn("batch_id", F.lit("2025-01"))
+    lh.replace_partition(rows, "bronze", "t", "batch_id", "2025-01")
+    assert len(lh.read("bronze", "t").inputFiles()) == 3
+    assert lh.read("bronze", "t").where("batch_id = '2025-01'").count() == 300
