@@ -51,6 +51,16 @@ def test_dashboard_totals_list_ids_under_subtotals_where_they_are(spark):
     assert "Expand" not in _plan(jobs.dashboard_totals(spark, sf_dir("sf0.001")))
 
 
+def test_partitions_are_written_without_sorting_rows_first(spark):
+    store = Lakehouse(spark, fresh_folder(spark, "test-unsorted"))
+    spark.sql(f"CREATE TABLE unsorted (n INT, season INT) USING parquet PARTITIONED BY (season) LOCATION '{store.root}/t'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO unsorted SELECT CAST(id AS INT), CAST(id % 3 AS INT) FROM range(9)").first()[0]
+    finally:
+        spark.sql("DROP TABLE unsorted")
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
 def test_standings_aggregate_partially_and_stay_in_the_jvm(spark):
     df = jobs.driver_standings(spark, sf_dir("sf0.001"))
     plan = _formatted(df)
