@@ -4,6 +4,8 @@ the SQL paths, and season partition pruning on stored tables."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from support import sf_dir
@@ -51,6 +53,12 @@ def test_dashboard_totals_list_ids_under_subtotals_where_they_are(spark):
     assert "Expand" not in _plan(jobs.dashboard_totals(spark, sf_dir("sf0.001")))
 
 
+def test_points_still_available_are_summed_in_one_pass(spark):
+    # A frame from the current session to the season's end is summed anew for each.
+    plan = _plan(jobs.title_decider_round(spark, sf_dir("sf0.001"))).lower()
+    assert set(re.findall(r"(\S+), unboundedfollowing", plan)) <= {"unboundedpreceding$()"}
+
+
 def test_partitions_are_written_without_sorting_rows_first(spark):
     store = Lakehouse(spark, fresh_folder(spark, "test-unsorted"))
     spark.sql(f"CREATE TABLE unsorted (n INT, season INT) USING parquet PARTITIONED BY (season) LOCATION '{store.root}/t'")
