@@ -40,12 +40,17 @@ def rescored_championships(fact: DataFrame, drivers: DataFrame,
 def constructor_head_to_head(races: DataFrame) -> DataFrame:
     """How often each of two constructors had the better best finisher, by season.
 
-    A constructor is cut to its best place in a race before constructors meet.
+    A constructor is cut to its best place in a race before constructors meet, which
+    they do inside their race.  Where ``races`` come in the order of the calendar, a
+    pair's races are mostly summed up before they are moved.
     """
     best = (races.where(F.col("constructor_id").isNotNull())
                  .groupBy("season", "round", "constructor_id").agg(F.min("position").alias("best")))
-    a, b = (best.withColumnsRenamed({"constructor_id": f"constructor_{x}", "best": x}) for x in "ab")
-    met = a.join(b, ["season", "round"]).where("constructor_a < constructor_b")
+    field = best.groupBy("season", "round").agg(
+        F.collect_list(F.struct(F.col("constructor_id").alias("constructor_a"), F.col("best").alias("a"))).alias("a"),
+        F.collect_list(F.struct(F.col("constructor_id").alias("constructor_b"), F.col("best").alias("b"))).alias("b"))
+    met = (field.select("season", "b", F.inline("a")).toDF("season", "others", "constructor_a", "a")
+                .select("season", "constructor_a", "a", F.inline("others")).where("constructor_a < constructor_b"))
     return met.groupBy("season", "constructor_a", "constructor_b").agg(
         F.count(F.lit(1)).alias("races_together"),
         F.count_if(F.col("a").isNotNull() & (F.col("b").isNull() | (F.col("a") < F.col("b")))).alias("a_ahead"),

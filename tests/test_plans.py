@@ -59,6 +59,11 @@ def test_points_still_available_are_summed_in_one_pass(spark):
     assert set(re.findall(r"(\S+), unboundedfollowing", plan)) <= {"unboundedpreceding$()"}
 
 
+def test_constructors_meet_where_their_race_is(spark):
+    plan = _plan(jobs.constructor_head_to_head(spark, sf_dir("sf0.001")))
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+
+
 def test_partitions_are_written_without_sorting_rows_first(spark):
     store = Lakehouse(spark, fresh_folder(spark, "test-unsorted"))
     spark.sql(f"CREATE TABLE unsorted (n INT, season INT) USING parquet PARTITIONED BY (season) LOCATION '{store.root}/t'")
