@@ -14,17 +14,18 @@ Standings are refreshed only for the seasons a micro-batch touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlane.operators.dedup import keep_first
-from pitlane.operators.upsert import add_audit_stamps, upsert_ranked
+from pitlane.operators.upsert import CREATED, UPDATED, add_audit_stamps, upsert_ranked
 from pitlane.plans import gold, silver
 from pitlane.plans.entities import ENTITIES, Entity
 from pitlane.plans.standings import driver_standings
 from pitlane.sources.lakehouse import Lakehouse
 
 STATE = "silver"
+RACE = ["season", "round"]
 RESULT_WITH_RACE = ["season", "round", "driver_id", "constructor_id", "position", "points", "status",
                     "race_name", "race_date", "circuit_id"]
 
@@ -39,7 +40,8 @@ def merge_current(store: Lakehouse, entity: Entity, rows: DataFrame) -> list[int
     Returns the seasons touched (a bounded list, one entry per season).
     """
     rows = rows.where(F.col("season").isNotNull() & F.col("round").isNotNull())
-    rows = rows.select(*entity.landing_columns, "batch_id")
+    columns = [*silver.deciding_columns(entity), "batch_id"]
+    rows = rows.select(*columns)
     seasons = sorted(r[0] for r in rows.select("season").distinct().collect())
     if not seasons:
         return []
@@ -47,12 +49,12 @@ def merge_current(store: Lakehouse, entity: Entity, rows: DataFrame) -> list[int
     target = store.read_or_none(STATE, name)
     order = silver.silver_order(entity, rows)
     if target is None:
-        first = add_audit_stamps(keep_first(rows, entity.keys, order))
-        store.write(first, STATE, name, partition_by=["season"])
+        first = add_audit_stamps(keep_first(rows.repartitionByRange(*RACE), entity.keys, order))
+        store.write(first, STATE, name, partition_by=["season"], gathered=True)
         return seasons
-    slice_ = target.where(F.col("season").isin(seasons))
-    merged = upsert_ranked(slice_, rows, entity.keys, order)
-    store.overwrite_partitions(merged, STATE, name, ["season"])
+    slice_ = target.where(F.col("season").isin(seasons)).select(*columns, CREATED, UPDATED)
+    merged = upsert_ranked(slice_, rows, entity.keys, order, gather=RACE)
+    store.overwrite_partitions(merged, STATE, name, ["season"], gathered=True)
     return seasons
 
 
@@ -108,6 +110,21 @@ def stream_standings(spark: SparkSession, results: DataFrame, sprints: DataFrame
     return store.read("gold", "driver_standings").select(*cols)
 
 
+def with_race(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Results next to the row of their race, those of a season close together.
+
+    Both are brought together by race once, in the order in which the result is
+    stored; a join would leave seasons scattered, to be moved again.
+    """
+    of_race = ["race_name", "race_date", "circuit_id"]
+    result = F.struct(*[c for c in RESULT_WITH_RACE if c not in RACE + of_race])
+    both = results.select(*RACE, result.alias("result")).unionByName(
+        races.select(*RACE, F.struct(*of_race).alias("race")), allowMissingColumns=True)
+    known = F.first("race", ignorenulls=True).over(Window.partitionBy(*RACE))
+    return (both.repartitionByRange(*RACE).withColumn("race", known).where("result is not null and race is not null")
+                .select(*RACE, "result.*", "race.*").select(*RESULT_WITH_RACE))
+
+
 def stream_results_with_race(spark: SparkSession, results: DataFrame, races: DataFrame,
                              store: Lakehouse, checkpoint: str) -> DataFrame:
     """Publish each result with its race as soon as both have arrived.
@@ -128,9 +145,9 @@ def stream_results_with_race(spark: SparkSession, results: DataFrame, races: Dat
             touched |= set(merge_current(store, entity, batch.where(F.col("_feed") == name).select(f"{name}.*")))
         if touched and all(store.exists(STATE, _state_name(e)) for e in feeds.values()):
             mine = F.col("season").isin(sorted(touched))
-            joined = current_silver(store, feeds["race_results"]).drop("race_name").where(mine).join(
-                current_silver(store, feeds["races"]).drop("batch_id").where(mine), ["season", "round"])
-            store.overwrite_partitions(joined.select(*RESULT_WITH_RACE), "gold", "results_with_race", ["season"])
+            joined = with_race(current_silver(store, feeds["race_results"]).where(mine),
+                               current_silver(store, feeds["races"]).where(mine))
+            store.overwrite_partitions(joined, "gold", "results_with_race", ["season"], gathered=True)
 
     _run(both, handle, checkpoint)
     return store.read("gold", "results_with_race").select(*RESULT_WITH_RACE)

@@ -14,6 +14,7 @@ from pitlane.plans import silver
 from pitlane.session import fresh_folder
 from pitlane.sources.lakehouse import Lakehouse
 from pitlane.sources.readers import LandingTables
+from pitlane.streaming import live
 
 
 def _plan(df) -> str:
@@ -64,6 +65,13 @@ def test_constructors_meet_where_their_race_is(spark):
     assert plan.count("Exchange") == 2 and "Join" not in plan
 
 
+def test_results_meet_their_race_in_the_order_they_are_stored(spark):
+    m = jobs.model(spark, sf_dir("sf0.001"))
+    results, races = (spark.createDataFrame([], df.schema) for df in (m.results, m.races))
+    plan = _plan(live.with_race(results, races))
+    assert plan.count("Exchange") == 1 and "rangepartitioning(season" in plan
+
+
 def test_partitions_are_written_without_sorting_rows_first(spark):
     store = Lakehouse(spark, fresh_folder(spark, "test-unsorted"))
     spark.sql(f"CREATE TABLE unsorted (n INT, season INT) USING parquet PARTITIONED BY (season) LOCATION '{store.root}/t'")
